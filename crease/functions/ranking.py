@@ -1,0 +1,26 @@
+"""Ranking a whole table without funnelling it through one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``row_number`` over the whole table in ``order``.
+
+    A window without ``partitionBy`` would move every row into one task.
+    Instead the rows are range-partitioned on the order, numbered inside each
+    partition, and shifted by the row counts of the partitions before them
+    (a table with one row per partition).  ``order`` must end in a unique key
+    so that the numbering is deterministic.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_before"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_before"))
