@@ -1,4 +1,4 @@
-"""Ranking a whole table without funnelling it through one task."""
+"""Ranking a whole table, or large groups, without funnelling them through one task."""
 
 from __future__ import annotations
 
@@ -6,21 +6,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add a 1-based ``row_number`` over the whole table in ``order``.
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``row_number`` within each ``keys`` group (whole table when empty).
+
+    A window over a whole table, or over a group that holds a large share of
+    it, would move those rows into one task.  Instead rows are
+    range-partitioned on (keys, order), numbered inside each task, and
+    shifted by the row counts of earlier tasks of the same group (a table with
+    one row per task and group).  ``order`` must end in a unique key so that
+    the numbering is deterministic.
 
-    A window without ``partitionBy`` would move every row into one task.
-    Instead the rows are range-partitioned on the order, numbered inside each
-    partition, and shifted by the row counts of the partitions before them
-    (a table with one row per partition).  ``order`` must end in a unique key
-    so that the numbering is deterministic.
+    Meant for few, large groups (the whole table, seasons); the offsets table
+    has one row per (task, group) and is broadcast.  Many small groups are
+    better served by an ordinary partitioned window.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_before"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_before"))
+    key_cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
+    counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *keys, F.sum("_n").over(before).alias("_before"))
+    joined = local.join(F.broadcast(offsets.withColumnRenamed("_part", "_p2")
+                                    .select("_p2", *[F.col(k).alias(f"_k_{k}") for k in keys], "_before")),
+                        [F.col("_part") == F.col("_p2")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    return (joined.withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("long"))
+            .drop("_part", "_p2", "_local", "_before", *[f"_k_{k}" for k in keys]))
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``row_number`` over the whole table in ``order``."""
+    return rank_within(df, [], order, name, partitions)

@@ -21,9 +21,13 @@ def name_of(raw: Column) -> Column:
     return F.when(is_obj, F.coalesce(obj["longName"], obj["name"])).otherwise(raw)
 
 
+# Surrounding white space removed by ``strip``: space, tab, newline, carriage return, form feed, vertical tab.
+STRIP_PATTERN = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+
+
 def strip(c: Column) -> Column:
-    """Remove surrounding white space of any kind (``trim`` removes only spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (``trim`` removes only spaces)."""
+    return F.regexp_replace(c, STRIP_PATTERN, "")
 
 
 def nonempty(c: Column) -> Column:
