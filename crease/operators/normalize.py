@@ -84,8 +84,15 @@ def parsed_schedules(landed: DataFrame) -> DataFrame:
     return both.join(stamp, "id")
 
 
-def normalize_matches(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Franchise codes, parsed dates and defaults, with the list of defaulted fields."""
+def normalize_match_fields(parsed: DataFrame, aliases: DataFrame,
+                           team_cols: tuple[str, ...] = ("team_a", "team_b", "winner", "toss_winner")) -> DataFrame:
+    """Codes for team names, parsed dates and defaults; other columns pass through.
+
+    ``match_date`` becomes a timestamp (placeholder 2000-01-01 when it does
+    not parse), ``venue_name``, ``match_type`` and ``match_status`` take their
+    defaults, empty winners become NULL, and ``defaulted`` lists (sorted) the
+    fields that took a default.
+    """
     date = parse_match_date(F.col("match_date"))
     venue = strip(F.col("venue_name"))
     defaults = {
@@ -94,18 +101,22 @@ def normalize_matches(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
         "match_type": F.col("match_type").isNull(),
         "match_status": F.col("match_status").isNull(),
     }
-    base = parsed.select(
-        "*",
-        F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in defaults.items()])))
-        .alias("defaulted"),
-        F.coalesce(date, F.to_timestamp(F.lit(PLACEHOLDER_DATE))).alias("_date"),
-        F.when(defaults["venue_name"], F.lit("Unknown")).otherwise(venue).alias("_venue"))
-    coded = to_codes(base, aliases, ["team_a", "team_b", "winner", "toss_winner"])
-    return coded.select("source", "id", "match_number", "season", "team_a", "team_b",
-                        F.when(F.col("winner") != "", F.col("winner")).alias("winner"),
-                        F.col("_date").alias("match_date"), F.col("_venue").alias("venue_name"),
-                        F.coalesce("match_type", F.lit("league")).alias("match_type"),
-                        F.coalesce("match_status", F.lit("upcoming")).alias("match_status"), "defaulted")
+    base = parsed.withColumns({
+        "defaulted": F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in defaults.items()]))),
+        "match_date": F.coalesce(date, F.to_timestamp(F.lit(PLACEHOLDER_DATE))),
+        "venue_name": F.when(defaults["venue_name"], F.lit("Unknown")).otherwise(venue),
+        "match_type": F.coalesce("match_type", F.lit("league")),
+        "match_status": F.coalesce("match_status", F.lit("upcoming")),
+        "winner": F.when(F.col("winner") != "", F.col("winner")),
+    })
+    return to_codes(base, aliases, [c for c in team_cols if c in parsed.columns])
+
+
+def normalize_matches(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Franchise codes, parsed dates and defaults, with the list of defaulted fields."""
+    return normalize_match_fields(parsed, aliases).select(
+        "source", "id", "match_number", "season", "team_a", "team_b", "winner", "match_date", "venue_name",
+        "match_type", "match_status", "defaulted")
 
 
 def number_matches(fixtures: DataFrame) -> DataFrame:

@@ -43,16 +43,15 @@ def build_session(master: str | None = None, app_name: str = "crease",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset a
-    private folder is made and registered, so later calls agree.
+    Reads ``spark.checkpoint.dir`` from the session's configuration (or the
+    context's checkpoint folder).  When neither is set, as on a laptop or in
+    a test, a private folder is made and registered, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="crease-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -18,12 +18,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = tempfile.mkdtemp(prefix="crease-test-")
     s = build_session(master="local[4]", app_name="crease-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="crease-test-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+                      extra={"spark.driver.memory": "4g", "spark.checkpoint.dir": folder})
     yield s
 
 
