@@ -23,10 +23,10 @@ def payloads(landed: DataFrame, source: str, kind: str) -> DataFrame:
 
 
 def latest_per_ref(landed: DataFrame, keys: tuple[str, ...] = ("source", "kind", "ref_id")) -> DataFrame:
-    """The newest landed payload per key: greatest scraped_at, then greatest id."""
+    """The newest landed payload per key: greatest scraped_at (missing counts as oldest), then greatest id."""
+    order = F.struct(F.coalesce(F.col("scraped_at"), F.to_timestamp(F.lit("0001-01-01 00:00:00"))), F.col("id"))
     return (landed.groupBy(*keys)
-            .agg(F.max_by(F.struct(*[c for c in landed.columns if c not in keys]),
-                          F.struct("scraped_at", "id")).alias("r"))
+            .agg(F.max_by(F.struct(*[c for c in landed.columns if c not in keys]), order).alias("r"))
             .select(*keys, "r.*"))
 
 

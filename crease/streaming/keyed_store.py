@@ -1,0 +1,57 @@
+"""A keyed table kept by micro-batches with idempotent merges.
+
+Each micro-batch writes, into its own ``batch`` partition, the rows whose
+key is new or whose order beats the copy already stored (the earliest or the
+latest, depending on the store).  Readers fold all partitions with the same
+rule.  A replayed batch overwrites exactly its own partition with the same
+rows, so replays and restarts never duplicate or lose a key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], keep: str = "first"):
+        if keep not in ("first", "last"):
+            raise ValueError("keep must be 'first' or 'last'")
+        self.spark, self.path, self.keys, self.order, self.keep = spark, path.rstrip("/"), keys, order, keep
+
+    def _order(self) -> Column:
+        return F.struct(*[F.col(c) for c in self.order])
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        value = F.struct(*[F.col(c) for c in rows.columns if c not in self.keys])
+        pick = F.min_by if self.keep == "first" else F.max_by
+        return rows.groupBy(*self.keys).agg(pick(value, self._order()).alias("_r")).select(*self.keys, "_r.*")
+
+    def _partitions(self, before: int | None = None) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        if before is not None:
+            df = df.where(F.col("batch") < before)
+        return df.drop("batch")
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The folded table (only partitions of batches before ``before`` when given)."""
+        parts = self._partitions(before)
+        return None if parts is None else self._fold(parts)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write this batch's winning rows to its partition; returns the rows written."""
+        cand = self._fold(rows)
+        stored = self.current(before=batch_id)
+        if stored is not None:
+            cmp = (F.col("_new") < F.col("_old")) if self.keep == "first" else (F.col("_new") > F.col("_old"))
+            old = stored.select(*self.keys, self._order().alias("_old"))
+            cand = (cand.withColumn("_new", self._order()).join(old, self.keys, "left")
+                    .where(F.col("_old").isNull() | cmp).drop("_new", "_old"))
+        out = cand.withColumn("batch", F.lit(batch_id))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(self.path))
+        return self.spark.read.parquet(self.path).where(F.col("batch") == batch_id).drop("batch")

@@ -106,3 +106,10 @@ def test_weather_shapes_and_dew(spark):
                                (30.0, 80.1, 27.0)], "t double, h double, d double")
     got = [r[0] for r in s.select(weather.dew_probability(s.t, s.h, s.d)).collect()]
     assert got == [1.0, 0.2, 0.4, None, 0.8]
+
+
+def test_latest_snapshots_sql(spark, sf001, odd_dir):
+    from crease.sources import snapshots
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(snapshots.latest_snapshots_job(spark, d), snapshots.LATEST_SNAPSHOTS_SQL, d)
