@@ -104,14 +104,15 @@ def archive_people(usable: DataFrame) -> DataFrame:
 
 
 def upsert_players(players: DataFrame, crosswalk: DataFrame, aliases: DataFrame, incoming: DataFrame,
-                   source: str = "archive") -> dict[str, DataFrame]:
+                   source: str = "archive", stage=None) -> dict[str, DataFrame]:
     """Merge (full_name, source_id, file_name) records into players, crosswalk and aliases.
 
     A source id is first fixed to its earliest name (file order).  A record
     finds its player by the crosswalk, else by exact trimmed name (smallest
     id among namesakes), else creates one with an id derived from the name.
     A known id under a new name adds an alias; a record whose id and name
-    point at different players is rejected.
+    point at different players is rejected.  ``stage(df, name)``, when given,
+    materialises the resolved records once for all outputs.
     """
     fixed = (incoming.groupBy("source_id")
              .agg(F.min_by("full_name", F.struct("file_name", "full_name")).alias("full_name"))
@@ -123,6 +124,12 @@ def upsert_players(players: DataFrame, crosswalk: DataFrame, aliases: DataFrame,
     conflict = F.col("id_pid").isNotNull() & F.col("name_pid").isNotNull() & (F.col("id_pid") != F.col("name_pid"))
     rejects = j.where(conflict).select("source", "source_id", "full_name", "id_pid", "name_pid",
                                        F.lit("id and name point at different players").alias("reason"))
+    if stage is not None:
+        j = stage(j, "people_matched")
+        conflict = (F.col("id_pid").isNotNull() & F.col("name_pid").isNotNull()
+                    & (F.col("id_pid") != F.col("name_pid")))
+        rejects = j.where(conflict).select("source", "source_id", "full_name", "id_pid", "name_pid",
+                                           F.lit("id and name point at different players").alias("reason"))
     ok = j.where(~conflict)
     new_pid = stable_id("player", strip(F.col("full_name")))
     resolved = ok.select(
@@ -159,42 +166,48 @@ def empty_crosswalk(spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------- match keys
 
 def resolve_match_keys(matches: DataFrame, teams: DataFrame, venues: DataFrame) -> dict[str, DataFrame]:
-    """Team and venue text of normalised matches to ids, creating unseen teams and venues."""
+    """Team and venue text of normalised matches to ids, creating unseen teams and venues.
+
+    Each text column is joined once to a size-checked lookup built from the
+    dimension tables (code first, then name); text not found gets an id
+    derived from the text itself, so the same unseen text gets the same id on
+    every row and every rerun.
+    """
     team_cols = ["team_a", "team_b", "toss_winner", "winner"]
-    by_code = teams.select(F.col("team_code").alias("text"), F.col("team_id").alias("by_code"))
-    by_name = teams.groupBy(F.col("team_name").alias("text")).agg(F.min("team_id").alias("by_name"))
-    texts = (matches.select(F.explode(F.array(*[F.col(c) for c in team_cols])).alias("text"))
-             .where(F.col("text").isNotNull() & (F.col("text") != "")).distinct())
-    known = (texts.join(by_code.groupBy("text").agg(F.min("by_code").alias("by_code")), "text", "left")
-             .join(by_name, "text", "left")
-             .select("text", F.coalesce("by_code", "by_name").alias("tid")))
-    team_lookup = known.select("text", F.coalesce("tid", stable_id("team", "text")).alias("team_id"),
-                               F.col("tid").isNull().alias("created"))
-    team_lookup = bounded_broadcast(team_lookup)
-    new_teams = team_lookup.where("created").select(
-        "team_id", F.col("text").alias("team_code"), F.col("text").alias("team_name"),
-        F.lit(None).cast("string").alias("home_venue_id"), F.lit(None).cast("int").alias("founded_year"))
-    vnames = matches.select(F.col("venue_name").alias("vname")).where(F.col("vname").isNotNull()).distinct()
-    vknown = venues.groupBy(F.col("venue_name").alias("vname")).agg(F.min("venue_id").alias("vid"))
-    venue_lookup = (vnames.join(vknown, "vname", "left")
-                    .select("vname", F.coalesce("vid", stable_id("venue", "vname")).alias("venue_id"),
-                            F.col("vid").isNull().alias("vcreated")))
-    venue_lookup = bounded_broadcast(venue_lookup)
-    new_venues = venue_lookup.where("vcreated").select(
-        "venue_id", F.col("vname").alias("venue_name"), F.lit("Unknown").alias("city"),
-        F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("capacity"),
-        F.lit(None).cast("string").alias("pitch_type"))
+    lookup = bounded_broadcast(team_text_lookup(teams))
+    vlookup = bounded_broadcast(venues.groupBy(F.col("venue_name").alias("_v"))
+                                .agg(F.min("venue_id").alias("_vid")))
     out = matches
     for c in team_cols:
-        lk = team_lookup.select(F.col("text").alias(f"_t_{c}"), F.col("team_id").alias(f"{c}_id"),
-                                F.col("created").alias(f"_n_{c}"))
+        lk = lookup.select(F.col("text").alias(f"_t_{c}"), F.col("team_id").alias(f"_id_{c}"))
         out = out.join(lk, F.col(c) == F.col(f"_t_{c}"), "left")
-    out = out.join(venue_lookup, F.col("venue_name") == F.col("vname"), "left")
+        unseen = F.col(f"_id_{c}").isNull() & F.col(c).isNotNull() & (F.col(c) != "")
+        out = out.withColumns({f"{c}_id": F.when(unseen, stable_id("team", c)).otherwise(F.col(f"_id_{c}")),
+                               f"_n_{c}": unseen})
+    out = out.join(vlookup, F.col("venue_name") == F.col("_v"), "left")
+    vunseen = F.col("_vid").isNull() & F.col("venue_name").isNotNull()
+    out = out.withColumns({"venue_id": F.when(vunseen, stable_id("venue", "venue_name")).otherwise(F.col("_vid")),
+                           "new_venue": vunseen})
     created = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(f"_n_{c}"), F.col(c)) for c in team_cols])))
-    resolved = out.select("*", F.size(created).alias("new_teams"),
-                          F.coalesce("vcreated", F.lit(False)).alias("new_venue")).drop(
-        *[f"_t_{c}" for c in team_cols], *[f"_n_{c}" for c in team_cols], "vname", "vcreated")
-    return {"resolved": resolved, "new_teams": new_teams, "new_venues": new_venues,
+    resolved = out.withColumn("new_teams", F.size(created)).drop(
+        *[f"_t_{c}" for c in team_cols], *[f"_id_{c}" for c in team_cols], *[f"_n_{c}" for c in team_cols],
+        "_v", "_vid")
+    return {"resolved": resolved, **created_dimensions(resolved, teams, venues)}
+
+
+def created_dimensions(resolved: DataFrame, teams: DataFrame, venues: DataFrame) -> dict[str, DataFrame]:
+    """Teams and venues that :func:`resolve_match_keys` created, and the dimension tables with them."""
+    team_cols = ["team_a", "team_b", "toss_winner", "winner"]
+    new_texts = (resolved.select(F.explode(F.array(*[F.when(F.col(f"{c}_id") == stable_id("team", c), F.col(c))
+                                                      for c in team_cols])).alias("text"))
+                 .where(F.col("text").isNotNull()).distinct())
+    new_teams = new_texts.select(
+        stable_id("team", "text").alias("team_id"), F.col("text").alias("team_code"), F.col("text").alias("team_name"),
+        F.lit(None).cast("string").alias("home_venue_id"), F.lit(None).cast("int").alias("founded_year"))
+    new_venues = resolved.where("new_venue").select("venue_id", "venue_name").distinct().select(
+        "venue_id", "venue_name", F.lit("Unknown").alias("city"), F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("int").alias("capacity"), F.lit(None).cast("string").alias("pitch_type"))
+    return {"new_teams": new_teams, "new_venues": new_venues,
             "teams": teams.unionByName(new_teams), "venues": venues.unionByName(new_venues)}
 
 
@@ -211,13 +224,15 @@ MATCH_FIELDS = ["season", "match_number", "match_date", "venue_id", "team_a_id",
 
 
 def upsert_matches(fixtures: DataFrame, match_sources: DataFrame, incoming: DataFrame,
-                   source: str = "archive") -> dict[str, DataFrame]:
+                   source: str = "archive", stage=None) -> dict[str, DataFrame]:
     """Merge resolved match records (with ``source_id``, ``file_name``, ``defaulted``) into fixtures.
 
     A record finds its match by the crosswalk, else by (season, number > 0)
     with the smallest match_id, else it is inserted; records of one run that
     share a new (season, number) go to the match the first of them creates.
     Non-NULL fields overwrite except those the normaliser defaulted.
+    ``stage(df, name)``, when given, materialises the merged records once so
+    that the several outputs do not each recompute the merge.
     """
     inc = incoming.select("source_id", "file_name", "defaulted", *MATCH_FIELDS)
     by_id = (match_sources.where(F.col("source") == source)
@@ -250,6 +265,8 @@ def upsert_matches(fixtures: DataFrame, match_sources: DataFrame, incoming: Data
         changed.append(F.when((F.col(f"_w_{c}") == F.col("source_id"))
                               & ~F.col(f"_f_{c}").eqNullSafe(F.col(f"_s_{c}")), F.lit(c)))
     k = k.withColumn("changed_fields", F.array_sort(F.array_compact(F.array(*changed))))
+    if stage is not None:
+        k = stage(k.drop(*[f"_a_{c}" for c in MATCH_FIELDS], *[f"_w_{c}" for c in MATCH_FIELDS]), "merged_matches")
     result = k.select("source_id", "action", "match_id", "changed_fields")
     last = Window.partitionBy("match_id").orderBy(F.col("file_name").desc(), F.col("source_id").desc())
     touched = (k.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1)

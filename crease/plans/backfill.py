@@ -60,12 +60,15 @@ def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, p
                                                              F.array_join("errors", ", ")).alias("reason")))
 
     people = ident.upsert_players(state["players"], player_sources, state["player_aliases"],
-                                  ident.archive_people(usable))
+                                  ident.archive_people(usable), stage=stage if stage_folder else None)
     people = {k: stage(v, f"people_{k}") for k, v in people.items()}
     records = ident.archive_match_records(usable, state["teams"])
-    keys = ident.resolve_match_keys(records, state["teams"], state["venues"])
-    keys = {k: stage(v, f"keys_{k}") for k, v in keys.items()}
-    matches = ident.upsert_matches(state["fixtures"], state["match_sources"], keys["resolved"])
+    resolved = stage(ident.resolve_match_keys(records, state["teams"], state["venues"])["resolved"],
+                     "keys_resolved")
+    keys = {"resolved": resolved, **ident.created_dimensions(resolved, state["teams"], state["venues"])}
+    keys["teams"] = stage(keys["teams"], "keys_teams")
+    matches = ident.upsert_matches(state["fixtures"], state["match_sources"], keys["resolved"],
+                                   stage=stage if stage_folder else None)
     matches = {k: stage(v, f"matches_{k}") for k, v in matches.items()}
 
     balls = archive.archive_deliveries(usable)
@@ -105,7 +108,7 @@ def write_backfill(out: dict[str, DataFrame], folder: str) -> dict[str, DataFram
     for name in ["run_log", "rejects", "player_rejects", "players", "player_sources", "player_aliases", "teams",
                  "venues", "match_sources", "deliveries_appended"]:
         written[name] = save(out[name], f"{folder}/{name}")
-    written["fixtures"] = save(out["fixtures"], f"{folder}/fixtures", partition_by=["season"])
+    written["fixtures"] = save(out["fixtures"].repartition("season"), f"{folder}/fixtures", partition_by=["season"])
     return written
 
 
