@@ -54,4 +54,6 @@ class KeyedStore:
         out = cand.withColumn("batch", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(self.path))
-        return self.spark.read.parquet(self.path).where(F.col("batch") == batch_id).drop("batch")
+        # Read back with the known schema: a batch that wrote no rows leaves no files to infer it from.
+        return (self.spark.read.schema(out.schema).parquet(self.path).where(F.col("batch") == batch_id)
+                .drop("batch"))
