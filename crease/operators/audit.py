@@ -149,11 +149,10 @@ def audit_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         counts = counts.unionByName(p)
     core = ["fixtures", "deliveries", "players", "venues"]
-    status = (counts.where(F.col("table_name").isin(core))
-              .agg(F.count_if(F.col("row_count") > 0).alias("filled"))
-              .select(F.when(F.col("filled") == len(core), "success").when(F.col("filled") == 0, "failed")
-                      .otherwise("partial").alias("load_status"), F.lit(1).alias("_k")))
-    return counts.withColumn("_k", F.lit(1)).join(status, "_k").select("table_name", "row_count", "load_status")
+    # The status is a count over the seven rows of this table, so an unpartitioned window is bounded.
+    filled = F.count_if(F.col("table_name").isin(core) & (F.col("row_count") > 0)).over(Window.partitionBy())
+    status = F.when(filled == len(core), "success").when(filled == 0, "failed").otherwise("partial")
+    return counts.select("table_name", "row_count", status.alias("load_status"))
 
 
 def audit_report(t: Tables, expectations: dict[int, int] | None = None) -> DataFrame:

@@ -27,11 +27,10 @@ def player_directory(players: DataFrame, q: str | None = None, role: str | None
     start = (page - 1) * page_size
     order = [F.col("full_name").asc_nulls_last(), F.col("player_id").asc()]
     rows = p.orderBy(*order).offset(start).limit(page_size)
-    total = p.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
+    total = p.count()  # one number for the page header
     ranked = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("long"))
-    return (ranked.withColumn("_k", F.lit(1)).join(total, "_k")
-            .select("position", "player_id", "full_name", "role", "nationality", "batting_hand", "bowling_type",
-                    "total"))
+    return ranked.select("position", "player_id", "full_name", "role", "nationality", "batting_hand", "bowling_type",
+                         F.lit(total).cast("long").alias("total"))
 
 
 def _top(df: DataFrame, limit: int, *order) -> DataFrame:

@@ -31,12 +31,16 @@ def venue_profile(deliveries: DataFrame, fixtures: DataFrame, venues: DataFrame)
     """Per venue with a decided match: scoring, chase and toss-decision rates."""
     placed = fixtures.where(F.col("venue_id").isNotNull())
     inn = innings_totals(deliveries).join(placed.select("match_id", "venue_id"), "match_id")
-    first = (inn.where(F.col("innings") == 1).groupBy("venue_id")
-             .agg(F.sum("innings_total").alias("s1"), F.count("innings_total").alias("n1"),
-                  F.sum("boundaries").alias("sb1"), F.count("boundaries").alias("nb1"),
-                  F.sum("wickets").alias("sw1"), F.count("wickets").alias("nw1")))
-    second = (inn.where(F.col("innings") == 2).groupBy("venue_id")
-              .agg(F.sum("innings_total").alias("s2"), F.count("innings_total").alias("n2")))
+    one, two = F.col("innings") == 1, F.col("innings") == 2
+    scores = (inn.groupBy("venue_id")
+              .agg(F.sum(F.when(one, F.col("innings_total"))).alias("s1"),
+                   F.count(F.when(one, F.col("innings_total"))).alias("n1"),
+                   F.sum(F.when(one, F.col("boundaries"))).alias("sb1"),
+                   F.count(F.when(one, F.col("boundaries"))).alias("nb1"),
+                   F.sum(F.when(one, F.col("wickets"))).alias("sw1"),
+                   F.count(F.when(one, F.col("wickets"))).alias("nw1"),
+                   F.sum(F.when(two, F.col("innings_total"))).alias("s2"),
+                   F.count(F.when(two, F.col("innings_total"))).alias("n2")))
     complete = F.col("match_status") == "complete"
     decided = complete & F.col("winner_id").isNotNull()
     toss_won = F.col("toss_winner_id") == F.col("winner_id")
@@ -47,8 +51,7 @@ def venue_profile(deliveries: DataFrame, fixtures: DataFrame, venues: DataFrame)
                 count_if(decided & (F.col("toss_decision") == "bat") & toss_won).alias("bat_wins"),
                 count_if(decided & (F.col("toss_decision") == "field") & toss_won).alias("field_wins"))
            .where(F.col("total_matches") > 0))
-    j = (venues.select("venue_id", "venue_name", "city").join(res, "venue_id")
-         .join(first, "venue_id", "left").join(second, "venue_id", "left"))
+    j = venues.select("venue_id", "venue_name", "city").join(res, "venue_id").join(scores, "venue_id", "left")
 
     def avg0(s, n):
         return F.coalesce(ratio(s, n, 1), F.lit(0.0))
