@@ -2,7 +2,7 @@
 
 Every merge is a pure function of (stored state, incoming records) that
 returns the new state; jobs write the new state to a new folder and never
-over the tables they read.  Records that the reference applies one at a time
+over the tables they read.  Records whose effects depend on arrival order
 carry an explicit order (file name), and sequential effects are computed
 with windows over the few records that hit the same target.
 """
