@@ -1,4 +1,4 @@
-"""Ranking a whole table, or large groups, without funnelling them through one task."""
+"""Numbering a whole table, or groups that may be very large, without funnelling them through one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, few_groups: bool = True) -> DataFrame:
     """Add a 1-based ``row_number`` within each ``keys`` group (whole table when empty).
 
     A window over a whole table, or over a group that holds a large share of
@@ -17,19 +17,21 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     one row per task and group).  ``order`` must end in a unique key so that
     the numbering is deterministic.
 
-    Meant for few, large groups (the whole table, seasons); the offsets table
-    has one row per (task, group) and is broadcast.  Many small groups are
-    better served by an ordinary partitioned window.
+    The offsets table has one row per (task, group).  With ``few_groups``
+    (the whole table, seasons) it is broadcast; otherwise it is joined like
+    any table, which suits many groups of which a few may be very large.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_part", F.spark_partition_id())
+    # Checkpointed once, so every use of the task numbers sees the same range partitioning.
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *keys, F.sum("_n").over(before).alias("_before"))
-    joined = local.join(F.broadcast(offsets.withColumnRenamed("_part", "_p2")
-                                    .select("_p2", *[F.col(k).alias(f"_k_{k}") for k in keys], "_before")),
+    off = offsets.withColumnRenamed("_part", "_p2").select("_p2", *[F.col(k).alias(f"_k_{k}") for k in keys],
+                                                            "_before")
+    joined = local.join(F.broadcast(off) if few_groups else off,
                         [F.col("_part") == F.col("_p2")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
     return (joined.withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("long"))
             .drop("_part", "_p2", "_local", "_before", *[f"_k_{k}" for k in keys]))

@@ -143,3 +143,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert batting.batting_career(d2, p).count() == batting.batting_career(d, p).count()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_rank_within_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from crease.functions.ranking import global_rank, rank_within
+    df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 7919) % 5000).alias("v"),
+                                     "id").repartition(6)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    expect = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    got = rank_within(df, ["g"], order, "r", partitions=5)
+    assert sorted(map(tuple, got.select("g", "v", "id", "r").collect())) == \
+        sorted(map(tuple, expect.select("g", "v", "id", "r").collect()))
+    many = rank_within(df, ["g"], order, "r", partitions=5, few_groups=False)
+    assert many.count() == 5000
+    whole = global_rank(df, order, "r", partitions=4)
+    assert sorted(r.r for r in whole.collect()) == list(range(1, 5001))
