@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions.metrics import is_true, phase
+from crease.plans.store import run_folder, save
 from crease.sources.tables import Tables
 
 # Matches expected per season in the league's official record, 2008-2024.
@@ -335,8 +336,15 @@ def check_lineups_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdicts for every row; accepted and rejected rows are also written per entity."""
     t = Tables(spark, base_dir)
-    return validate_records(t.deliveries, t.fixtures, t.players)
+    folder = run_folder(spark, "validate_records")
+    verdicts = save(validate_records(t.deliveries, t.fixtures, t.players), f"{folder}/verdicts",
+                    partition_by=["entity"])
+    accepted, rejected = split_accepted(verdicts)
+    save(accepted, f"{folder}/accepted", partition_by=["entity"])
+    save(rejected, f"{folder}/rejected", partition_by=["entity"])
+    return verdicts.select("entity", "row_id", "errors", "accepted")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -10,6 +10,7 @@ from crease.functions.ranking import rank_within
 from crease.functions.text import (STRIP_PATTERN, classify_bowling_type, classify_hand, classify_role, over_phase,
                                    strip)
 from crease.sources import feeds, html_pages
+from crease.plans.store import run_folder, save
 from crease.sources.tables import Tables
 
 PLACEHOLDER_DATE = "2000-01-01 00:00:00"
@@ -224,7 +225,9 @@ def normalize_players_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_player_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines, _ = normalize_player_stats(feeds.api_player_profiles(Tables(spark, base_dir).landed_payloads))
+    """Season lines of every profile with a stats group; unparsable profiles are written as rejects."""
+    lines, rejects = normalize_player_stats(feeds.api_player_profiles(Tables(spark, base_dir).landed_payloads))
+    save(rejects, f"{run_folder(spark, 'normalize_player_stats')}/rejects")
     return lines
 
 

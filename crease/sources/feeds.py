@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.text import classify_role, name_of, over_phase, result_text
+from crease.plans.store import run_folder, save
 from crease.sources.tables import Tables
 
 
@@ -344,7 +345,10 @@ def api_schedule_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def api_scorecards_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return api_scorecards(Tables(spark, base_dir).landed_payloads)
+    """Batter lines; the bowler lines are written beside them as the second output."""
+    landed = Tables(spark, base_dir).landed_payloads
+    save(api_scorecard_bowlers(landed), f"{run_folder(spark, 'api_scorecards')}/bowler_lines")
+    return api_scorecards(landed)
 
 
 def commentary_deliveries_job(spark: SparkSession, base_dir: str) -> DataFrame:
