@@ -39,18 +39,22 @@ def roster_entries(players: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def payload_names(landed: DataFrame) -> DataFrame:
-    """Distinct player names written in scorecards, lineups and commentary."""
-    cols = [
-        feeds.api_scorecards(landed).select(F.col("batter").alias("query")),
-        feeds.api_scorecard_bowlers(landed).select(F.col("bowler").alias("query")),
-        html_pages.html_scorecards(landed).select(F.col("batter_name").alias("query")),
-        feeds.api_lineups(landed).select(F.col("player_name").alias("query")),
-        html_pages.html_lineups(landed).select(F.col("player_name").alias("query")),
-    ]
-    com = feeds.commentary_deliveries(landed)
-    cols += [com.select(F.col(c).alias("query")) for c in ("batsman_name", "bowler_name", "dismissed_name")]
-    out = cols[0]
-    for c in cols[1:]:
+    """Distinct player names written in scorecards, lineups and commentary.
+
+    Each payload kind is parsed once and all of its name fields are exploded
+    from that one parse.
+    """
+    api_cards = feeds.scorecard_innings(feeds.payloads(landed, "api", "scorecard")).select(
+        F.explode(F.concat(F.transform("inn.inningBatsmen", lambda b: b["player"]["longName"]),
+                           F.transform("inn.inningBowlers", lambda b: b["player"]["longName"]))).alias("query"))
+    com = feeds.commentary_deliveries(landed).select(
+        F.explode(F.array("batsman_name", "bowler_name", "dismissed_name")).alias("query"))
+    parts = [api_cards, com,
+             html_pages.html_scorecards(landed).select(F.col("batter_name").alias("query")),
+             feeds.api_lineups(landed).select(F.col("player_name").alias("query")),
+             html_pages.html_lineups(landed).select(F.col("player_name").alias("query"))]
+    out = parts[0]
+    for c in parts[1:]:
         out = out.unionByName(c)
     return out.where(F.col("query").isNotNull()).distinct()
 

@@ -60,9 +60,10 @@ def team_standings(seasons: DataFrame, season: int | None = None) -> DataFrame:
                       "tosses_won", "win_percentage", F.row_number().over(w).cast("int").alias("position"))
 
 
-def toss_impact(fixtures: DataFrame) -> DataFrame:
-    """Per team, how the toss and the choice after it relate to winning."""
-    decided = team_matches(fixtures.where((F.col("match_status") == "complete") & F.col("winner_id").isNotNull()))
+def toss_impact(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per known team, how the toss and the choice after it relate to winning."""
+    decided = (team_matches(fixtures.where((F.col("match_status") == "complete") & F.col("winner_id").isNotNull()))
+               .join(teams.select("team_id"), "team_id", "left_semi"))
     me = F.col("team_id")
     won = F.col("winner_id") == me
     toss = F.col("toss_winner_id") == me
@@ -128,7 +129,8 @@ def team_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def toss_impact_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return toss_impact(Tables(spark, base_dir).fixtures)
+    t = Tables(spark, base_dir)
+    return toss_impact(t.fixtures, t.teams)
 
 
 def head_to_head_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +181,7 @@ WITH s AS (
     SELECT f.*, x.team_id FROM fixtures f,
          (SELECT DISTINCT unnest(list_distinct([f2.team_a_id, f2.team_b_id])) AS team_id, f2.match_id
           FROM fixtures f2) x
-    WHERE x.match_id = f.match_id AND x.team_id IS NOT NULL
+    WHERE x.match_id = f.match_id AND x.team_id IS NOT NULL AND x.team_id IN (SELECT team_id FROM teams)
       AND f.match_status = 'complete' AND f.winner_id IS NOT NULL),
 a AS (SELECT team_id, count(*) AS total_matches,
              count(*) FILTER (WHERE toss_winner_id = team_id) AS tosses_won,

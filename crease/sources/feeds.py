@@ -165,7 +165,8 @@ _CARD = f"scorecard:struct<innings:{_INNINGS}>, innings:{_INNINGS}"
 SCORECARD_SCHEMA = f"content struct<{_CARD}>, scorecard struct<innings:{_INNINGS}>, innings {_INNINGS}"
 
 
-def _scorecard_innings(landed: DataFrame) -> DataFrame:
+def scorecard_innings(landed: DataFrame) -> DataFrame:
+    """One row per (payload, innings list position) of API scorecards: id, ref_id, scraped_at, ipos, inn."""
     doc = F.from_json("payload", SCORECARD_SCHEMA)
     obj_has_content = F.json_object_keys("payload").isNotNull() & F.array_contains(F.json_object_keys("payload"),
                                                                                     "content")
@@ -177,7 +178,7 @@ def _scorecard_innings(landed: DataFrame) -> DataFrame:
 
 def api_scorecards(landed: DataFrame) -> DataFrame:
     """Reported innings totals and batter lines of API scorecards."""
-    inn = _scorecard_innings(payloads(landed, "api", "scorecard"))
+    inn = scorecard_innings(payloads(landed, "api", "scorecard"))
     lines = inn.select("*", F.posexplode("inn.inningBatsmen").alias("lpos", "b"))
     i, b = F.col("inn"), F.col("b")
     return lines.select(
@@ -191,7 +192,7 @@ def api_scorecards(landed: DataFrame) -> DataFrame:
 
 def api_scorecard_bowlers(landed: DataFrame) -> DataFrame:
     """Bowler lines of API scorecards (second output of :func:`api_scorecards`)."""
-    inn = _scorecard_innings(payloads(landed, "api", "scorecard"))
+    inn = scorecard_innings(payloads(landed, "api", "scorecard"))
     lines = inn.select("*", F.posexplode("inn.inningBowlers").alias("lpos", "w"))
     i, w = F.col("inn"), F.col("w")
     return lines.select(
@@ -204,7 +205,7 @@ def api_scorecard_bowlers(landed: DataFrame) -> DataFrame:
 def reported_innings(landed: DataFrame) -> DataFrame:
     """Reported runs per innings from the newest API scorecard of each reference."""
     latest = latest_per_ref(payloads(landed, "api", "scorecard"))
-    inn = _scorecard_innings(latest)
+    inn = scorecard_innings(latest)
     return inn.select("id", "ref_id", F.col("inn.inningsNumber").alias("innings_number"),
                       F.col("inn.runs").alias("runs"))
 
