@@ -18,9 +18,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    folder = tempfile.mkdtemp(prefix="crease-test-")
     s = build_session(master="local[4]", app_name="crease-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g", "spark.checkpoint.dir": folder})
+                      extra={"spark.driver.memory": "4g"})
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crease-test-"))
     yield s
 
 
