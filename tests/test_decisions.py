@@ -86,3 +86,17 @@ def test_ball_teams_resolve_through_codes(spark):
     r = identity.resolve_delivery_keys(balls, players, aliases, teams_df, ms).first()
     assert (r.batting_team_id, r.bowling_team_id, r.match_id) == ("T1", None, "m1")
     assert (r.batsman_id, r.non_striker_id, r.bowler_id) == ("p1", "p2", "p2")
+
+
+def test_player_stats_rules_fire_on_planted_faults(spark):
+    from crease.operators import reported
+    # made-up reported lines: one clean, one with each fault
+    lines = spark.createDataFrame([
+        (1, 10, 2, 400, 300, 50.0, 133.33),    # clean: 400 / 8 = 50, 100 * 400 / 300 = 133.33
+        (2, 10, 2, 400, 300, 52.0, 133.33),    # average off by 2
+        (3, 10, 2, 400, 80, 50.0, 500.0),      # strike rate too high and inconsistent
+        (4, 10, 10, 40, 0, 4.0, None),         # innings equal not-outs, no balls: nothing to check
+    ], "id long, innings int, not_outs int, runs int, balls_faced int, batting_average double, "
+       "batting_strike_rate double")
+    got = sorted((r.id, r.rule) for r in reported.check_player_stats(lines).collect())
+    assert got == [(2, "average_mismatch"), (3, "strike_rate_high"), (3, "strike_rate_mismatch")]
