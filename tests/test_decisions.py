@@ -94,7 +94,7 @@ def test_player_stats_rules_fire_on_planted_faults(spark):
     lines = spark.createDataFrame([
         (1, 10, 2, 400, 300, 50.0, 133.33),    # clean: 400 / 8 = 50, 100 * 400 / 300 = 133.33
         (2, 10, 2, 400, 300, 52.0, 133.33),    # average off by 2
-        (3, 10, 2, 400, 80, 50.0, 500.0),      # strike rate too high and inconsistent
+        (3, 10, 2, 400, 80, 50.0, 450.0),      # strike rate too high and inconsistent (400 runs off 80 is 500)
         (4, 10, 10, 40, 0, 4.0, None),         # innings equal not-outs, no balls: nothing to check
     ], "id long, innings int, not_outs int, runs int, balls_faced int, batting_average double, "
        "batting_strike_rate double")
