@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if log.where(F.col("status") != "success").count() == 0 else 1
     if args.cmd == "refresh":
         target = args.target or run_folder(spark, "aggregates")
-        refresh.refresh_aggregates(spark, refresh.aggregate_frames(t), target).show(truncate=False)
+        frames = refresh.aggregate_frames(t, rollup_folder=run_folder(spark, "rollups"))
+        refresh.refresh_aggregates(spark, frames, target).show(truncate=False)
         return 0
     if args.cmd == "export":
         export.export_tables({n: getattr(t, n) for n in export.EXPORT_TABLES}, args.output, args.format,

@@ -33,7 +33,11 @@ def batter_innings(deliveries: DataFrame) -> DataFrame:
 
 def batting_career(deliveries: DataFrame, players: DataFrame) -> DataFrame:
     """Career batting line per known batter (all balls faced, repeats counted)."""
-    inn = batter_innings(deliveries)
+    return batting_career_from(batter_innings(deliveries), players)
+
+
+def batting_career_from(inn: DataFrame, players: DataFrame) -> DataFrame:
+    """Career batting lines from a :func:`batter_innings` rollup."""
     agg = (inn.groupBy("batsman_id")
            .agg(F.count_distinct("match_id").alias("matches"),
                 F.count(F.lit(1)).alias("innings"),
@@ -57,7 +61,12 @@ def batting_career(deliveries: DataFrame, players: DataFrame) -> DataFrame:
 
 def batting_season(deliveries: DataFrame, fixtures: DataFrame, players: DataFrame) -> DataFrame:
     """Batting line per known batter and season (balls of known matches)."""
-    inn = batter_innings(deliveries).join(fixtures.select("match_id", "season"), "match_id")
+    return batting_season_from(batter_innings(deliveries), fixtures, players)
+
+
+def batting_season_from(innings: DataFrame, fixtures: DataFrame, players: DataFrame) -> DataFrame:
+    """Season batting lines from a :func:`batter_innings` rollup."""
+    inn = innings.join(fixtures.select("match_id", "season"), "match_id")
     agg = (inn.groupBy("batsman_id", "season")
            .agg(F.count_distinct("match_id").alias("matches"),
                 F.count(F.lit(1)).alias("innings"),

@@ -33,7 +33,12 @@ def _names(players: DataFrame) -> DataFrame:
 
 def bowling_career(deliveries: DataFrame, players: DataFrame) -> DataFrame:
     """Career bowling line per known bowler (byes and leg byes are charged)."""
-    agg = (bowler_innings(deliveries).groupBy("bowler_id")
+    return bowling_career_from(bowler_innings(deliveries), players)
+
+
+def bowling_career_from(innings: DataFrame, players: DataFrame) -> DataFrame:
+    """Career bowling lines from a :func:`bowler_innings` rollup."""
+    agg = (innings.groupBy("bowler_id")
            .agg(F.count_distinct("match_id").alias("matches"), F.count(F.lit(1)).alias("innings"),
                 F.sum("legal_balls").alias("legal_balls"), F.sum("runs").alias("runs_conceded"),
                 F.sum("wickets").alias("wickets"), F.sum("dots").alias("dot_balls"),
@@ -51,7 +56,12 @@ def bowling_career(deliveries: DataFrame, players: DataFrame) -> DataFrame:
 
 def bowling_season(deliveries: DataFrame, fixtures: DataFrame, players: DataFrame) -> DataFrame:
     """Bowling line per known bowler and season (balls of known matches)."""
-    inn = bowler_innings(deliveries).join(fixtures.select("match_id", "season"), "match_id")
+    return bowling_season_from(bowler_innings(deliveries), fixtures, players)
+
+
+def bowling_season_from(innings: DataFrame, fixtures: DataFrame, players: DataFrame) -> DataFrame:
+    """Season bowling lines from a :func:`bowler_innings` rollup."""
+    inn = innings.join(fixtures.select("match_id", "season"), "match_id")
     agg = (inn.groupBy("bowler_id", "season")
            .agg(F.count_distinct("match_id").alias("matches"), F.count(F.lit(1)).alias("innings"),
                 F.sum("legal_balls").alias("legal_balls"), F.sum("runs").alias("runs_conceded"),

@@ -5,23 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.batting import batting_career, batting_season
-from crease.operators.bowling import bowling_career, bowling_season
+from crease.operators.batting import batter_innings, batting_career_from, batting_season_from
+from crease.operators.bowling import bowler_innings, bowling_career_from, bowling_season_from
 from crease.operators.teams import team_season
 from crease.operators.venues import venue_profile
-from crease.plans.store import run_folder
+from crease.plans.store import run_folder, save
 from crease.sources.tables import Tables
 
 AGGREGATES = ["batting_career", "batting_season", "bowling_career", "bowling_season", "venue_profile", "team_season"]
 
 
-def aggregate_frames(t: Tables) -> dict[str, DataFrame]:
+def aggregate_frames(t: Tables, rollup_folder: str | None = None) -> dict[str, DataFrame]:
+    """The six aggregates; with ``rollup_folder`` the per-innings rollups are written once and shared.
+
+    Career and season tables of one discipline derive from the same
+    (player, match, innings) rollup, so the ball table is rolled up once per
+    discipline instead of once per aggregate.
+    """
     d, f, p = t.deliveries, t.fixtures, t.players
+    bat, bowl = batter_innings(d), bowler_innings(d)
+    if rollup_folder:
+        bat = save(bat, f"{rollup_folder}/batter_innings")
+        bowl = save(bowl, f"{rollup_folder}/bowler_innings")
     return {
-        "batting_career": batting_career(d, p),
-        "batting_season": batting_season(d, f, p),
-        "bowling_career": bowling_career(d, p),
-        "bowling_season": bowling_season(d, f, p),
+        "batting_career": batting_career_from(bat, p),
+        "batting_season": batting_season_from(bat, f, p),
+        "bowling_career": bowling_career_from(bowl, p),
+        "bowling_season": bowling_season_from(bowl, f, p),
         "venue_profile": venue_profile(d, t.fixtures, t.venues),
         "team_season": team_season(f, t.teams),
     }
@@ -59,5 +69,6 @@ def view_status(spark: SparkSession, target: str) -> DataFrame:
 
 def refresh_aggregates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     target = run_folder(spark, "aggregates")
-    return refresh_aggregates(spark, aggregate_frames(Tables(spark, base_dir)), target).select(
+    frames = aggregate_frames(Tables(spark, base_dir), rollup_folder=f"{target}/_rollups")
+    return refresh_aggregates(spark, frames, target).select(
         "name", "exists", F.col("row_count").cast("long"))

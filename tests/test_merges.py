@@ -172,3 +172,20 @@ def test_player_stats_merge(spark):
     assert out["rejects"].count() == 1
     assert _rows(ident.upsert_player_stats(out["lines"], inc)["lines"]) == _rows(out["lines"])
 
+
+
+def test_refresh_writes_the_six_aggregates_identically(spark, sf001):
+    from crease.operators import batting as bat
+    from crease.plans import refresh
+    t = Tables(spark, sf001)
+    target = run_folder(spark, "test_refresh")
+    first = {r.name: r.row_count for r in refresh.refresh_aggregates(
+        spark, refresh.aggregate_frames(t, f"{target}/_r1"), target).collect()}
+    career = _rows(spark.read.parquet(f"{target}/batting_career"))
+    again = {r.name: r.row_count for r in refresh.refresh_aggregates(
+        spark, refresh.aggregate_frames(t, f"{target}/_r2"), target).collect()}
+    assert first == again and set(first) == set(refresh.AGGREGATES)
+    assert _rows(spark.read.parquet(f"{target}/batting_career")) == career == _rows(
+        bat.batting_career(t.deliveries, t.players))
+    assert {r.name: r.exists for r in refresh.view_status(spark, target).collect()} == \
+        {n: True for n in refresh.AGGREGATES}
