@@ -476,3 +476,11 @@ def merge_match_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = parsed_schedules(t.landed_payloads)
     return merge_match_sources(season_snapshot(parsed, t.landed_payloads, "feed"),
                                season_snapshot(parsed, t.landed_payloads, "api"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Appending the stored balls to themselves inserts nothing: every key is already stored.
+APPEND_DELIVERIES_SQL = """
+SELECT delivery_id, match_id, innings, over_number, ball_number FROM deliveries
+"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.batting import batter_innings, batting_career_from, batting_season_from
-from crease.operators.bowling import bowler_innings, bowling_career_from, bowling_season_from
-from crease.operators.teams import team_season
-from crease.operators.venues import venue_profile
+from crease.operators.batting import (BATTING_CAREER_SQL, BATTING_SEASON_SQL, batter_innings, batting_career_from,
+                                      batting_season_from)
+from crease.operators.bowling import (BOWLING_CAREER_SQL, BOWLING_SEASON_SQL, bowler_innings, bowling_career_from,
+                                      bowling_season_from)
+from crease.operators.teams import TEAM_SEASON_SQL, team_season
+from crease.operators.venues import VENUE_PROFILE_SQL, venue_profile
 from crease.plans.store import run_folder, save
 from crease.sources.tables import Tables
 
@@ -72,3 +74,16 @@ def refresh_aggregates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = aggregate_frames(Tables(spark, base_dir), rollup_folder=f"{target}/_rollups")
     return refresh_aggregates(spark, frames, target).select(
         "name", "exists", F.col("row_count").cast("long"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _refresh_sql() -> str:
+    parts = {"batting_career": BATTING_CAREER_SQL, "batting_season": BATTING_SEASON_SQL,
+             "bowling_career": BOWLING_CAREER_SQL, "bowling_season": BOWLING_SEASON_SQL,
+             "venue_profile": VENUE_PROFILE_SQL, "team_season": TEAM_SEASON_SQL}
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS name, true AS exists, CAST(count(*) AS BIGINT) AS row_count "
+                                 f"FROM ({q})" for n, q in parts.items())
+
+
+REFRESH_AGGREGATES_SQL = _refresh_sql()

@@ -45,3 +45,13 @@ def export_tables(tables: dict[str, DataFrame], output: str, fmt: str = "parquet
 def export_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return export_tables({n: getattr(t, n) for n in EXPORT_TABLES}, run_folder(spark, "export"), "parquet")
+
+
+EXPORT_TABLES_SQL = """
+SELECT table_name, rows_written, rows_written > 0 AS written FROM (
+    SELECT 'fixtures' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM fixtures
+    UNION ALL SELECT 'players', count(*) FROM players
+    UNION ALL SELECT 'teams', count(*) FROM teams
+    UNION ALL SELECT 'venues', count(*) FROM venues
+    UNION ALL SELECT 'playing_xi', count(*) FROM playing_xi)
+"""

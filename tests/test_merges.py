@@ -189,3 +189,14 @@ def test_refresh_writes_the_six_aggregates_identically(spark, sf001):
         bat.batting_career(t.deliveries, t.players))
     assert {r.name: r.exists for r in refresh.view_status(spark, target).collect()} == \
         {n: True for n in refresh.AGGREGATES}
+
+
+def test_jobs_match_reference_sql(spark, sf001, odd_dir):
+    from crease.operators import identity as idn
+    from crease.plans import merges, refresh
+    from crease.sources import export
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(merges.append_deliveries_job(spark, d), idn.APPEND_DELIVERIES_SQL, d)
+        assert_same(refresh.refresh_aggregates_job(spark, d), refresh.REFRESH_AGGREGATES_SQL, d)
+        assert_same(export.export_tables_job(spark, d), export.EXPORT_TABLES_SQL, d)
