@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.text import strip
+from crease.functions.text import STRIP_PATTERN, strip
 from crease.sources.tables import Tables
 
 _VC = "struct<temp:double, humidity:double, dew:double, windspeed:double, conditions:string, icon:string>"
@@ -44,8 +44,9 @@ def weather_observations(payloads: DataFrame) -> DataFrame:
     usable = obs.where(F.col("temperature").isNotNull())
     prio = F.when(F.col("provider") == "primary", 0).when(F.col("provider") == "secondary", 1).otherwise(2)
     # Preferred provider first, then the latest fetch, then the highest id: a max over (-prio, fetched_at, id).
+    fetched = F.coalesce(F.col("fetched_at"), F.to_timestamp(F.lit("0001-01-01 00:00:00")))
     best = F.max_by(F.struct("provider", "temperature", "humidity", "dew_point", "wind_speed", "description"),
-                    F.struct((-prio).alias("p"), "fetched_at", "id"))
+                    F.struct((-prio).alias("p"), fetched.alias("f"), "id"))
     return (usable.groupBy("city", "obs_date").agg(best.alias("r"))
             .select("city", "obs_date", "r.*"))
 
@@ -81,3 +82,78 @@ def weather_observations_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_conditions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return match_conditions(t.fixtures, t.venues, weather_observations(t.weather_payloads))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+WEATHER_OBSERVATIONS_SQL = f"""
+WITH p AS (
+    SELECT id, provider, lower(regexp_replace(city, '{STRIP_PATTERN}', '', 'g')) AS city, obs_date,
+           coalesce(fetched_at, TIMESTAMP '0001-01-01 00:00:00') AS fetched,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS j
+    FROM weather_payloads),
+s AS (
+    SELECT *,
+           CASE WHEN json_type(j, '$.current') NOT IN ('NULL') THEN 1
+                WHEN json_type(j, '$.main') NOT IN ('NULL') THEN 2
+                WHEN json_type(j, '$.currentConditions') NOT IN ('NULL') THEN 3
+                WHEN json_type(j, '$.days[0]') NOT IN ('NULL') THEN 4 END AS shape
+    FROM p),
+v AS (
+    SELECT id, provider, city, obs_date, fetched,
+           CAST(CASE shape WHEN 1 THEN json_extract(j, '$.current.temp') WHEN 2 THEN json_extract(j, '$.main.temp')
+                WHEN 3 THEN json_extract(j, '$.currentConditions.temp') WHEN 4 THEN json_extract(j, '$.days[0].temp')
+                END AS DOUBLE) AS temperature,
+           CAST(CASE shape WHEN 1 THEN json_extract(j, '$.current.humidity')
+                WHEN 2 THEN json_extract(j, '$.main.humidity')
+                WHEN 3 THEN json_extract(j, '$.currentConditions.humidity')
+                WHEN 4 THEN json_extract(j, '$.days[0].humidity') END AS DOUBLE) AS humidity,
+           CAST(CASE shape WHEN 1 THEN json_extract(j, '$.current.dew_point')
+                WHEN 2 THEN json_extract(j, '$.main.dew_point')
+                WHEN 3 THEN json_extract(j, '$.currentConditions.dew') WHEN 4 THEN json_extract(j, '$.days[0].dew')
+                END AS DOUBLE) AS dew_point,
+           CAST(CASE shape WHEN 1 THEN json_extract(j, '$.current.wind_speed')
+                WHEN 2 THEN json_extract(j, '$.wind.speed')
+                WHEN 3 THEN json_extract(j, '$.currentConditions.windspeed')
+                WHEN 4 THEN json_extract(j, '$.days[0].windspeed') END AS DOUBLE) AS wind_speed,
+           CASE shape WHEN 1 THEN coalesce(json_extract_string(j, '$.current.weather[0].description'), '')
+                WHEN 2 THEN coalesce(json_extract_string(j, '$.weather[0].description'), '')
+                WHEN 3 THEN coalesce(json_extract_string(j, '$.currentConditions.conditions'),
+                                     json_extract_string(j, '$.currentConditions.icon'), '')
+                WHEN 4 THEN coalesce(json_extract_string(j, '$.days[0].conditions'),
+                                     json_extract_string(j, '$.days[0].icon'), '') END AS description
+    FROM s)
+SELECT city, obs_date,
+       arg_max(provider, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
+           AS provider,
+       arg_max(temperature, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
+           AS temperature,
+       arg_max(humidity, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
+           AS humidity,
+       arg_max(dew_point, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
+           AS dew_point,
+       arg_max(wind_speed, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
+           AS wind_speed,
+       arg_max(description, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
+           AS description
+FROM v WHERE temperature IS NOT NULL GROUP BY city, obs_date
+"""
+
+MATCH_CONDITIONS_SQL = f"""
+WITH o AS ({WEATHER_OBSERVATIONS_SQL}),
+m AS (SELECT f.match_id, CAST(f.match_date AS DATE) AS obs_date,
+             lower(regexp_replace(v.city, '{STRIP_PATTERN}', '', 'g')) AS city
+      FROM fixtures f LEFT JOIN venues v ON v.venue_id = f.venue_id),
+j AS (SELECT m.match_id, o.temperature, o.humidity, o.dew_point, o.wind_speed, o.description
+      FROM m LEFT JOIN o ON o.city = m.city AND o.obs_date = m.obs_date)
+SELECT match_id, temperature, humidity, dew_point, wind_speed, description AS weather_condition,
+       CASE WHEN temperature IS NOT NULL AND humidity IS NOT NULL THEN
+           least((CASE WHEN humidity > 80 THEN 4 WHEN humidity > 70 THEN 2 ELSE 0 END)
+                 + (CASE WHEN dew_point IS NOT NULL AND dew_point <> 0 AND temperature <> 0
+                              AND temperature - dew_point < 3 THEN 4
+                         WHEN dew_point IS NOT NULL AND dew_point <> 0 AND temperature <> 0
+                              AND temperature - dew_point < 6 THEN 2 ELSE 0 END)
+                 + (CASE WHEN temperature <> 0 AND temperature BETWEEN 20 AND 30 THEN 2 ELSE 0 END), 10) / 10.0
+       END AS dew_probability
+FROM j
+"""

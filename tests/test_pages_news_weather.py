@@ -113,3 +113,10 @@ def test_latest_snapshots_sql(spark, sf001, odd_dir):
     from tests.oracle import assert_same
     for d in (sf001, odd_dir):
         assert_same(snapshots.latest_snapshots_job(spark, d), snapshots.LATEST_SNAPSHOTS_SQL, d)
+
+
+def test_weather_and_conditions_sql(spark, sf001, odd_dir):
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(weather.weather_observations_job(spark, d), weather.WEATHER_OBSERVATIONS_SQL, d)
+        assert_same(weather.match_conditions_job(spark, d), weather.MATCH_CONDITIONS_SQL, d)
