@@ -366,3 +366,153 @@ def api_lineups_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def api_squads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return api_squads(Tables(spark, base_dir).landed_payloads)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _positions(json_expr: str, path: str) -> str:
+    """SQL for the 0-based positions of the JSON array at ``path`` (none when absent)."""
+    return f"unnest(range(CAST(coalesce(json_array_length({json_expr}, '{path}'), 0) AS BIGINT)))"
+
+
+API_SQUADS_SQL = f"""
+WITH p AS (SELECT id, TRY_CAST(ref_id AS INTEGER) AS season, payload AS j FROM landed_payloads
+           WHERE source = 'api' AND kind = 'squad' AND json_valid(payload)),
+t AS (SELECT id, season, j, {_positions('j', '$.squads')} AS ti FROM p),
+tt AS (SELECT id, season, ti, json_extract(j, '$.squads[' || ti || ']') AS t FROM t),
+pl AS (SELECT id, season, ti, t, {_positions('t', '$.players')} AS pi FROM tt),
+e AS (SELECT id, season, ti, pi, t, json_extract(t, '$.players[' || pi || ']') AS e FROM pl),
+q AS (SELECT *, CASE WHEN json_type(e, '$.player') = 'OBJECT' THEN json_extract(e, '$.player') ELSE e END AS p FROM e)
+SELECT id, season, CAST(ti + 1 AS INTEGER) AS team_position, CAST(pi + 1 AS INTEGER) AS position,
+       coalesce(json_extract_string(t, '$.team.longName'), json_extract_string(t, '$.team.name')) AS team_name,
+       coalesce(json_extract_string(p, '$.id'), json_extract_string(p, '$.objectId')) AS player_source_id,
+       coalesce(json_extract_string(p, '$.longName'), json_extract_string(p, '$.name')) AS full_name,
+       json_extract_string(p, '$.shortName') AS short_name, json_extract_string(p, '$.playingRole') AS playing_role,
+       json_extract_string(p, '$.country.name') AS nationality
+FROM q
+"""
+
+API_LINEUPS_SQL = f"""
+WITH p AS (SELECT id, ref_id,
+                  CASE WHEN json_type(payload, '$.content') = 'OBJECT' THEN json_extract(payload, '$.content')
+                       ELSE payload END AS o
+           FROM landed_payloads WHERE source = 'api' AND kind = 'lineup' AND json_valid(payload)),
+s AS (SELECT id, ref_id, CASE WHEN json_type(o, '$.matchPlayers') = 'ARRAY' THEN json_extract(o, '$.matchPlayers')
+                              ELSE json_extract(o, '$.squads') END AS sides FROM p),
+t AS (SELECT id, ref_id, sides, {_positions('sides', '$')} AS ti FROM s),
+tt AS (SELECT id, ref_id, ti, json_extract(sides, '$[' || ti || ']') AS t FROM t),
+pl AS (SELECT id, ref_id, ti, t, {_positions('t', '$.players')} AS pi FROM tt),
+e AS (SELECT *, json_extract(t, '$.players[' || pi || ']') AS e FROM pl),
+q AS (SELECT *, CASE WHEN json_type(e, '$.player') = 'OBJECT' THEN json_extract(e, '$.player') ELSE e END AS p FROM e),
+r AS (SELECT *, coalesce(json_extract_string(p, '$.id'), json_extract_string(p, '$.objectId')) AS pid FROM q)
+SELECT id, ref_id, CAST(ti + 1 AS INTEGER) AS team_position, json_extract_string(t, '$.team.longName') AS team_name,
+       CAST(pi + 1 AS INTEGER) AS position, pid AS player_source_id,
+       coalesce(json_extract_string(p, '$.longName'), json_extract_string(p, '$.name')) AS player_name,
+       coalesce(pid = json_extract_string(t, '$.captain.id'), false) AS is_captain,
+       coalesce(pid = json_extract_string(t, '$.wicketKeeper.id'), false) AS is_wicketkeeper,
+       coalesce(CAST(json_extract(e, '$.isSubstitute') AS BOOLEAN),
+                CAST(json_extract(e, '$.player.isSubstitute') AS BOOLEAN), false) AS is_substitute
+FROM r
+"""
+
+API_SCORECARDS_SQL = f"""
+WITH p AS (SELECT id, ref_id,
+                  CASE WHEN list_contains(json_keys(payload), 'content') THEN json_extract(payload, '$.content')
+                       ELSE payload END AS o
+           FROM landed_payloads
+           WHERE source = 'api' AND kind = 'scorecard' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+q AS (SELECT id, ref_id, CASE WHEN json_type(o, '$.scorecard.innings') = 'ARRAY' THEN json_extract(o, '$.scorecard.innings')
+                              WHEN json_type(o, '$.innings') = 'ARRAY' THEN json_extract(o, '$.innings') END AS inns
+      FROM p),
+i AS (SELECT id, ref_id, inns, {_positions('inns', '$')} AS ii FROM q),
+ij AS (SELECT id, ref_id, ii, json_extract(inns, '$[' || ii || ']') AS inn FROM i),
+b AS (SELECT *, {_positions('inn', '$.inningBatsmen')} AS bi FROM ij),
+bb AS (SELECT *, json_extract(inn, '$.inningBatsmen[' || bi || ']') AS bt FROM b)
+SELECT id, ref_id, CAST(ii + 1 AS INTEGER) AS innings_position, CAST(bi + 1 AS INTEGER) AS line,
+       CAST(json_extract(inn, '$.inningsNumber') AS INTEGER) AS innings_number,
+       json_extract_string(inn, '$.team.longName') AS team,
+       CAST(json_extract(inn, '$.runs') AS INTEGER) AS innings_runs,
+       CAST(json_extract(inn, '$.wickets') AS INTEGER) AS innings_wickets,
+       CAST(json_extract(inn, '$.overs') AS DOUBLE) AS innings_overs,
+       json_extract_string(bt, '$.player.longName') AS batter, CAST(json_extract(bt, '$.runs') AS INTEGER) AS runs,
+       CAST(json_extract(bt, '$.balls') AS INTEGER) AS balls, CAST(json_extract(bt, '$.fours') AS INTEGER) AS fours,
+       CAST(json_extract(bt, '$.sixes') AS INTEGER) AS sixes,
+       CAST(json_extract(bt, '$.strikeRate') AS DOUBLE) AS strike_rate,
+       json_extract_string(bt, '$.dismissalText.long') AS dismissal
+FROM bb
+"""
+
+def _name_sql(item: str, *keys: str) -> str:
+    """A player written as a string or as an object with longName / name, under the first present key."""
+    key = "CASE " + " ".join(f"WHEN json_type({item}, '$.{k}') NOT IN ('NULL') THEN '$.{k}'" for k in keys) + " END"
+    return (f"(CASE WHEN json_type({item}, {key}) = 'OBJECT' THEN coalesce(json_extract_string({item}, {key} || "
+            f"'.longName'), json_extract_string({item}, {key} || '.name')) "
+            f"ELSE json_extract_string({item}, {key}) END)")
+
+
+COMMENTARY_DELIVERIES_SQL = f"""
+WITH p AS (SELECT id, ref_id, payload AS j FROM landed_payloads
+           WHERE source = 'api' AND kind = 'commentary' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+l AS (SELECT id, ref_id,
+             CASE WHEN json_type(j, '$.content.comments') = 'ARRAY' THEN json_extract(j, '$.content.comments')
+                  WHEN json_type(j, '$.content.commentList') = 'ARRAY' THEN json_extract(j, '$.content.commentList')
+                  WHEN json_type(j, '$.comments') = 'ARRAY' THEN json_extract(j, '$.comments')
+                  WHEN json_type(j, '$.commentList') = 'ARRAY' THEN json_extract(j, '$.commentList') END AS items
+      FROM p),
+i AS (SELECT id, ref_id, items, {_positions('items', '$')} AS pos FROM l),
+c AS (SELECT id, ref_id, pos, json_extract(items, '$[' || pos || ']') AS c FROM i),
+f AS (SELECT id, ref_id, pos, c,
+             coalesce(json_extract_string(c, '$.over'), json_extract_string(c, '$.overNumber')) AS over_text,
+             {_name_sql('c', 'batsman', 'batsmanStriker')} AS batsman_name, {_name_sql('c', 'bowler')} AS bowler_name,
+             json_type(c, '$.runs') = 'OBJECT' AS runs_obj, TRY_CAST(json_extract_string(c, '$.runs') AS INTEGER) AS runs_int
+      FROM c),
+g AS (SELECT *, string_split(over_text, '.') AS parts FROM f),
+h AS (SELECT *, TRY_CAST(parts[1] AS INTEGER) AS over_number,
+             CASE WHEN len(parts) > 1 THEN TRY_CAST(parts[2] AS INTEGER) ELSE 1 END AS ball_number FROM g)
+SELECT id, CAST(pos + 1 AS INTEGER) AS item, split_part(ref_id, ':', 1) AS source_id,
+       TRY_CAST(split_part(ref_id, ':', 2) AS INTEGER) AS innings, over_number, ball_number, batsman_name, bowler_name,
+       coalesce(CASE WHEN runs_obj THEN CAST(json_extract(c, '$.runs.batsman') AS INTEGER) ELSE runs_int END, 0)
+           AS batsman_runs,
+       coalesce(CASE WHEN runs_obj THEN CAST(json_extract(c, '$.runs.extras') AS INTEGER) ELSE 0 END, 0) AS extra_runs,
+       coalesce(CASE WHEN runs_obj THEN CAST(json_extract(c, '$.runs.total') AS INTEGER) ELSE runs_int END, 0)
+           AS total_runs,
+       coalesce(CAST(json_extract(c, '$.isWicket') AS BOOLEAN), false) AS is_wicket,
+       json_extract_string(c, '$.dismissalType.value') AS wicket_type,
+       json_extract_string(c, '$.dismissedBatsman.longName') AS dismissed_name,
+       CAST(NULL AS VARCHAR) AS extras_type,
+       CASE WHEN over_number <= 5 THEN 'powerplay' WHEN over_number <= 14 THEN 'middle'
+            WHEN over_number IS NOT NULL THEN 'death' END AS match_phase
+FROM h
+WHERE (coalesce(CAST(json_extract(c, '$.isBall') AS BOOLEAN), false) OR over_text IS NOT NULL)
+  AND over_number IS NOT NULL AND ball_number IS NOT NULL AND len(parts) <= 2
+  AND batsman_name IS NOT NULL AND batsman_name <> '' AND bowler_name IS NOT NULL AND bowler_name <> ''
+"""
+
+JSONP_SCHEDULE_SQL = f"""
+WITH p AS (SELECT id, TRY_CAST(ref_id AS INTEGER) AS season,
+                  regexp_extract(payload, '(?s)^[^(]*\\((.*)\\)[^)]*$', 1) AS body
+           FROM landed_payloads WHERE source = 'feed' AND kind = 'schedule'),
+v AS (SELECT id, season, body FROM p WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+i AS (SELECT id, season, body, {_positions('body', '$.Matchsummary')} AS pos FROM v),
+m AS (SELECT id, season, json_extract(body, '$.Matchsummary[' || pos || ']') AS m FROM i),
+c AS (SELECT *, coalesce(json_extract_string(m, '$.Comments'), '') AS comments FROM m),
+r AS (SELECT *, regexp_matches(comments, '(?i)(.+?)\\s+Won by\\s+(\\d+)\\s+(Run|Wicket)') AS hit FROM c)
+SELECT id, season, coalesce(CAST(json_extract(m, '$.RowNo') AS INTEGER), 0) AS match_number,
+       coalesce(json_extract_string(m, '$.MatchDate'), '') AS match_date,
+       coalesce(json_extract_string(m, '$.GroundName'), '') AS venue_name,
+       coalesce(json_extract_string(m, '$.FirstBattingTeamName'), json_extract_string(m, '$.HomeTeamName'), '')
+           AS team_a,
+       coalesce(json_extract_string(m, '$.SecondBattingTeamName'), json_extract_string(m, '$.AwayTeamName'), '')
+           AS team_b,
+       CASE WHEN hit THEN regexp_replace(regexp_extract(comments, '(?i)(.+?)\\s+Won by\\s+(\\d+)\\s+(Run|Wicket)', 1),
+                                         '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g') END AS winner,
+       CASE WHEN hit THEN TRY_CAST(regexp_extract(comments, '(?i)(.+?)\\s+Won by\\s+(\\d+)\\s+(Run|Wicket)', 2)
+                                   AS INTEGER) END AS win_margin,
+       CASE WHEN hit THEN CASE WHEN lower(regexp_extract(comments,
+                                          '(?i)(.+?)\\s+Won by\\s+(\\d+)\\s+(Run|Wicket)', 3)) LIKE '%run%'
+                               THEN 'runs' ELSE 'wickets' END END AS win_type,
+       CASE WHEN comments LIKE '%Abandoned%' OR comments LIKE '%No Result%' THEN 'abandoned'
+            WHEN json_extract_string(m, '$.MatchStatus') = 'Post' THEN 'complete' ELSE 'upcoming' END AS match_status,
+       'league' AS match_type
+FROM r
+"""

@@ -215,3 +215,15 @@ def test_profiles_pick_league_group(spark, sf001):
         if r["stats"] is not None:
             title, typ = (r["stats"].get("title") or "").lower(), (r["stats"].get("type") or "").lower()
             assert feeds.LEAGUE_TITLE in title or "t20" in typ
+
+
+SQL_CASES = [(feeds.jsonp_schedule_job, feeds.JSONP_SCHEDULE_SQL), (feeds.api_scorecards_job, feeds.API_SCORECARDS_SQL),
+             (feeds.commentary_deliveries_job, feeds.COMMENTARY_DELIVERIES_SQL),
+             (feeds.api_lineups_job, feeds.API_LINEUPS_SQL), (feeds.api_squads_job, feeds.API_SQUADS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_parsers_match_reference_sql(spark, sf001, odd_dir, job, sql):
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(job(spark, d), sql, d)
