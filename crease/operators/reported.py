@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.metrics import ratio
+from crease.functions.sqltext import r
 from crease.operators.normalize import normalize_player_stats
 from crease.sources import feeds
 from crease.sources.tables import Tables
@@ -87,3 +88,34 @@ def check_player_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def venue_reported_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return venue_reported_stats(t.landed_payloads, t.match_sources, t.fixtures, t.venues)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+RECONCILE_SCORECARDS_SQL = f"""
+WITH rep AS ({feeds.REPORTED_TOTALS_SQL}),
+r AS (SELECT match_id, innings_number AS innings, max(runs) AS reported FROM rep WHERE innings_number IN (1, 2)
+      GROUP BY 1, 2),
+c AS (SELECT match_id, innings, sum(total_runs) AS computed FROM deliveries WHERE innings IN (1, 2) GROUP BY 1, 2)
+SELECT r.match_id, r.innings, CAST(reported AS BIGINT) AS reported, CAST(computed AS BIGINT) AS computed,
+       CAST(computed - reported AS BIGINT) AS difference
+FROM r JOIN c ON c.match_id = r.match_id AND c.innings = r.innings
+WHERE reported IS NOT NULL AND computed IS NOT NULL AND reported <> computed
+"""
+
+VENUE_REPORTED_STATS_SQL = f"""
+WITH rep AS ({feeds.REPORTED_TOTALS_SQL}),
+pm AS (SELECT match_id, sum(runs) FILTER (WHERE innings_number = 1) AS s1,
+              count(runs) FILTER (WHERE innings_number = 1) AS n1,
+              sum(runs) FILTER (WHERE innings_number = 2) AS s2, count(runs) FILTER (WHERE innings_number = 2) AS n2,
+              max(runs) FILTER (WHERE innings_number = 1) AS r1, max(runs) FILTER (WHERE innings_number = 2) AS r2
+       FROM rep GROUP BY match_id),
+a AS (SELECT v.venue_name, count(*) AS matches, sum(s1) AS s1, sum(n1) AS n1, sum(s2) AS s2, sum(n2) AS n2,
+             count(*) FILTER (WHERE r1 IS NOT NULL AND r2 IS NOT NULL AND r2 > r1) AS chased,
+             count(*) FILTER (WHERE r1 IS NOT NULL AND r2 IS NOT NULL) AS both_innings
+      FROM pm JOIN fixtures f ON f.match_id = pm.match_id JOIN venues v ON v.venue_id = f.venue_id
+      GROUP BY v.venue_name)
+SELECT venue_name, matches, {r('s1', 'n1', 2)} AS avg_first_innings, {r('s2', 'n2', 2)} AS avg_second_innings,
+       {r('chased', 'both_innings', 4)} AS chase_success_rate
+FROM a
+"""

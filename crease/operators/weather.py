@@ -123,20 +123,12 @@ v AS (
                 WHEN 4 THEN coalesce(json_extract_string(j, '$.days[0].conditions'),
                                      json_extract_string(j, '$.days[0].icon'), '') END AS description
     FROM s)
-SELECT city, obs_date,
-       arg_max(provider, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
-           AS provider,
-       arg_max(temperature, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
-           AS temperature,
-       arg_max(humidity, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
-           AS humidity,
-       arg_max(dew_point, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
-           AS dew_point,
-       arg_max(wind_speed, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
-           AS wind_speed,
-       arg_max(description, (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id))
-           AS description
-FROM v WHERE temperature IS NOT NULL GROUP BY city, obs_date
+SELECT city, obs_date, w.provider, w.temperature, w.humidity, w.dew_point, w.wind_speed, w.description
+FROM (SELECT city, obs_date,
+             arg_max({{'provider': provider, 'temperature': temperature, 'humidity': humidity,
+                       'dew_point': dew_point, 'wind_speed': wind_speed, 'description': description}},
+                     (CASE provider WHEN 'primary' THEN 0 WHEN 'secondary' THEN -1 ELSE -2 END, fetched, id)) AS w
+      FROM v WHERE temperature IS NOT NULL GROUP BY city, obs_date)
 """
 
 MATCH_CONDITIONS_SQL = f"""

@@ -415,17 +415,22 @@ SELECT id, ref_id, CAST(ti + 1 AS INTEGER) AS team_position, json_extract_string
 FROM r
 """
 
-API_SCORECARDS_SQL = f"""
-WITH p AS (SELECT id, ref_id,
+def _api_innings_sql(where: str) -> str:
+    """CTEs p..ij: one row per (payload, innings list position) of API scorecards matching ``where``."""
+    return f"""p AS (SELECT id, ref_id,
                   CASE WHEN list_contains(json_keys(payload), 'content') THEN json_extract(payload, '$.content')
                        ELSE payload END AS o
            FROM landed_payloads
-           WHERE source = 'api' AND kind = 'scorecard' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+           WHERE {where} AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
 q AS (SELECT id, ref_id, CASE WHEN json_type(o, '$.scorecard.innings') = 'ARRAY' THEN json_extract(o, '$.scorecard.innings')
                               WHEN json_type(o, '$.innings') = 'ARRAY' THEN json_extract(o, '$.innings') END AS inns
       FROM p),
 i AS (SELECT id, ref_id, inns, {_positions('inns', '$')} AS ii FROM q),
-ij AS (SELECT id, ref_id, ii, json_extract(inns, '$[' || ii || ']') AS inn FROM i),
+ij AS (SELECT id, ref_id, ii, json_extract(inns, '$[' || ii || ']') AS inn FROM i)"""
+
+
+API_SCORECARDS_SQL = f"""
+WITH {_api_innings_sql("source = 'api' AND kind = 'scorecard'")},
 b AS (SELECT *, {_positions('inn', '$.inningBatsmen')} AS bi FROM ij),
 bb AS (SELECT *, json_extract(inn, '$.inningBatsmen[' || bi || ']') AS bt FROM b)
 SELECT id, ref_id, CAST(ii + 1 AS INTEGER) AS innings_position, CAST(bi + 1 AS INTEGER) AS line,
@@ -442,6 +447,19 @@ SELECT id, ref_id, CAST(ii + 1 AS INTEGER) AS innings_position, CAST(bi + 1 AS I
 FROM bb
 """
 
+# Reported innings runs of the newest API scorecard per reference, mapped to matches.
+REPORTED_TOTALS_SQL = f"""
+WITH latest AS (SELECT arg_max(id, (coalesce(scraped_at, TIMESTAMP '0001-01-01 00:00:00'), id)) AS id
+                FROM landed_payloads WHERE source = 'api' AND kind = 'scorecard' GROUP BY ref_id),
+{_api_innings_sql("source = 'api' AND kind = 'scorecard' AND id IN (SELECT id FROM latest)")},
+ms AS (SELECT source_id AS ref_id, min(match_id) AS match_id FROM match_sources WHERE source = 'api'
+       GROUP BY source_id)
+SELECT ms.match_id, CAST(json_extract(inn, '$.inningsNumber') AS INTEGER) AS innings_number,
+       CAST(json_extract(inn, '$.runs') AS INTEGER) AS runs
+FROM ij JOIN ms ON ms.ref_id = ij.ref_id
+"""
+
+
 def _name_sql(item: str, *keys: str) -> str:
     """A player written as a string or as an object with longName / name, under the first present key."""
     key = "CASE " + " ".join(f"WHEN json_type({item}, '$.{k}') NOT IN ('NULL') THEN '$.{k}'" for k in keys) + " END"

@@ -40,10 +40,10 @@ def latest_snapshots_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LATEST_SNAPSHOTS_SQL = """
-SELECT source, kind, ref_id, page,
-       arg_max(id, (coalesce(scraped_at, TIMESTAMP '0001-01-01 00:00:00'), id)) AS id,
-       arg_max(scraped_at, (coalesce(scraped_at, TIMESTAMP '0001-01-01 00:00:00'), id)) AS scraped_at,
-       arg_max(payload, (coalesce(scraped_at, TIMESTAMP '0001-01-01 00:00:00'), id)) AS payload,
-       count(*) AS versions
-FROM landed_payloads GROUP BY source, kind, ref_id, page
+SELECT source, kind, ref_id, page, r.id, r.scraped_at, r.payload, versions
+FROM (SELECT source, kind, ref_id, page,
+             arg_max({'id': id, 'scraped_at': scraped_at, 'payload': payload},
+                     (coalesce(scraped_at, TIMESTAMP '0001-01-01 00:00:00'), id)) AS r,
+             count(*) AS versions
+      FROM landed_payloads GROUP BY source, kind, ref_id, page)
 """

@@ -100,3 +100,13 @@ def test_player_stats_rules_fire_on_planted_faults(spark):
        "batting_strike_rate double")
     got = sorted((r.id, r.rule) for r in reported.check_player_stats(lines).collect())
     assert got == [(2, "average_mismatch"), (3, "strike_rate_high"), (3, "strike_rate_mismatch")]
+
+
+def test_reported_figures_match_reference_sql(spark, sf001, odd_dir):
+    from crease.operators import reported
+    from crease.streaming import streams
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(reported.reconcile_scorecards_job(spark, d), reported.RECONCILE_SCORECARDS_SQL, d)
+        assert_same(reported.venue_reported_stats_job(spark, d), reported.VENUE_REPORTED_STATS_SQL, d)
+        assert_same(streams.stream_commentary_balls_job(spark, d), streams.STREAM_COMMENTARY_BALLS_SQL, d)
