@@ -283,3 +283,21 @@ SELECT venue_id,
        capacity
 FROM venues
 """
+
+_COUNT_OK = r"^\s*[+-]?[0-9]+\s*$"
+
+NORMALIZE_PLAYER_STATS_SQL = f"""
+WITH pr AS ({feeds.API_PLAYER_PROFILES_SQL}),
+s AS (SELECT id, stats AS m FROM pr WHERE stats IS NOT NULL),
+ok AS (SELECT * FROM s
+       WHERE {" AND ".join(f"(m['{k}'] IS NULL OR regexp_matches(m['{k}'], '{_COUNT_OK}'))" for k in STAT_COUNTS)}
+         AND (m['hs'] IS NULL OR regexp_matches(m['hs'], '^\\s*[0-9]+\\*?\\s*$')))
+SELECT id,
+       {", ".join(f"coalesce(CAST(trim(m['{k}']) AS INTEGER), 0) AS {v}" for k, v in list(STAT_COUNTS.items())[:5])},
+       coalesce(TRY_CAST(regexp_extract(m['hs'], '[0-9]+', 0) AS INTEGER), 0) AS highest_score,
+       coalesce(contains(m['hs'], '*'), false) AS highest_score_not_out,
+       {", ".join(f"coalesce(CAST(trim(m['{k}']) AS INTEGER), 0) AS {v}" for k, v in list(STAT_COUNTS.items())[5:])},
+       {", ".join(f"TRY_CAST(regexp_replace(m['{k}'], '{STRIP_PATTERN}', '', 'g') AS DOUBLE) AS {v}"
+                  for k, v in STAT_RATES.items())}
+FROM ok
+"""

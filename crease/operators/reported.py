@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.metrics import ratio
 from crease.functions.sqltext import r
-from crease.operators.normalize import normalize_player_stats
+from crease.operators.normalize import NORMALIZE_PLAYER_STATS_SQL, normalize_player_stats
 from crease.sources import feeds
 from crease.sources.tables import Tables
 
@@ -119,3 +119,12 @@ SELECT venue_name, matches, {r('s1', 'n1', 2)} AS avg_first_innings, {r('s2', 'n
        {r('chased', 'both_innings', 4)} AS chase_success_rate
 FROM a
 """
+
+CHECK_PLAYER_STATS_SQL = f"""
+WITH l AS ({NORMALIZE_PLAYER_STATS_SQL})
+SELECT id, 'average_mismatch' AS rule FROM l
+WHERE batting_average IS NOT NULL AND innings > not_outs AND abs(batting_average - runs / (innings - not_outs)) > 0.5
+UNION ALL SELECT id, 'strike_rate_high' FROM l WHERE batting_strike_rate > 400
+UNION ALL SELECT id, 'strike_rate_mismatch' FROM l
+WHERE balls_faced > 0 AND abs(batting_strike_rate - 100.0 * runs / balls_faced) > 1
+"""

@@ -534,3 +534,79 @@ SELECT id, season, coalesce(CAST(json_extract(m, '$.RowNo') AS INTEGER), 0) AS m
        'league' AS match_type
 FROM r
 """
+
+def _first_nonempty(j: str, *paths: str) -> str:
+    return "CASE " + " ".join(f"WHEN json_array_length({j}, '{p}') > 0 THEN json_extract({j}, '{p}')"
+                              for p in paths) + " END"
+
+
+def _first_object(j: str, *paths: str) -> str:
+    return "CASE " + " ".join(f"WHEN json_type({j}, '{p}') = 'OBJECT' THEN json_extract({j}, '{p}')"
+                              for p in paths) + " END"
+
+
+API_SCHEDULE_SQL = f"""
+WITH p AS (SELECT id, TRY_CAST(ref_id AS INTEGER) AS season, payload AS j FROM landed_payloads
+           WHERE source = 'api' AND kind = 'schedule' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+l AS (SELECT id, season, {_first_nonempty('j', '$.content.matches', '$.content.matchEvents', '$.matches')} AS lst
+      FROM p),
+i AS (SELECT id, season, lst, {_positions('lst', '$')} AS pos FROM l),
+e AS (SELECT id, season, pos, json_extract(lst, '$[' || pos || ']') AS e FROM i),
+m AS (SELECT id, season, pos, CASE WHEN json_type(e, '$.match') = 'OBJECT' THEN json_extract(e, '$.match') ELSE e END
+             AS m FROM e),
+f AS (SELECT id, season, pos, m,
+             json_extract(m, '$.teams[0].team') AS t0, json_extract(m, '$.teams[1].team') AS t1,
+             {_first_object('m', '$.ground', '$.venue')} AS g, {_first_object('m', '$.tpiResult', '$.toss')} AS toss,
+             upper(coalesce(json_extract_string(m, '$.state'), json_extract_string(m, '$.status'),
+                            json_extract_string(m, '$.statusText'), '')) AS st
+      FROM m),
+s AS (SELECT *, CASE WHEN st IN ('FINISHED', 'COMPLETE', 'RESULT', 'POST') THEN 'complete'
+                     WHEN st IN ('LIVE', 'RUNNING', 'IN_PROGRESS') THEN 'live'
+                     WHEN st IN ('ABANDONED', 'NO_RESULT') THEN 'abandoned' ELSE 'upcoming' END AS match_status,
+             lower(json_extract_string(toss, '$.decision')) AS dec, json_extract_string(m, '$.winnerTeamId') AS wid
+      FROM f)
+SELECT id, CAST(pos + 1 AS INTEGER) AS position, season,
+       coalesce(json_extract_string(m, '$.objectId'), json_extract_string(m, '$.id'), json_extract_string(m, '$.slug'),
+                '') AS source_id,
+       coalesce(CAST(json_extract(m, '$.matchNumber') AS INTEGER), CAST(pos + 1 AS INTEGER)) AS match_number,
+       coalesce(json_extract_string(m, '$.startDate'), json_extract_string(m, '$.startTime'), '') AS match_date,
+       coalesce(json_extract_string(t0, '$.longName'), json_extract_string(t0, '$.name'), '') AS team_a,
+       coalesce(json_extract_string(t1, '$.longName'), json_extract_string(t1, '$.name'), '') AS team_b,
+       coalesce(json_extract_string(g, '$.longName'), json_extract_string(g, '$.name'),
+                json_extract_string(g, '$.smallName'), 'Unknown') AS venue_name,
+       coalesce(json_extract_string(toss, '$.team.longName'), json_extract_string(toss, '$.team.name')) AS toss_winner,
+       CASE WHEN dec IS NULL OR dec = '' THEN NULL WHEN dec IN ('bat', 'field') THEN dec
+            WHEN dec LIKE '%bat%' THEN 'bat' ELSE 'field' END AS toss_decision,
+       CASE WHEN match_status = 'complete' THEN coalesce(
+            CASE WHEN json_extract_string(t1, '$.id') = wid
+                 THEN coalesce(json_extract_string(t1, '$.longName'), json_extract_string(t1, '$.name')) END,
+            CASE WHEN json_extract_string(t0, '$.id') = wid
+                 THEN coalesce(json_extract_string(t0, '$.longName'), json_extract_string(t0, '$.name')) END) END
+           AS winner,
+       CASE WHEN match_status = 'complete' THEN CAST(json_extract(m, '$.winnerMargin') AS INTEGER) END AS win_margin,
+       match_status, coalesce(CAST(json_extract(m, '$.isDLApplied') AS BOOLEAN), false) AS dl_applied
+FROM s
+"""
+
+API_PLAYER_PROFILES_SQL = f"""
+WITH p AS (SELECT id, ref_id, payload AS j FROM landed_payloads
+           WHERE source = 'api' AND kind = 'profile' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+g AS (SELECT *, CASE WHEN json_type(j, '$.groups') = 'ARRAY' THEN json_extract(j, '$.groups')
+                     WHEN json_type(j, '$.stats') = 'ARRAY' THEN json_extract(j, '$.stats') END AS groups,
+             json_extract_string(j, '$.player.playingRole') AS playing_role FROM p)
+SELECT id, ref_id,
+       coalesce(json_extract_string(j, '$.player.longName'), json_extract_string(j, '$.player.name')) AS full_name,
+       json_extract_string(j, '$.player.shortName') AS short_name,
+       json_extract_string(j, '$.player.battingStyle') AS batting_style, playing_role,
+       CASE WHEN lower(playing_role) LIKE '%wicket%' AND lower(playing_role) LIKE '%bat%' THEN 'wicketkeeper_batsman'
+            WHEN lower(playing_role) LIKE '%wicket%' THEN 'wicketkeeper' WHEN lower(playing_role) LIKE '%all%'
+            THEN 'all_rounder' WHEN lower(playing_role) LIKE '%bat%' THEN 'batsman'
+            WHEN lower(playing_role) LIKE '%bowl%' THEN 'bowler' END AS role,
+       CASE WHEN json_type(j, '$.player.country') = 'OBJECT' THEN json_extract_string(j, '$.player.country.name')
+            ELSE json_extract_string(j, '$.player.country') END AS nationality,
+       json_extract_string(j, '$.player.dateOfBirth') AS date_of_birth,
+       list_filter(CAST(groups AS MAP(VARCHAR, VARCHAR)[]),
+                   lambda m: coalesce(contains(lower(m['title']), '{LEAGUE_TITLE}'), false)
+                             OR coalesce(contains(lower(m['type']), 't20'), false))[1] AS stats
+FROM g
+"""

@@ -219,7 +219,9 @@ def test_profiles_pick_league_group(spark, sf001):
 
 SQL_CASES = [(feeds.jsonp_schedule_job, feeds.JSONP_SCHEDULE_SQL), (feeds.api_scorecards_job, feeds.API_SCORECARDS_SQL),
              (feeds.commentary_deliveries_job, feeds.COMMENTARY_DELIVERIES_SQL),
-             (feeds.api_lineups_job, feeds.API_LINEUPS_SQL), (feeds.api_squads_job, feeds.API_SQUADS_SQL)]
+             (feeds.api_lineups_job, feeds.API_LINEUPS_SQL), (feeds.api_squads_job, feeds.API_SQUADS_SQL),
+             (feeds.api_schedule_job, feeds.API_SCHEDULE_SQL),
+             (feeds.api_player_profiles_job, feeds.API_PLAYER_PROFILES_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])

@@ -54,3 +54,10 @@ def test_player_stats_counts_and_rejects(spark, sf001, odd_dir):
     assert len(r) == 1 and r[0].matches == 12 and r[0].highest_score == 87 and r[0].highest_score_not_out
     assert r[0].batting_average is None and r[0].batting_strike_rate == 140.5 and r[0].runs == 0
     assert [x.id for x in rejects.collect()] == [2]
+
+
+def test_stats_lines_and_checks_match_reference_sql(spark, sf001, odd_dir):
+    from crease.operators import reported
+    for d in (sf001, odd_dir):
+        assert_same(norm.normalize_player_stats_job(spark, d), norm.NORMALIZE_PLAYER_STATS_SQL, d)
+        assert_same(reported.check_player_stats_job(spark, d), reported.CHECK_PLAYER_STATS_SQL, d)
