@@ -28,8 +28,9 @@ def reconcile_scorecards(deliveries: DataFrame, landed: DataFrame, match_sources
     """Innings 1 and 2 whose summed ball runs differ from the reported total."""
     rep = (reported_totals(landed, match_sources).where(F.col("innings_number").isin(1, 2))
            .groupBy("match_id", F.col("innings_number").alias("innings")).agg(F.max("runs").alias("reported")))
-    comp = (deliveries.where(F.col("innings").isin(1, 2)).groupBy("match_id", "innings")
-            .agg(F.sum("total_runs").alias("computed")))
+    comp = (deliveries.where(F.col("innings").isin(1, 2))
+            .join(rep.select("match_id").distinct(), "match_id", "left_semi")
+            .groupBy("match_id", "innings").agg(F.sum("total_runs").alias("computed")))
     j = rep.join(comp, ["match_id", "innings"]).where(F.col("reported").isNotNull() & F.col("computed").isNotNull())
     return j.where(F.col("reported") != F.col("computed")).select(
         "match_id", "innings", F.col("reported").cast("long"), F.col("computed").cast("long"),
