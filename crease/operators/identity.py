@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from crease.functions.ids import stable_id
 from crease.functions.joins import bounded_broadcast
-from crease.functions.text import strip
+from crease.functions.text import STRIP_PATTERN, strip
 from crease.operators.normalize import normalize_match_fields, parsed_schedules, team_aliases, to_codes
 from crease.sources import archive
+from crease.sources.archive import ARCHIVE_DELIVERIES_SQL
 from crease.sources.tables import Tables
 
 SOURCE_PRIORITY = ["feed", "web", "api"]
@@ -487,3 +488,105 @@ def merge_match_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
 APPEND_DELIVERIES_SQL = """
 SELECT delivery_id, match_id, innings, over_number, ball_number FROM deliveries
 """
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '{STRIP_PATTERN}', '', 'g')"
+
+
+def _stable_id_sql(kind: str, *parts: str) -> str:
+    joined = " || chr(1) || ".join([f"'{kind}'"] + [f"coalesce(CAST({p} AS VARCHAR), chr(0))" for p in parts])
+    h = f"md5({joined})"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+            f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12))")
+
+
+# Team text to franchise code: names and codes of the teams table, compared trimmed and case-blind.
+_TEAM_CODES_SQL = f"""
+    SELECT lower({_strip_sql('alias')}) AS key, min(team_code) AS code
+    FROM (SELECT team_name AS alias, team_code FROM teams UNION ALL SELECT team_code, team_code FROM teams)
+    GROUP BY 1"""
+
+# Team text to team id: codes first, then names that are not also a code.
+_TEAM_IDS_SQL = """
+    SELECT team_code AS text, min(team_id) AS team_id FROM teams GROUP BY 1
+    UNION ALL
+    SELECT team_name, min(team_id) FROM teams WHERE team_name NOT IN (SELECT team_code FROM teams) GROUP BY 1"""
+
+# Player name to id: trimmed full names first, then aliases not shadowed by a full name.
+_PLAYER_NAMES_SQL = f"""
+    SELECT {_strip_sql('full_name')} AS name, min(player_id) AS player_id FROM players GROUP BY 1
+    UNION ALL
+    SELECT alias_name, min(player_id) FROM player_aliases
+    WHERE player_id IS NOT NULL AND alias_name NOT IN (SELECT {_strip_sql('full_name')} FROM players)
+    GROUP BY 1"""
+
+
+def _coded(col: str) -> str:
+    return f"coalesce((SELECT code FROM tc WHERE tc.key = lower({_strip_sql(col)})), {col})"
+
+
+RESOLVE_DELIVERY_KEYS_SQL = f"""
+WITH b AS ({ARCHIVE_DELIVERIES_SQL}),
+tc AS ({_TEAM_CODES_SQL}), ti AS ({_TEAM_IDS_SQL}), pn AS ({_PLAYER_NAMES_SQL}),
+ms AS (SELECT source_id, min(match_id) AS match_id FROM match_sources WHERE source = 'archive' GROUP BY 1),
+c AS (SELECT *, {_coded('batting_team')} AS bat_code, {_coded('bowling_team')} AS bowl_code FROM b)
+SELECT c.source_id, innings, over_number, ball_number, ms.match_id,
+       (SELECT team_id FROM ti WHERE ti.text = bat_code) AS batting_team_id,
+       (SELECT team_id FROM ti WHERE ti.text = bowl_code) AS bowling_team_id,
+       (SELECT player_id FROM pn WHERE pn.name = {_strip_sql('batter')}) AS batsman_id,
+       (SELECT player_id FROM pn WHERE pn.name = {_strip_sql('non_striker')}) AS non_striker_id,
+       (SELECT player_id FROM pn WHERE pn.name = {_strip_sql('bowler')}) AS bowler_id,
+       (SELECT player_id FROM pn WHERE pn.name = {_strip_sql('player_dismissed')}) AS player_dismissed_id,
+       (SELECT player_id FROM pn WHERE pn.name = {_strip_sql('fielder')}) AS fielder_id
+FROM c LEFT JOIN ms ON ms.source_id = c.source_id
+"""
+
+UPSERT_PLAYERS_SQL = f"""
+WITH u AS (SELECT file_name, content FROM match_archive
+           WHERE id IN (SELECT arg_max(id, (landed_at, id)) FROM match_archive GROUP BY file_name)
+             AND regexp_matches(file_name, '^[0-9]+\\.json$') AND json_valid(content)
+             AND json_type(content) = 'OBJECT' AND length(json_extract_string(content, '$.info.dates[0]')) >= 4),
+e AS (SELECT file_name, unnest(map_entries(CAST(json_extract(content, '$.info.registry.people')
+                                                AS MAP(VARCHAR, VARCHAR)))) AS kv FROM u),
+fx AS (SELECT kv.value AS source_id, arg_min(kv.key, (file_name, kv.key)) AS full_name FROM e GROUP BY 1),
+bn AS (SELECT {_strip_sql('full_name')} AS nm, min(player_id) AS pid FROM players GROUP BY 1),
+r AS (SELECT 'archive' AS source, source_id, fx.full_name, coalesce(bn.pid, {_stable_id_sql('player', _strip_sql('fx.full_name'))})
+                 AS player_id, CASE WHEN bn.pid IS NOT NULL THEN 'matched_by_name' ELSE 'inserted' END AS action
+      FROM fx LEFT JOIN bn ON bn.nm = {_strip_sql('fx.full_name')}),
+np AS (SELECT player_id, min({_strip_sql('full_name')}) AS full_name FROM r WHERE action = 'inserted' GROUP BY 1),
+pa AS (SELECT player_id, full_name FROM players UNION ALL SELECT player_id, full_name FROM np)
+SELECT r.source, r.source_id, r.player_id, pa.full_name, r.action FROM r LEFT JOIN pa ON pa.player_id = r.player_id
+"""
+
+
+def _team_id_sql(col: str) -> str:
+    found = f"(SELECT team_id FROM ti WHERE ti.text = {col})"
+    return (f"coalesce({found}, CASE WHEN {col} IS NOT NULL AND {col} <> '' THEN {_stable_id_sql('team', col)} END)")
+
+
+def _team_new_sql(col: str) -> str:
+    return f"((SELECT team_id FROM ti WHERE ti.text = {col}) IS NULL AND {col} IS NOT NULL AND {col} <> '')"
+
+
+RESOLVE_MATCH_KEYS_SQL = f"""
+WITH h AS ({archive.ARCHIVE_MATCHES_SQL}),
+tc AS ({_TEAM_CODES_SQL}), ti AS ({_TEAM_IDS_SQL}),
+vn AS (SELECT venue_name, min(venue_id) AS venue_id FROM venues GROUP BY 1),
+n AS (SELECT source_id, {_coded('team_a')} AS team_a, {_coded('team_b')} AS team_b,
+             {_coded('toss_winner')} AS toss_winner,
+             {_coded("CASE WHEN winner <> '' THEN winner END")} AS winner,
+             CASE WHEN venue_name IS NULL OR {_strip_sql('venue_name')} = '' THEN 'Unknown'
+                  ELSE {_strip_sql('venue_name')} END AS venue_name
+      FROM h)
+SELECT source_id, {_team_id_sql('team_a')} AS team_a_id, {_team_id_sql('team_b')} AS team_b_id,
+       {_team_id_sql('toss_winner')} AS toss_winner_id, {_team_id_sql('winner')} AS winner_id,
+       coalesce(vn.venue_id, {_stable_id_sql('venue', 'n.venue_name')}) AS venue_id,
+       CAST(len(list_distinct(list_filter([CASE WHEN {_team_new_sql('team_a')} THEN team_a END,
+                                          CASE WHEN {_team_new_sql('team_b')} THEN team_b END,
+                                          CASE WHEN {_team_new_sql('toss_winner')} THEN toss_winner END,
+                                          CASE WHEN {_team_new_sql('winner')} THEN winner END],
+                                         lambda x: x IS NOT NULL))) AS INTEGER) AS new_teams,
+       vn.venue_id IS NULL AS new_venue
+FROM n LEFT JOIN vn ON vn.venue_name = n.venue_name
+"""

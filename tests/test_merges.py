@@ -200,3 +200,13 @@ def test_jobs_match_reference_sql(spark, sf001, odd_dir):
         assert_same(merges.append_deliveries_job(spark, d), idn.APPEND_DELIVERIES_SQL, d)
         assert_same(refresh.refresh_aggregates_job(spark, d), refresh.REFRESH_AGGREGATES_SQL, d)
         assert_same(export.export_tables_job(spark, d), export.EXPORT_TABLES_SQL, d)
+
+
+def test_key_resolution_and_player_merge_match_reference_sql(spark, sf001, odd_dir):
+    from crease.operators import identity as idn
+    from crease.plans import merges
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(merges.resolve_delivery_keys_job(spark, d), idn.RESOLVE_DELIVERY_KEYS_SQL, d)
+        assert_same(merges.resolve_match_keys_job(spark, d), idn.RESOLVE_MATCH_KEYS_SQL, d)
+        assert_same(merges.upsert_players_job(spark, d), idn.UPSERT_PLAYERS_SQL, d)
