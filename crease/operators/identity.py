@@ -454,8 +454,9 @@ def upsert_player_stats(stored: DataFrame, incoming: DataFrame) -> dict[str, Dat
     fields; within the batch the latest scraped profile wins.
     """
     rejects = incoming.where(F.col("player_id").isNull())
+    scraped = F.coalesce(F.col("scraped_at"), F.to_timestamp(F.lit("0001-01-01 00:00:00")))
     latest = (incoming.where(F.col("player_id").isNotNull()).groupBy("player_id", "season")
-              .agg(F.max_by(F.struct(*LINE_FIELDS), F.struct("scraped_at", "id")).alias("r"))
+              .agg(F.max_by(F.struct(*LINE_FIELDS), F.struct(scraped.alias("t"), "id")).alias("r"))
               .select("player_id", "season", *[F.col(f"r.{c}").alias(f"_n_{c}") for c in LINE_FIELDS]))
     j = stored.join(latest, ["player_id", "season"], "full_outer")
     out = j.select("player_id", "season", *[F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) for c in LINE_FIELDS])

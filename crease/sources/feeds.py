@@ -267,8 +267,8 @@ LEAGUE_TITLE = "ipl"
 
 
 def api_player_profiles(landed: DataFrame) -> DataFrame:
-    """Profile fields, a mapped role and the first T20-league stats group."""
-    p = payloads(landed, "api", "profile")
+    """Profile fields, a mapped role and the first T20-league stats group (unparsable payloads give no row)."""
+    p = payloads(landed, "api", "profile").where(F.json_object_keys("payload").isNotNull())
     doc = F.from_json("payload", PROFILE_SCHEMA)
     pl = doc["player"]
     country = pl["country"]
