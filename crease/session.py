@@ -1,14 +1,14 @@
 """Spark session helpers and the shared working folder.
 
 Jobs that must write (aggregate refreshes, merges, streams) keep their output
-under the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-that setting is absent (a laptop or a test run) is a private folder created.
+under the shared folder the cluster names in ``spark.checkpoint.dir``.  The
+library never invents a folder of its own: a folder on one machine's disk
+would be lost with that machine and unseen by the other executors.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,14 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session's configuration (or the
-    context's checkpoint folder).  When neither is set, as on a laptop or in
-    a test, a private folder is made and registered, so later calls agree.
+    context's checkpoint folder, when set with ``setCheckpointDir``).  Fails
+    when neither is set, so that no job writes to a machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="crease-")
-        sc.setCheckpointDir(root)
+        raise RuntimeError("spark.checkpoint.dir is not set: name a folder on storage shared by all executors, "
+                           "e.g. --conf spark.checkpoint.dir=hdfs:///shared/checkpoints")
     return root.rstrip("/")
 
 

@@ -1,12 +1,13 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+from crease.session import build_session
 
-from crease.session import build_session  # noqa: E402
+# Python workers start as separate processes: hand them the package folder.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
 
 
 def data_root() -> str:
