@@ -232,8 +232,9 @@ def upsert_matches(fixtures: DataFrame, match_sources: DataFrame, incoming: Data
     with the smallest match_id, else it is inserted; records of one run that
     share a new (season, number) go to the match the first of them creates.
     Non-NULL fields overwrite except those the normaliser defaulted.
-    ``stage(df, name)``, when given, materialises the merged records once so
-    that the several outputs do not each recompute the merge.
+    ``stage(df, name)``, when given, materialises the per-match merge (one
+    row per touched match) once so that the several outputs do not each
+    recompute it.
     """
     inc = incoming.select("source_id", "file_name", "defaulted", *MATCH_FIELDS)
     by_id = (match_sources.where(F.col("source") == source)
@@ -241,38 +242,45 @@ def upsert_matches(fixtures: DataFrame, match_sources: DataFrame, incoming: Data
     by_num = (fixtures.where(F.col("match_number") > 0).groupBy("season", "match_number")
               .agg(F.min("match_id").alias("num_mid")))
     j = inc.join(by_id, "source_id", "left").join(by_num, ["season", "match_number"], "left")
-    # Records creating a match: a run-local key groups new records of one (season, number).
-    first_new = Window.partitionBy("season", "match_number").orderBy("file_name", "source_id")
-    new_key = F.when(F.col("match_number") > 0, F.first("source_id").over(first_new)).otherwise(F.col("source_id"))
+    # Records creating a match: new records of one (season, number) share the key of the first record
+    # (in file order) of that (season, number).  An aggregate rather than a window, so that many copies
+    # of one match combine map-side instead of meeting in one task.
+    owners = (j.where(F.col("match_number") > 0).groupBy("season", "match_number")
+              .agg(F.min_by("source_id", F.struct("file_name", "source_id")).alias("_owner"))
+              .select(F.col("season").alias("_o_season"), F.col("match_number").alias("_o_number"), "_owner"))
+    j = (j.join(owners, F.col("season").eqNullSafe(F.col("_o_season")) & (F.col("match_number") == F.col("_o_number")),
+                "left").drop("_o_season", "_o_number"))
+    new_key = F.when(F.col("match_number") > 0, F.col("_owner")).otherwise(F.col("source_id"))
     j = j.withColumn("_new_owner", F.when(F.col("id_mid").isNull() & F.col("num_mid").isNull(), new_key))
     j = j.withColumn("match_id", F.coalesce("id_mid", "num_mid", stable_id("match", F.lit(source), "_new_owner")))
     action = (F.when(F.col("id_mid").isNotNull(), "matched_by_id").when(F.col("num_mid").isNotNull(), "matched_by_number")
               .when(F.col("_new_owner") == F.col("source_id"), "inserted").otherwise("matched_by_number"))
     j = j.withColumn("action", action)
-    stored = fixtures.select("match_id", *[F.col(c).alias(f"_s_{c}") for c in MATCH_FIELDS])
-    k = j.join(stored, "match_id", "left")
     # Records hitting one match apply in file order; each field ends with the last non-NULL value
-    # supplied (defaulted values never count).  A field is reported as changed on the record that
-    # supplied its final value, when that value differs from the one stored before the run.
-    whole = (Window.partitionBy("match_id").orderBy("file_name", "source_id")
-             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    changed = []
+    # supplied (defaulted values never count).  Per match and field, max_by over the file order picks
+    # that value and the record that wrote it; NULL orderings (fields a record does not supply) are skipped.
+    order = F.struct("file_name", "source_id")
+    picks = []
     for c in MATCH_FIELDS:
         applied = F.when(F.col("defaulted").isNull() | ~F.array_contains(F.col("defaulted"), c), F.col(c))
-        k = k.withColumn(f"_a_{c}", applied)
-        writer = F.last(F.when(F.col(f"_a_{c}").isNotNull(), F.col("source_id")), ignorenulls=True).over(whole)
-        final = F.coalesce(F.last(f"_a_{c}", ignorenulls=True).over(whole), F.col(f"_s_{c}"))
-        k = k.withColumn(f"_w_{c}", writer).withColumn(f"_f_{c}", final)
-        changed.append(F.when((F.col(f"_w_{c}") == F.col("source_id"))
-                              & ~F.col(f"_f_{c}").eqNullSafe(F.col(f"_s_{c}")), F.lit(c)))
-    k = k.withColumn("changed_fields", F.array_sort(F.array_compact(F.array(*changed))))
+        picks.append(F.max_by(F.struct(F.col("source_id").alias("w"), applied.alias("v")),
+                              F.when(applied.isNotNull(), order)).alias(f"_m_{c}"))
+    stored = fixtures.select("match_id", *[F.col(c).alias(f"_s_{c}") for c in MATCH_FIELDS])
+    per_match = (j.groupBy("match_id").agg(*picks).join(stored, "match_id", "left")
+                 .select("match_id", *[F.col(f"_s_{c}") for c in MATCH_FIELDS],
+                         *[F.col(f"_m_{c}.w").alias(f"_w_{c}") for c in MATCH_FIELDS],
+                         *[F.coalesce(F.col(f"_m_{c}.v"), F.col(f"_s_{c}")).alias(f"_f_{c}") for c in MATCH_FIELDS]))
     if stage is not None:
-        k = stage(k.drop(*[f"_a_{c}" for c in MATCH_FIELDS], *[f"_w_{c}" for c in MATCH_FIELDS]), "merged_matches")
-    result = k.select("source_id", "action", "match_id", "changed_fields")
-    last = Window.partitionBy("match_id").orderBy(F.col("file_name").desc(), F.col("source_id").desc())
-    touched = (k.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1)
-               .select("match_id", *[F.col(f"_f_{c}").alias(c) for c in MATCH_FIELDS],
-                       F.col("_s_season").isNull().alias("_is_new")))
+        per_match = stage(per_match, "merged_matches")
+    # A field is reported as changed on the record that supplied its final value, when that value
+    # differs from the one stored before the run.
+    k = j.select("source_id", "action", "match_id").join(per_match, "match_id")
+    changed = [F.when((F.col(f"_w_{c}") == F.col("source_id")) & ~F.col(f"_f_{c}").eqNullSafe(F.col(f"_s_{c}")),
+                      F.lit(c)) for c in MATCH_FIELDS]
+    result = k.select("source_id", "action", "match_id",
+                      F.array_sort(F.array_compact(F.array(*changed))).alias("changed_fields"))
+    touched = per_match.select("match_id", *[F.col(f"_f_{c}").alias(c) for c in MATCH_FIELDS],
+                               F.col("_s_season").isNull().alias("_is_new"))
     base_cols = fixtures.columns
     untouched = fixtures.join(touched.select("match_id"), "match_id", "left_anti")
     kept = fixtures.join(touched.where(~F.col("_is_new")).select("match_id"), "match_id", "left_semi")

@@ -210,3 +210,58 @@ def test_key_resolution_and_player_merge_match_reference_sql(spark, sf001, odd_d
         assert_same(merges.resolve_delivery_keys_job(spark, d), idn.RESOLVE_DELIVERY_KEYS_SQL, d)
         assert_same(merges.resolve_match_keys_job(spark, d), idn.RESOLVE_MATCH_KEYS_SQL, d)
         assert_same(merges.upsert_players_job(spark, d), idn.UPSERT_PLAYERS_SQL, d)
+
+
+def test_upsert_matches_many_copies_of_one_match(spark):
+    """Hundreds of records of one stored match and one new match: per field, the last supplied value wins."""
+    import random
+    rng = random.Random(7)
+    fx_schema = ("match_id string, source string, season int, match_number int, match_date timestamp, venue_id string, "
+                 "team_a_id string, team_b_id string, toss_winner_id string, toss_decision string, winner_id string, "
+                 "win_margin int, win_type string, player_of_match_id string, dl_applied boolean, match_type string, "
+                 "match_status string")
+    d = dt.datetime(2020, 4, 1)
+    stored = ("m1", "api", 2020, 5, d, "v1", "t1", "t2", None, None, None, None, None, None, False, "league",
+              "upcoming")
+    fixtures = spark.createDataFrame([stored], fx_schema)
+    ms = spark.createDataFrame([], "match_id string, source string, source_id string")
+    rec = ("source_id string, file_name string, defaulted array<string>, season int, match_number int, "
+           "match_date timestamp, venue_id string, team_a_id string, team_b_id string, toss_winner_id string, "
+           "toss_decision string, winner_id string, win_margin int, win_type string, match_type string, "
+           "match_status string")
+    fields = ident.MATCH_FIELDS
+    rows = []
+    for i in range(400):
+        number = 5 if i % 3 else 9  # two thirds hit the stored match (2020, 5), the rest create (2020, 9)
+        vals = {"season": 2020, "match_number": number,
+                "match_date": rng.choice([None, d, dt.datetime(2020, 4, 2)]),
+                "venue_id": rng.choice([None, "v1", "v2"]), "team_a_id": "t1", "team_b_id": "t2",
+                "toss_winner_id": rng.choice([None, "t1", "t2"]), "toss_decision": rng.choice([None, "bat", "field"]),
+                "winner_id": rng.choice([None, "t1", "t2"]), "win_margin": rng.choice([None, 1, 2, 30]),
+                "win_type": rng.choice([None, "runs", "wickets"]), "match_type": "league",
+                "match_status": rng.choice([None, "complete", "upcoming"])}
+        defaulted = rng.sample(["match_date", "venue_id", "win_margin"], rng.randint(0, 2)) if i % 5 == 0 else None
+        rows.append((f"s{i:03d}", f"{rng.randint(0, 40):02d}.json", defaulted, *[vals[c] for c in fields]))
+    incoming = spark.createDataFrame(rows, rec)
+    out = ident.upsert_matches(fixtures, ms, incoming)
+    res = {r.source_id: r for r in out["result"].collect()}
+    fx = {r.match_id: r for r in out["fixtures"].collect()}
+
+    # Plain reading of the rule, one record at a time in file order.
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    new_owner = next(r[0] for r in ordered if r[4] == 9)
+    assert {res[r[0]].match_id for r in rows if r[4] == 5} == {"m1"}
+    assert len({res[r[0]].match_id for r in rows if r[4] == 9}) == 1
+    assert [s for s, r in res.items() if r.action == "inserted"] == [new_owner]
+    before = {"m1": dict(zip(fields, stored[2:13] + stored[15:17])), "new": {c: None for c in fields}}
+    for key, number in (("m1", 5), ("new", 9)):
+        final, writer = dict(before[key]), {}
+        for r in (x for x in ordered if x[4] == number):
+            for c, v in zip(fields, r[3:]):
+                if v is not None and c not in (r[2] or []):
+                    final[c], writer[c] = v, r[0]
+        mid = "m1" if key == "m1" else res[new_owner].match_id
+        assert {c: getattr(fx[mid], c) for c in fields} == final
+        for r in (x for x in ordered if x[4] == number):
+            expect = sorted(c for c in fields if writer.get(c) == r[0] and final[c] != before[key][c])
+            assert list(res[r[0]].changed_fields) == expect
