@@ -28,13 +28,6 @@ def latest_snapshots(landed: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_KEY, "r.id", "r.scraped_at", "r.payload", "versions"))
 
 
-def commentary_pages(snapshots: DataFrame) -> DataFrame:
-    """Newest commentary pages of every reference, as an ordered list of (page, payload)."""
-    com = snapshots.where(F.col("kind") == "commentary")
-    return (com.groupBy("source", "ref_id")
-            .agg(F.sort_array(F.collect_list(F.struct("page", "payload"))).alias("pages")))
-
-
 def latest_snapshots_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_snapshots(Tables(spark, base_dir).landed_payloads)
 
