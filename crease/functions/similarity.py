@@ -3,10 +3,17 @@
 The ratio of two names is ``200 * L / (a + b)`` where both names have their
 tokens sorted and joined by one space, ``L`` is the length of the longest
 common subsequence of the two strings and ``a``, ``b`` their lengths.
+
+Scores are computed a whole Arrow batch at a time: the longest common
+subsequence uses the bit-parallel method of Allison and Dix (1986, in the
+form given by Hyyrö 2004), one 64-bit word per name, vectorised over all
+pairs of the batch with numpy.  Pairs whose shorter name exceeds 64
+characters fall back to the quadratic dynamic programme.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,7 +54,64 @@ def token_sort_score(x: str, y: str) -> int:
     return 100 if total == 0 else (200 * lcs_length(x, y)) // total
 
 
+WORD = 64
+
+
+def _code_points(strings: list[str], width: int) -> np.ndarray:
+    """(n, width) array of the strings' code points, padded with 0."""
+    if not strings:
+        return np.zeros((0, width), dtype=np.uint32)
+    return np.array(strings, dtype=f"<U{width}").view(np.uint32).reshape(len(strings), width)
+
+
+def lcs_lengths(xs: list[str], ys: list[str]) -> np.ndarray:
+    """Longest common subsequence length of each pair (every ``xs[i]`` at most 64 characters).
+
+    Bit ``k`` of ``v`` stands for position ``k`` of ``x``; for each character
+    of ``y`` the update ``v = (v + u) | (v - u)`` with ``u = v & match`` keeps
+    the zero bits of ``v`` equal to the LCS so far.
+    """
+    n = len(xs)
+    lx = np.fromiter((len(x) for x in xs), dtype=np.int64, count=n)
+    ly = np.fromiter((len(y) for y in ys), dtype=np.int64, count=n)
+    if n == 0:
+        return lx
+    xc = _code_points(xs, WORD)
+    yc = _code_points(ys, max(int(ly.max()), 1))
+    in_x = np.arange(WORD) < lx[:, None]
+    v = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for j in range(yc.shape[1]):
+        c = yc[:, j]
+        active = j < ly
+        eq = (xc == c[:, None]) & in_x & active[:, None]
+        match = np.packbits(eq, axis=1, bitorder="little").view("<u8").ravel()
+        u = v & match
+        v = np.where(active, (v + u) | (v - u), v)
+    low = np.where(lx >= WORD, np.uint64(np.iinfo(np.uint64).max),
+                   (np.uint64(1) << lx.astype(np.uint64)) - np.uint64(1))
+    return lx - np.bitwise_count(v & low).astype(np.int64)
+
+
+def token_sort_scores(xs: list[str], ys: list[str]) -> np.ndarray:
+    """Exact scores of many pairs of sorted-token names."""
+    xs, ys = list(xs), list(ys)
+    n = len(xs)
+    la = np.fromiter((len(x) for x in xs), dtype=np.int64, count=n)
+    lb = np.fromiter((len(y) for y in ys), dtype=np.int64, count=n)
+    short_first = la <= lb
+    shorter = [x if f else y for x, y, f in zip(xs, ys, short_first)]
+    longer = [y if f else x for x, y, f in zip(xs, ys, short_first)]
+    fits = np.minimum(la, lb) <= WORD
+    lcs = np.zeros(n, dtype=np.int64)
+    idx = np.flatnonzero(fits)
+    lcs[idx] = lcs_lengths([shorter[i] for i in idx], [longer[i] for i in idx])
+    for i in np.flatnonzero(~fits):
+        lcs[i] = lcs_length(xs[i], ys[i])
+    total = la + lb
+    return np.where(total == 0, 100, (200 * lcs) // np.maximum(total, 1)).astype(np.int32)
+
+
 @F.pandas_udf(T.IntegerType())
 def token_sort_score_udf(x: pd.Series, y: pd.Series) -> pd.Series:
     """Arrow-batched exact score of sorted-token names."""
-    return pd.Series([token_sort_score(a or "", b or "") for a, b in zip(x, y)], dtype="int32")
+    return pd.Series(token_sort_scores(x.fillna("").tolist(), y.fillna("").tolist()), dtype="int32")

@@ -2,8 +2,10 @@
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from crease.functions.similarity import lcs_length, token_sort_score
+from crease.functions.similarity import lcs_length, token_sort_score, token_sort_scores
 from crease.operators import fuzzy
 
 
@@ -60,3 +62,19 @@ def test_exact_linking_equals_all_pairs(spark, request, which):
     for q, (pid, name, sc) in blocked.items():
         if pid is not None:
             assert sc >= 80 and sc == token_sort_score(_norm(q)[1], _norm(name)[1]) or sc == 100
+
+
+_names = st.text(alphabet=st.sampled_from(list("abcxyz .é\x00")), max_size=90)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(_names, _names), max_size=40))
+def test_batch_scores_equal_the_dynamic_programme(pairs):
+    xs, ys = [p[0] for p in pairs], [p[1] for p in pairs]
+    assert [int(s) for s in token_sort_scores(xs, ys)] == [token_sort_score(x, y) for x, y in pairs]
+
+
+def test_batch_scores_at_the_word_boundary():
+    xs = ["a" * 63, "a" * 64, "a" * 65, "ab" * 32, "", "z"]
+    ys = ["a" * 64, "a" * 64, "a" * 64, "ba" * 40, "", ""]
+    assert [int(s) for s in token_sort_scores(xs, ys)] == [token_sort_score(x, y) for x, y in zip(xs, ys)]
