@@ -5,20 +5,38 @@ key is new or whose order beats the copy already stored (the earliest or the
 latest, depending on the store).  Readers fold all partitions with the same
 rule.  A replayed batch overwrites exactly its own partition with the same
 rows, so replays and restarts never duplicate or lose a key.
+
+Every ``compact_every`` batches the store also writes a snapshot: the fold of
+all batches so far, in a new folder under ``_snapshots`` (never over an
+older one), listed in the ``_manifest`` table.  The fold keeps the earliest
+or latest copy per key, so folding the newest snapshot with the batches after
+it gives the same table as folding every batch; readers therefore read one
+snapshot and at most ``compact_every`` small partitions, however long the
+stream has run.  Both folders start with ``_`` and so stay out of the batch
+table's file listing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+MANIFEST_SCHEMA = "upto long, folder string"
+
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], keep: str = "first"):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], keep: str = "first",
+                 compact_every: int = 16):
         if keep not in ("first", "last"):
             raise ValueError("keep must be 'first' or 'last'")
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark, self.path, self.keys, self.order, self.keep = spark, path.rstrip("/"), keys, order, keep
+        self.compact_every = compact_every
+        self.manifest_path = f"{self.path}/_manifest"
 
     def _order(self) -> Column:
         return F.struct(*[F.col(c) for c in self.order])
@@ -28,6 +46,17 @@ class KeyedStore:
         pick = F.min_by if self.keep == "first" else F.max_by
         return rows.groupBy(*self.keys).agg(pick(value, self._order()).alias("_r")).select(*self.keys, "_r.*")
 
+    def _snapshot(self, before: int | None = None) -> tuple[int, str] | None:
+        """(upto, folder) of the newest snapshot of batches before ``before``, if any."""
+        try:
+            man = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except AnalysisException:
+            return None
+        if before is not None:
+            man = man.where(F.col("upto") < before)
+        row = man.agg(F.max("upto").alias("upto"), F.max_by("folder", "upto").alias("folder")).first()
+        return None if row is None or row["upto"] is None else (row["upto"], row["folder"])
+
     def _partitions(self, before: int | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.path)
@@ -35,7 +64,21 @@ class KeyedStore:
             return None
         if before is not None:
             df = df.where(F.col("batch") < before)
-        return df.drop("batch")
+        snap = self._snapshot(before)
+        if snap is None:
+            return df.drop("batch")
+        rest = df.where(F.col("batch") > snap[0]).drop("batch")
+        return self.spark.read.schema(rest.schema).parquet(snap[1]).unionByName(rest)
+
+    def compact(self, upto: int) -> None:
+        """Write the fold of every batch up to ``upto`` as a new snapshot and list it in the manifest."""
+        folded = self.current(before=upto + 1)
+        if folded is None:
+            return
+        folder = f"{self.path}/_snapshots/upto={upto}-{uuid.uuid4().hex[:12]}"
+        folded.write.mode("errorifexists").parquet(folder)
+        (self.spark.createDataFrame([(upto, folder)], MANIFEST_SCHEMA).coalesce(1).write.mode("append")
+         .parquet(self.manifest_path))
 
     def current(self, before: int | None = None) -> DataFrame | None:
         """The folded table (only partitions of batches before ``before`` when given)."""
@@ -54,6 +97,8 @@ class KeyedStore:
         out = cand.withColumn("batch", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(self.path))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
         # Read back with the known schema: a batch that wrote no rows leaves no files to infer it from.
         return (self.spark.read.schema(out.schema).parquet(self.path).where(F.col("batch") == batch_id)
                 .drop("batch"))
