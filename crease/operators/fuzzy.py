@@ -13,8 +13,11 @@ with every roster entry grows with the product of the two; instead:
   ``a - t(a) + 1`` tokens, where ``t(a)`` is the overlap forced by the
   threshold and the shortest partner length allowed.  Candidates come from
   an equi-join on those prefix tokens and are scored exactly.
-* :func:`fuzzy_match_names_blocked` compares only names sharing a character
-  3-gram, which is cheaper and may miss a few links.
+* :func:`fuzzy_match_names_blocked` compares only names that also share a
+  character 3-gram, which scores fewer pairs and may miss a few links.  Its
+  candidates come from the same prefix join, filtered by a per-pair overlap
+  test of the two names' 3-gram sets; joining names on shared 3-grams
+  directly would pair every name holding a common 3-gram with every other.
 """
 
 from __future__ import annotations
@@ -97,14 +100,10 @@ def _prefix_candidates(queries: DataFrame, roster: DataFrame, threshold: int) ->
             .drop("rkey"))
 
 
-def _gram_candidates(queries: DataFrame, roster: DataFrame, n: int = 3) -> DataFrame:
-    def grams(df: DataFrame, key: str) -> DataFrame:
-        s = F.col("norm")
-        return df.select(key, F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - n + 1, F.lit(1))),
-                                                    lambda i: F.substring(s, i, n))).alias("g"))
-    rk = roster.withColumn("rkey", F.concat_ws("\u0001", "player_id", "matched_name"))
-    pairs = grams(queries, "query").join(grams(rk, "rkey"), "g").select("query", "rkey").distinct()
-    return pairs.join(rk, "rkey").drop("rkey")
+def _grams(s: F.Column, n: int = 3) -> F.Column:
+    """Distinct character n-grams of ``s`` (the whole string when shorter than n)."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - n + 1, F.lit(1))),
+                                        lambda i: F.substring(s, i, n)))
 
 
 def _link(queries: DataFrame, roster: DataFrame, threshold: int, blocked: bool) -> DataFrame:
@@ -112,15 +111,18 @@ def _link(queries: DataFrame, roster: DataFrame, threshold: int, blocked: bool)
     r = _prepared(roster, "matched_name")
     exact = (q.select("query", "norm").join(r.select("player_id", "matched_name", "norm"), "norm")
              .select("query", "player_id", "matched_name", F.lit(100).alias("score"), F.lit(0).alias("tier")))
-    cand = (_gram_candidates(q, r) if blocked else _prefix_candidates(q, r, threshold))
-    qs = q.select("query", F.col("sorted").alias("qs"))
-    rs = r.select("player_id", "matched_name", F.col("sorted").alias("rs"))
+    cand = _prefix_candidates(q, r, threshold)
+    qs = q.select("query", F.col("sorted").alias("qs"), *([_grams(F.col("norm")).alias("qg")] if blocked else []))
+    rs = r.select("player_id", "matched_name", F.col("sorted").alias("rs"),
+                  *([_grams(F.col("norm")).alias("rg")] if blocked else []))
     a, b = F.length("qs"), F.length("rs")
-    scored = (cand.select("query", "player_id", "matched_name").join(qs, "query")
-              .join(rs, ["player_id", "matched_name"])
-              # Lossless length filter: the ratio is at most 200 * min(a, b) / (a + b).
-              .where(F.least(a, b) * (200 - threshold) >= F.greatest(a, b) * threshold)
-              .withColumn("score", token_sort_score_udf("qs", "rs"))
+    pairs = (cand.select("query", "player_id", "matched_name").join(qs, "query")
+             .join(rs, ["player_id", "matched_name"])
+             # Lossless length filter: the ratio is at most 200 * min(a, b) / (a + b).
+             .where(F.least(a, b) * (200 - threshold) >= F.greatest(a, b) * threshold))
+    if blocked:
+        pairs = pairs.where(F.arrays_overlap("qg", "rg"))
+    scored = (pairs.withColumn("score", token_sort_score_udf("qs", "rs"))
               .where(F.col("score") >= threshold)
               .select("query", "player_id", "matched_name", "score", F.lit(1).alias("tier")))
     best = (exact.unionByName(scored).groupBy("query")
@@ -137,7 +139,7 @@ def fuzzy_match_names(queries: DataFrame, roster: DataFrame, threshold: int = TH
 
 
 def fuzzy_match_names_blocked(queries: DataFrame, roster: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """As :func:`fuzzy_match_names`, comparing only names that share a character 3-gram."""
+    """As :func:`fuzzy_match_names`, comparing only names that also share a character 3-gram."""
     return _link(queries, roster, threshold, blocked=True)
 
 
