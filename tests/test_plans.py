@@ -41,3 +41,23 @@ def test_scans_read_only_needed_columns(spark, sf001):
     reads = [line for line in text.splitlines() if "ReadSchema" in line and "batsman_id" in line]
     assert reads and all("fielder_id" not in r and "non_striker_id" not in r for r in reads)
     assert "IsNotNull(batsman_id)" in text
+
+
+def test_match_merge_uses_partial_aggregates_not_windows(spark, sf001):
+    from crease.operators import identity as ident
+    from crease.sources import archive
+    from crease.sources.tables import Tables
+    t = Tables(spark, sf001)
+    usable, _ = archive.archive_scan(t.match_archive)
+    keys = ident.resolve_match_keys(ident.archive_match_records(usable, t.teams), t.teams, t.venues)
+    out = ident.upsert_matches(t.fixtures, t.match_sources, keys["resolved"])
+    for name in ("result", "fixtures"):
+        plan = _plan(out[name])
+        assert "partial_max_by" in plan and "partial_min_by" in plan
+        assert "Window " not in plan and "Window(" not in plan
+
+
+def test_blocked_linking_tests_grams_per_pair(spark, sf001):
+    from crease.operators import fuzzy
+    plan = _plan(fuzzy.fuzzy_match_names_blocked_job(spark, sf001))
+    assert "arrays_overlap" in plan
