@@ -103,6 +103,22 @@ def audit_duplicates(match_sources: DataFrame, deliveries: DataFrame, players: D
     return _checks(out, "duplicated_keys")
 
 
+def audit_player_crosswalk(player_sources: DataFrame, players: DataFrame) -> DataFrame:
+    """Integrity of the player crosswalk: duplicated (source, source_id) keys, entries naming no player.
+
+    The crosswalk maps each source's player id to one player; a key listed
+    twice makes lookups ambiguous, and an entry whose player is NULL or
+    absent from ``players`` links balls and lineups to nobody.
+    """
+    dups = (player_sources.groupBy("source", "source_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            .agg(F.count(F.lit(1)).alias("violations")).select(F.lit("player_sources_key").alias("check_name"),
+                                                                "violations"))
+    orphans = (player_sources.join(players.select("player_id").distinct(), "player_id", "left_anti")
+               .agg(F.count(F.lit(1)).alias("violations"))
+               .select(F.lit("player_sources_player").alias("check_name"), "violations"))
+    return _checks(dups.unionByName(orphans))
+
+
 def audit_quality(deliveries: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Eight rule-break counts, one scan of each table."""
     balls = deliveries.agg(

@@ -36,3 +36,20 @@ def test_tolerant_mode_passes_within_ten_percent(spark):
     strict = {r["season"]: r for r in audit.audit_completeness(fx, {2008: 60, 2009: 5}).collect()}
     assert not strict[2008]["passed"] and not strict[2030]["passed"]
     assert strict[2009]["actual"] == 0 and not strict[2009]["passed"]
+
+
+def test_player_crosswalk_audit_cases(spark):
+    # Made-up ids for the test.
+    xw = spark.createDataFrame([("p1", "archive", "a1"), ("p1", "archive", "a1"), ("p2", "archive", "a2"),
+                                ("p9", "archive", "a3"), (None, "archive", "a4"), ("p2", "api", "a2")],
+                               "player_id string, source string, source_id string")
+    players = spark.createDataFrame([("p1", "Ann Lee"), ("p2", "Bo Diaz")], "player_id string, full_name string")
+    got = {r.check_name: (r.violations, r.passed) for r in audit.audit_player_crosswalk(xw, players).collect()}
+    assert got == {"player_sources_key": (1, False), "player_sources_player": (2, False)}
+
+
+def test_player_crosswalk_written_by_the_load_is_clean(spark, sf001, odd_dir):
+    from crease.plans import merges
+    for d in (sf001, odd_dir):
+        got = {r.check_name: r.violations for r in merges.audit_player_crosswalk_job(spark, d).collect()}
+        assert got == {"player_sources_key": 0, "player_sources_player": 0}
