@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
-                partitions: int | None = None, few_groups: bool = True) -> DataFrame:
+                partitions: int | None = None, few_groups: bool = True, weight: str | None = None) -> DataFrame:
     """Add a 1-based ``row_number`` within each ``keys`` group (whole table when empty).
 
+    With ``weight`` the column holds instead the running sum of that
+    (non-negative integer) column in ``order``, the current row included.
+
     A window over a whole table, or over a group that holds a large share of
     it, would move those rows into one task.  Instead rows are
     range-partitioned on (keys, order), numbered inside each task, and
@@ -25,8 +28,14 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     key_cols = [F.col(k) for k in keys]
     # Checkpointed once, so every use of the task numbers sees the same range partitioning.
     ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
-    counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    in_task = Window.partitionBy("_part", *keys).orderBy(*order)
+    if weight is None:
+        local = ranged.withColumn("_local", F.row_number().over(in_task))
+        counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        running = F.sum(weight).over(in_task.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        local = ranged.withColumn("_local", running)
+        counts = local.groupBy("_part", *keys).agg(F.sum(weight).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *keys, F.sum("_n").over(before).alias("_before"))
     off = offsets.withColumnRenamed("_part", "_p2").select("_p2", *[F.col(k).alias(f"_k_{k}") for k in keys],
