@@ -1,7 +1,7 @@
 """Command line for the league jobs: backfill, refresh, export, validate, report, query, streams.
 
-Run with ``spark-submit -m crease.cli ...`` style launchers or ``python -m crease.cli``; the Spark
-master and resources come from the launcher.  Every command takes the folder holding the tables.
+Run with ``spark-submit --py-files crease.zip crease/cli.py ...`` or ``python -m crease.cli ...``;
+the Spark master and resources come from the launcher.  Every command takes the folder holding the tables.
 """
 
 from __future__ import annotations
