@@ -370,8 +370,9 @@ def append_deliveries(stored: DataFrame, incoming: DataFrame) -> dict[str, DataF
     first = (valid.groupBy(*BALL_KEY).agg(F.min_by(F.struct(*valid.columns), "delivery_id").alias("r"))
              .select("r.*"))
     # Only stored balls of the incoming matches can collide; the semi join keeps the comparison to
-    # those matches instead of shuffling every stored key.
-    stored_keys = stored.select(*BALL_KEY).join(first.select("match_id").distinct(), "match_id", "left_semi")
+    # those matches instead of shuffling every stored key.  The incoming match ids are read from the
+    # valid rows directly (the same set), so the per-key pick above runs once.
+    stored_keys = stored.select(*BALL_KEY).join(valid.select("match_id").distinct(), "match_id", "left_semi")
     new = first.join(stored_keys, BALL_KEY, "left_anti").select(*stored.columns)
     count = new.agg(F.count(F.lit(1)).alias("inserted"))
     return {"inserted": new, "deliveries": stored.unionByName(new), "inserted_count": count, "rejects": rejects}
