@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.joins import bounded_broadcast
 from crease.functions.similarity import normalize_name, sorted_name, token_sort_score_udf
+from crease.plans.store import run_folder, save
 from crease.sources import feeds, html_pages
 from crease.sources.tables import Tables
 
@@ -145,12 +146,19 @@ def fuzzy_match_names_blocked(queries: DataFrame, roster: DataFrame, threshold:
 
 # ---------------------------------------------------------------- jobs
 
+def _names_once(spark: SparkSession, t: Tables, job: str) -> DataFrame:
+    """Distinct payload names written once per run: the linking reads them several times (exact join,
+    prefix tokens, token frequencies), and each read would otherwise parse every payload again."""
+    return save(payload_names(t.landed_payloads), f"{run_folder(spark, job)}/names")
+
+
 def fuzzy_match_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return fuzzy_match_names(payload_names(t.landed_payloads), roster_entries(t.players, t.player_aliases))
+    return fuzzy_match_names(_names_once(spark, t, "fuzzy_match_names"), roster_entries(t.players, t.player_aliases))
 
 
 def fuzzy_match_names_blocked_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return fuzzy_match_names_blocked(payload_names(t.landed_payloads), roster_entries(t.players, t.player_aliases))
+    return fuzzy_match_names_blocked(_names_once(spark, t, "fuzzy_match_names_blocked"),
+                                     roster_entries(t.players, t.player_aliases))
 
