@@ -440,9 +440,14 @@ def upsert_dimensions(teams: DataFrame, venues: DataFrame, new_teams: DataFrame,
     return {"teams": teams_after.select(*TEAM_COLUMNS), "venues": venues_after.select(*venues.columns)}
 
 
-def discovered_dimensions(landed: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Team and venue rows named in parsed schedules, as seed input for :func:`upsert_dimensions`."""
+def discovered_dimensions(landed: DataFrame, teams: DataFrame, stage=None) -> tuple[DataFrame, DataFrame]:
+    """Team and venue rows named in parsed schedules, as seed input for :func:`upsert_dimensions`.
+
+    ``stage(df, name)``, when given, materialises the parsed schedules once for both outputs.
+    """
     norm = normalize_match_fields(parsed_schedules(landed), team_aliases(teams))
+    if stage is not None:
+        norm = stage(norm, "schedules")
     names = (norm.select(F.explode(F.array("team_a", "team_b")).alias("team_code"))
              .where(F.col("team_code").isNotNull() & (F.col("team_code") != "")).distinct()
              .withColumn("team_name", F.col("team_code")).withColumn("founded_year", F.lit(None).cast("int")))
