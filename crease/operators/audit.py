@@ -28,7 +28,7 @@ MATCH_KEYS = [("match_venue", "venue_id", "venues"), ("match_team_a", "team_a_id
               ("match_team_b", "team_b_id", "teams")]
 
 
-def _checks(rows: DataFrame, value: str = "violations") -> DataFrame:
+def _with_verdict(rows: DataFrame, value: str = "violations") -> DataFrame:
     return rows.select("check_name", F.col(value).cast("long").alias(value), (F.col(value) == 0).alias("passed"))
 
 
@@ -81,7 +81,7 @@ def audit_orphans(deliveries: DataFrame, fixtures: DataFrame, players: DataFrame
     names = ["ball_match"] + [c for c, _ in BALL_PLAYER_KEYS] + [c for c, _, _ in MATCH_KEYS] + ["source_match"]
     all_checks = deliveries.sparkSession.createDataFrame([(n,) for n in names], "check_name string")
     out = all_checks.join(found, "check_name", "left").withColumn("violations", F.coalesce("violations", F.lit(0)))
-    return _checks(out)
+    return _with_verdict(out)
 
 
 def audit_duplicates(match_sources: DataFrame, deliveries: DataFrame, players: DataFrame, fixtures: DataFrame,
@@ -100,7 +100,7 @@ def audit_duplicates(match_sources: DataFrame, deliveries: DataFrame, players: D
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return _checks(out, "duplicated_keys")
+    return _with_verdict(out, "duplicated_keys")
 
 
 def audit_player_crosswalk(player_sources: DataFrame, players: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def audit_player_crosswalk(player_sources: DataFrame, players: DataFrame) -> Dat
     orphans = (player_sources.join(players.select("player_id").distinct(), "player_id", "left_anti")
                .agg(F.count(F.lit(1)).alias("violations"))
                .select(F.lit("player_sources_player").alias("check_name"), "violations"))
-    return _checks(dups.unionByName(orphans))
+    return _with_verdict(dups.unionByName(orphans))
 
 
 def audit_quality(deliveries: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def audit_quality(deliveries: DataFrame, fixtures: DataFrame) -> DataFrame:
         F.count_if(F.col("venue_id").isNull()).alias("match_without_venue"))
     b = balls.unpivot([], balls.columns, "check_name", "violations")
     m = matches.unpivot([], matches.columns, "check_name", "violations")
-    return _checks(b.unionByName(m))
+    return _with_verdict(b.unionByName(m))
 
 
 def audit_null_keys(deliveries: DataFrame, fixtures: DataFrame) -> DataFrame:
