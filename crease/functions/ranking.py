@@ -40,8 +40,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     offsets = counts.select("_part", *keys, F.sum("_n").over(before).alias("_before"))
     off = offsets.withColumnRenamed("_part", "_p2").select("_p2", *[F.col(k).alias(f"_k_{k}") for k in keys],
                                                             "_before")
-    # With few groups the offsets table has at most (tasks + groups) rows: range partitions are
-    # contiguous in the key order, so each task meets only its own groups and at most one boundary.
+    # The offsets table has at most (tasks + groups) rows: range partitions are contiguous in the key
+    # order, so a new (task, group) pair starts only at a task boundary or at a group boundary.
     joined = local.join(F.broadcast(off) if few_groups else off,
                         [F.col("_part") == F.col("_p2")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
     return (joined.withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("long"))
