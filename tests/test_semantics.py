@@ -160,3 +160,16 @@ def test_rank_within_equals_row_number(spark):
     assert many.count() == 5000
     whole = global_rank(df, order, "r", partitions=4)
     assert sorted(r.r for r in whole.collect()) == list(range(1, 5001))
+
+
+def test_rank_within_running_sum_of_a_weight(spark):
+    from crease.functions.ranking import rank_within
+    rows = [("a" if i % 5 else None, i, (i * 37) % 4) for i in range(600)]  # weights 0-3, a NULL group
+    rows += [("b", 1000 + i, 2) for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, id long, w long").repartition(3)
+    got = rank_within(df, ["g"], [F.col("id").asc()], "s", partitions=7, few_groups=False, weight="w")
+    expect, totals = {}, {}
+    for g, i, w in sorted(rows, key=lambda r: r[1]):
+        totals[g] = totals.get(g, 0) + w
+        expect[i] = totals[g]
+    assert {r.id: r.s for r in got.collect()} == expect
