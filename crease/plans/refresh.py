@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from crease.operators.batting import (BATTING_CAREER_SQL, BATTING_SEASON_SQL, batter_innings, batting_career_from,
                                       batting_season_from)
@@ -64,7 +65,7 @@ def view_status(spark: SparkSession, target: str) -> DataFrame:
     for name in AGGREGATES:
         try:
             rows.append((name, True, spark.read.parquet(f"{target}/{name}").count()))
-        except Exception:  # a missing folder means the aggregate was never written
+        except AnalysisException:  # a missing folder means the aggregate was never written
             rows.append((name, False, 0))
     return spark.createDataFrame(rows, "name string, exists boolean, row_count bigint")
 
