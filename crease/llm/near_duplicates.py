@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from crease.llm import words
 from crease.llm.components import connected_components
+from crease.llm.membership import likely_members
 from crease.plans.store import run_folder, save
 
 COORDINATES = 32
@@ -121,7 +122,7 @@ def near_duplicate_links(documents: DataFrame, classes: DataFrame, width: int, p
     members = members.join(parts, "component").select(
         F.col("node").alias("doc"), "component", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    grouped = (documents.join(members, "doc").withColumn("set", _shingler(width)("text"))
+    grouped = (likely_members(documents, "doc", clusters.select("node")).join(members, "doc").withColumn("set", _shingler(width)("text"))
                .select("doc", "component", "part", "set", other)
                .groupBy("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
 
