@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.llm.membership import likely_members
 from crease.llm.training import fold, sample_per_class
 from crease.plans.store import run_folder, save
 
@@ -160,7 +161,8 @@ def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     labels = (spark.read.parquet(f"{table_dir}/labels.parquet").where(F.col("toxic").isin(0, 1) & (fold("doc_id", 4) != 2))
               .select("doc_id", F.col("toxic").alias("label")))
     sample, counts = sample_per_class(labels, "label", MAX_TRAINING_ROWS)
-    texts = save(documents.join(sample, "doc_id").where("text IS NOT NULL").select("label", "text").repartition(8),
+    known = likely_members(documents, "doc_id", sample.select("doc_id")).join(sample, "doc_id")
+    texts = save(known.where("text IS NOT NULL").select("label", "text").repartition(8),
                  run_folder(spark, "toxicity-sample"))
     scored = documents.withColumn("score", score_toxicity(F.col("text"), fit_toxicity(texts, counts)))
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
