@@ -102,7 +102,7 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source") -> Dat
     """
     measured = documents.withColumn("quality", measure(text))
     hosts = save(measured.select(F.col(host).alias("host"), "quality"), run_folder(documents.sparkSession, "host-rules"))
-    return add_verdicts(measured, host_verdicts(hosts), host)
+    return add_verdicts(measured, save(host_verdicts(hosts), run_folder(documents.sparkSession, "host-verdicts")), host)
 
 
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
