@@ -14,6 +14,17 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
              "track", "wbr"}
 
 
+#: For a start tag: the open elements that it ends, and those beyond which it ends none.
+IMPLIED_END = {
+    "p": (("p",), ("div", "td", "th", "li", "table", "article", "section", "body")),
+    "li": (("li",), ("ul", "ol")),
+    "option": (("option",), ("select",)),
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)),
+}
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -31,10 +42,19 @@ class Node:
         return (tag is None or self.tag == tag) and set(classes) <= self.classes
 
     def descendants(self) -> Iterator[Node]:
-        for ch in self.children:
-            if isinstance(ch, Node):
-                yield ch
-                yield from ch.descendants()
+        return (node for node in self._walk() if isinstance(node, Node))
+
+    def _walk(self) -> Iterator[Node | str]:
+        """Everything below this element in document order, however deep."""
+        open_ = [iter(self.children)]
+        while open_:
+            child = next(open_[-1], None)
+            if child is None:
+                open_.pop()
+                continue
+            yield child
+            if isinstance(child, Node):
+                open_.append(iter(child.children))
 
     def select(self, pred: Callable[[Node], bool]) -> list[Node]:
         return [n for n in self.descendants() if pred(n)]
@@ -43,11 +63,7 @@ class Node:
         return next((n for n in self.descendants() if pred(n)), None)
 
     def strings(self) -> Iterator[str]:
-        for ch in self.children:
-            if isinstance(ch, str):
-                yield ch
-            else:
-                yield from ch.strings()
+        return (text for text in self._walk() if isinstance(text, str))
 
     def text(self, sep: str = "") -> str:
         """Text nodes, each stripped, empty ones dropped, joined with ``sep``."""
@@ -69,11 +85,22 @@ class _Builder(HTMLParser):
         self.stack = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        self._close_implied(tag)
         node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
+    def _close_implied(self, tag: str) -> None:
+        """End the open elements whose end tag may be left out before ``tag``."""
+        ended, scope = IMPLIED_END.get(tag, ((), ()))
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in ended:
+                del self.stack[i:]
+                return
+            if self.stack[i].tag in scope:
+                return
+
     def handle_startendtag(self, tag, attrs):
         self.stack[-1].children.append(Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1]))
 
@@ -92,7 +119,7 @@ def parse(html: str | None) -> Node:
     try:
         b.feed(html or "")
         b.close()
-    except Exception:  # a page that breaks the tokenizer keeps what was read so far
+    except AssertionError:  # a page that breaks the tokenizer keeps what was read so far
         pass
     return b.root
 

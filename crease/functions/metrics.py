@@ -16,7 +16,6 @@ NON_BOWLER_WICKETS = ["run out", "retired hurt", "retired out", "obstructing the
 
 # Phase of a zero-based over number.
 PHASES = [("powerplay", 0, 5), ("middle", 6, 14), ("death", 15, 19)]
-PHASE_ORDER = {"powerplay": 1, "middle": 2, "death": 3, "super_over": 4}
 
 
 def col(c: str | Column) -> Column:

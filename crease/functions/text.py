@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_present(*cols: Column) -> Column:
-    """The first non-NULL of alternative keys (a missing key reads as NULL)."""
-    return F.coalesce(*cols)
-
-
 def name_of(raw: Column) -> Column:
     """A player given either as a string or as an object with longName / name.
 
@@ -30,10 +25,6 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, STRIP_PATTERN, "")
 
 
-def nonempty(c: Column) -> Column:
-    return F.when(c != "", c)
-
-
 def classify_role(text: Column) -> Column:
     """Free-text playing role to one of five roles; first matching rule wins."""
     t = F.lower(text)

@@ -281,7 +281,7 @@ def match_rules() -> list[tuple[str, F.Column]]:
 def player_rules() -> list[tuple[str, F.Column]]:
     n = F.length(_strip("full_name"))
     return [
-        ("full_name_length", F.col("full_name").isNull() | (n < 1) | (F.length("full_name") > 100)),
+        ("full_name_length", F.col("full_name").isNull() | (n < 1) | (n > 100)),
         ("short_name_length", F.length("short_name") > 50),
         ("batting_hand_value", F.col("batting_hand").isNotNull() & ~F.col("batting_hand").isin("right", "left")),
         ("bowling_arm_value", F.col("bowling_arm").isNotNull() & ~F.col("bowling_arm").isin("right", "left")),

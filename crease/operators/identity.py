@@ -16,6 +16,7 @@ from crease.functions.ids import stable_id
 from crease.functions.joins import bounded_broadcast
 from crease.functions.text import STRIP_PATTERN, strip
 from crease.operators.normalize import normalize_match_fields, parsed_schedules, team_aliases, to_codes
+from crease.plans.store import run_folder, save
 from crease.sources import archive
 from crease.sources.archive import ARCHIVE_DELIVERIES_SQL
 from crease.sources.tables import Tables
@@ -76,18 +77,21 @@ def _falsy(c: Column, dtype: str) -> Column:
 
 
 def merge_match_sources(primary: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Pair rows on (season, match_number); the fallback fills only falsy primary fields."""
+    """Pair rows on (season, match_number); the fallback fills only falsy primary fields.
+
+    A row that only one side has is kept as it is.
+    """
     def side(df, tag):
         one = (df.groupBy("season", "match_number")
                .agg(F.min(F.struct(*MERGE_FIELDS)).alias("r")).select("season", "match_number", "r.*"))
-        return one.select("season", "match_number", *[F.col(c).alias(f"{tag}_{c}") for c in MERGE_FIELDS])
+        return one.select("season", "match_number", F.lit(True).alias(f"{tag}_here"), *[F.col(c).alias(f"{tag}_{c}") for c in MERGE_FIELDS])
     p, f = side(primary, "p"), side(fallback, "f")
     j = p.join(f, ["season", "match_number"], "full_outer")
     types = dict(primary.select(*MERGE_FIELDS).dtypes)
     cols = []
     for c in MERGE_FIELDS:
         pc, fc = F.col(f"p_{c}"), F.col(f"f_{c}")
-        cols.append(F.when(_falsy(pc, types[c]) & ~_falsy(fc, types[c]), fc).otherwise(pc).alias(c))
+        cols.append(F.when(F.col("p_here").isNull() | (_falsy(pc, types[c]) & ~_falsy(fc, types[c])), fc).otherwise(pc).alias(c))
     return j.select("season", "match_number", *cols)
 
 
@@ -291,7 +295,8 @@ def upsert_matches(fixtures: DataFrame, match_sources: DataFrame, incoming: Data
     cw_new = (j.select("match_id", F.lit(source).alias("source"), "source_id")
               .join(match_sources, ["match_id", "source", "source_id"], "left_anti").distinct())
     return {"result": result, "fixtures": fixtures_after, "match_sources": match_sources.unionByName(cw_new),
-            "touched_seasons": touched.select("season").distinct()}
+            "touched_seasons": per_match.select(F.explode(F.array_compact(F.array("_f_season", "_s_season"))).alias("season"))
+            .distinct()}
 
 
 # ---------------------------------------------------------------- ball keys
@@ -486,7 +491,8 @@ def empty_player_stats(spark: SparkSession) -> DataFrame:
 
 def select_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    rows, _ = select_source(parsed_schedules(t.landed_payloads), t.landed_payloads)
+    rows, errors = select_source(parsed_schedules(t.landed_payloads), t.landed_payloads)
+    save(errors, f"{run_folder(spark, 'select_source')}/seasons_without_source")
     return rows
 
 

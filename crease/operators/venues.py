@@ -22,11 +22,6 @@ def innings_totals(deliveries: DataFrame) -> DataFrame:
                  count_if(is_true("is_wicket")).alias("wickets")))
 
 
-def _mean(values: str, scale: int = 1) -> F.Column:
-    """Exact mean of a column of whole numbers, rounded half up; 0 when empty."""
-    return F.coalesce(ratio(F.sum(values), F.count(values), scale), F.lit(0.0))
-
-
 def venue_profile(deliveries: DataFrame, fixtures: DataFrame, venues: DataFrame) -> DataFrame:
     """Per venue with a decided match: scoring, chase and toss-decision rates."""
     placed = fixtures.where(F.col("venue_id").isNotNull())

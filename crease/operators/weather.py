@@ -16,7 +16,6 @@ WEATHER_SCHEMA = (
     "weather array<struct<description:string>>, "
     f"currentConditions {_VC}, days array<{_VC}>")
 
-PROVIDER_PRIORITY = {"primary": 0, "secondary": 1}
 
 
 def normalize_city(c: F.Column) -> F.Column:
