@@ -5,10 +5,13 @@
    most coordinates, so a class that shares fewer than ``matches`` of its pairs with any other has no
    link, and of the pairs it shares the rarest ``shared - matches + 1`` are enough to meet every
    partner: pairs that many classes have in common are skipped.
-3. Classes that meet form clusters.  Inside each, the full sets are compared; a cluster with many
-   shingles is cut into parts, and each pair of parts is a group of its own, so no task holds
-   more than two parts.
-4. Links found there give the components.
+3. Each class is compared, on full sets, with the earlier class that shares most of its pairs.  That
+   is one comparison a class, however many copies there are, and it links most near-copies.
+4. Classes that meet form clusters.  Where step 3 has not linked all of a cluster, the classes outside
+   its largest linked group, its core, are compared with all others; no two classes of the core are
+   sent to a task for each other.  A cluster with many shingles is cut into parts, and each pair of
+   parts is a group of its own, so no task holds more than two parts.
+5. The links of steps 3 and 4 give the components.
 """
 
 from __future__ import annotations
@@ -74,7 +77,7 @@ def matches_needed(percent: int) -> int:
 
 
 def meeting_classes(classes: DataFrame, matches: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all classes which may agree in ``matches`` coordinates."""
+    """Links ``a < b`` that join all classes which may agree in ``matches`` coordinates, and how many keys ``met``."""
     spark = classes.sparkSession
     posted = classes.select("doc", F.posexplode("signature")).select("doc", F.xxhash64("pos", "col").alias("key"))
     common = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -84,7 +87,7 @@ def meeting_classes(classes: DataFrame, matches: int) -> DataFrame:
                           F.row_number().over(mine.orderBy("n", "key")).alias("place"))
                   .where(F.col("place") <= F.col("shared") - matches + 1).select("doc", "key"), run_folder(spark, "postings"))
     first = rarest.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last")
-    return rarest.join(first, "key").where("doc <> a").select("a", F.col("doc").alias("b")).distinct()
+    return rarest.join(first, "key").where("doc <> a").groupBy("a", F.col("doc").alias("b")).agg(F.count("*").alias("met"))
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -114,16 +117,62 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _alike(percent: int):
+    @F.arrow_udf(T.BooleanType())
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(a, b, strict=True):
+            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            found.append(100 * common >= percent * (len(x) + len(y) - common))
+        return pa.array(found, pa.bool_())
+    return alike
+
+
+def links_to_nearest(texts: DataFrame, meetings: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between each class and the earlier one it meets most often, where their sets are alike."""
+    nearest = meetings.groupBy("b").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("a"))
+    mine = texts.join(nearest, F.col("doc") == F.col("b")).select("a", "b", _shingler(width)("text").alias("set"))
+    theirs = texts.join(nearest.select("a").distinct(), F.col("doc") == F.col("a")).select(
+        "a", _shingler(width)("text").alias("other"))
+    return mine.join(theirs, "a").where(_alike(percent)("set", "other")).select("a", "b")
+
+
+def comparison_parts(clusters: DataFrame, linked: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc``, ``component``, ``part`` and ``others``, the parts to compare it with, for classes with open comparisons.
+
+    Parts from 0 hold the classes outside the cluster's core, and meet all parts; the core's parts come
+    after them and meet only those.  A cluster that fits one part is one.
+    """
+    members = (clusters.join(connected_components(linked).withColumnRenamed("component", "core"), "node", "left")
+               .withColumn("core", F.coalesce("core", "node")).join(classes.select(F.col("doc").alias("node"), "n"), "node"))
+    sizes = (members.groupBy("component", "core").agg(F.sum("n").alias("n"), F.count("*").alias("members"))
+             .groupBy("component").agg(F.max_by("core", F.struct("n", "core")).alias("main"), F.max("n").alias("inside"),
+                                       F.sum("n").alias("n"), F.count("*").alias("cores"), F.sum("members").alias("members"))
+             .where("cores > 1 AND members > 2"))  # the one comparison of a pair is done
+    parts = lambda n: F.ceil(n / PART_SHINGLES).cast("int")
+    single = F.col("n") <= PART_SHINGLES
+    sizes = sizes.select("component", F.when(~single, F.col("main")).alias("main"),
+                         F.when(single, 1).otherwise(parts(F.col("n") - F.col("inside"))).alias("outer"),
+                         F.when(single, 0).otherwise(parts(F.col("inside"))).alias("inner"))
+    in_core = F.col("core").eqNullSafe(F.col("main"))
+    place = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    return members.drop("n").join(sizes, "component").select(
+        F.col("node").alias("doc"), "component",
+        F.when(in_core, F.col("outer") + place(F.col("inner"))).otherwise(place(F.col("outer"))).alias("part"),
+        F.sequence(F.lit(0), F.when(in_core, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1).alias("others"))
+
+
 def near_duplicate_links(documents: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes whose full sets are at least ``percent`` % alike."""
-    clusters = connected_components(meeting_classes(classes, matches_needed(percent)))
-    members = clusters.join(classes.select(F.col("doc").alias("node"), "n"), "node")
-    parts = members.groupBy("component").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
-    members = members.join(parts, "component").select(
-        F.col("node").alias("doc"), "component", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    grouped = (likely_members(documents, "doc", clusters.select("node")).join(members, "doc").withColumn("set", _shingler(width)("text"))
-               .select("doc", "component", "part", "set", other)
+    """Links ``a``, ``b`` that connect all classes whose full sets are at least ``percent`` % alike."""
+    spark = documents.sparkSession
+    meetings = save(meeting_classes(classes, matches_needed(percent)), run_folder(spark, "meetings"))
+    clusters = connected_components(meetings)
+    linked = save(links_to_nearest(likely_members(documents, "doc", clusters.select("node")), meetings, width, percent),
+                  run_folder(spark, "nearest-links"))
+    members = save(comparison_parts(clusters, linked, classes), run_folder(spark, "comparison-parts"))
+    grouped = (likely_members(documents, "doc", members.select("doc")).join(members, "doc").withColumn("set", _shingler(width)("text"))
+               .select("doc", "component", "part", "set", F.explode("others").alias("other"))
                .groupBy("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
 
     def compare(group: pa.Table) -> pa.Table:
@@ -131,7 +180,7 @@ def near_duplicate_links(documents: DataFrame, classes: DataFrame, width: int, p
         links = similar_sets([np.frombuffer(s.as_py(), np.uint64) for s in group["set"]], percent)
         return pa.table({"a": pa.array([docs[i] for i, _ in links], pa.int64()), "b": pa.array([docs[j] for _, j in links], pa.int64())})
 
-    return grouped.applyInArrow(compare, "a long, b long")
+    return linked.union(grouped.applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id",

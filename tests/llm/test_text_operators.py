@@ -82,20 +82,35 @@ def test_host_rules(spark, documents, texts):
     assert host_rules.judge(documents.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(documents, texts, width, percent):
+def _all_pairs_groups(texts, width, percent):
+    """Size of each text's shingle set and the smallest text it is linked to, from comparing all pairs."""
     sets, root = [_shingles(t, width) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_equal_all_pairs(documents, texts, width, percent):
     rows = near_duplicates.near_duplicate_groups(documents, width, percent).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {
-        i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == _all_pairs_groups(texts, width, percent)
     assert near_duplicates.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_cluster_of_many_parts(spark, monkeypatch):
+    """Copies with random edits, about as many below the threshold as above, split over several tasks."""
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 700)
+    rng = random.Random(8)
+    base = _text(rng, 150, 9999).split()
+    texts = [" ".join("new" if rng.random() < share else w for w in base) for share in (.01, .02, .03, .04) for _ in range(15)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_groups(documents, 5, 75).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == _all_pairs_groups(texts, 5, 75)
+
+
 def test_repeated_passages(documents, texts):
     rows = repeated_passages.repeated_passages(documents).collect()
     tokens = [(t or "").lower().split() for t in texts]
