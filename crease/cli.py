@@ -92,13 +92,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.cmd == "stream-updates":
         root = args.root or run_folder(spark, "stream_match_updates")
-        upd = streams.MatchUpdates(spark, f"{root}/state", t.teams)
-        query = streams.run_stream(spark, args.landing, "landed_payloads",
-                                   lambda df, bid: upd.apply(df.where(F.col("kind") == "schedule"), bid),
-                                   f"{root}/checkpoint", available_now=args.every is None,
-                                   processing_time=args.every)
-        query.awaitTermination()
-        upd.result().orderBy("season", "match_number").show(100, truncate=False)
+        states = streams.stream_match_updates(spark, args.landing, t.teams, root, args.every)
+        streams.current_matches(states).orderBy("season", "match_number").show(100, truncate=False)
         return 0
     return 2
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions import html
 from crease.functions.ranking import global_rank
@@ -102,9 +103,6 @@ def _listings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["page_id", "site", "page_url", "card", "title", "href"])
 
 
-ARTICLE_SCHEMA = "id long, title string, text string"
-
-
 def _article(page: str | None) -> tuple[str, str]:
     root = html.parse(page)
     body = html.first_of(root, lambda n: n.tag == "article", lambda n: n.is_("div", "story-content"),
@@ -115,15 +113,18 @@ def _article(page: str | None) -> tuple[str, str]:
     return (title.text() if title else ""), (body.text("\n") if body else "")
 
 
-def _articles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = [(pid, *_article(page)) for pid, page in zip(pdf["id"], pdf["html"])]
-        yield pd.DataFrame(rows, columns=["id", "title", "text"])
+@F.pandas_udf(T.StructType([T.StructField("title", T.StringType()), T.StructField("text", T.StringType())]))
+def _parsed_articles(pages: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_article(page) for page in pages], columns=["title", "text"])
+
+
+#: Declared so that a filter on title or text does not make Spark parse each page a second time.
+_parsed_articles = _parsed_articles.asNondeterministic()
 
 
 # ---------------------------------------------------------------- operators
 
-def _has_keyword(text: F.Column) -> F.Column:
+def has_keyword(text: F.Column) -> F.Column:
     low = F.lower(text)
     return F.exists(F.array(*[F.lit(k) for k in INJURY_KEYWORDS]), lambda k: low.contains(k))
 
@@ -136,20 +137,19 @@ def injury_headlines(news_pages: DataFrame) -> DataFrame:
     host = F.regexp_extract("page_url", r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
     href = F.col("href")
     url = F.when((href != "") & ~href.startswith("http"), F.concat(host, href)).otherwise(href)
-    return (cards.where(F.col("title").isNotNull() & _has_keyword(title))
+    return (cards.where(F.col("title").isNotNull() & has_keyword(title))
             .select("page_id", "card", title.alias("title"), url.alias("url"), "site"))
 
 
-def article_text(news_pages: DataFrame) -> DataFrame:
-    """Title and newline-joined body text of every article page."""
-    arts = news_pages.where(F.col("kind") == "article").select("id", "url", "html")
-    parsed = arts.select("id", "html").mapInPandas(_articles, ARTICLE_SCHEMA)
-    return arts.select("id", "url").join(parsed, "id").select("id", "url", "title", "text")
+def article_text(news_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Title and newline-joined body text of every article page, and page columns to ``keep``."""
+    arts = news_pages.where(F.col("kind") == "article").select("id", "url", *keep, _parsed_articles("html").alias("a"))
+    return arts.select("id", "url", "a.title", "a.text", *keep)
 
 
-def injury_entities(articles: DataFrame, text_col: str = "text") -> DataFrame:
-    """Teams, injury kinds, dates, a status and a confidence from article text."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def entity_columns(text: F.Column) -> dict[str, F.Column]:
+    """Teams, injury kinds, dates, a status and a confidence, as columns over article text."""
+    text = F.coalesce(text, F.lit(""))
     low = F.lower(text)
     teams = F.filter(F.array(*[F.lit(t) for t in FRANCHISES]), lambda t: low.contains(F.lower(t)))
     kinds = F.filter(F.array(*[F.lit(t) for t in INJURY_TYPES]), lambda t: low.contains(F.lower(t)))
@@ -159,9 +159,13 @@ def injury_entities(articles: DataFrame, text_col: str = "text") -> DataFrame:
         status = F.when(low.rlike(pattern), name) if status is None else status.when(low.rlike(pattern), name)
     signals = ((F.size(kinds) > 0).cast("int") + (F.size(teams) > 0).cast("int")
                + status.isNotNull().cast("int") + (F.size(dates) > 0).cast("int"))
-    return articles.select("id", F.array().cast("array<string>").alias("players"), teams.alias("teams"),
-                           kinds.alias("injury_types"), dates.alias("dates"), status.alias("status"),
-                           (signals / 4.0).alias("confidence"))
+    return {"teams": teams, "injury_types": kinds, "dates": dates, "status": status, "confidence": signals / 4.0}
+
+
+def injury_entities(articles: DataFrame, text_col: str = "text") -> DataFrame:
+    """Teams, injury kinds, dates, a status and a confidence from article text."""
+    return articles.select("id", F.array().cast("array<string>").alias("players"),
+                           *[column.alias(name) for name, column in entity_columns(F.col(text_col)).items()])
 
 
 def first_seen_articles(articles: DataFrame) -> DataFrame:
@@ -174,10 +178,9 @@ def first_seen_articles(articles: DataFrame) -> DataFrame:
 
 def recent_articles(news_pages: DataFrame) -> DataFrame:
     """The article store: first copy per URL, text cut to 5,000 characters, ranked newest first."""
-    arts = article_text(news_pages).join(news_pages.select("id", "published_at", "fetched_at"), "id")
-    first = first_seen_articles(arts)
-    ent = injury_entities(first)
-    j = first.join(ent.select("id", "status", "confidence"), "id")
+    first = first_seen_articles(article_text(news_pages, keep=("published_at", "fetched_at")))
+    found = entity_columns(F.col("text"))
+    j = first.withColumns({name: found[name] for name in ("status", "confidence")})
     ranked = global_rank(j, [F.col("fetched_at").desc_nulls_last(), F.col("url").asc()], "recency")
     return ranked.select("url", "title", F.substring("text", 1, ARTICLE_TEXT_LIMIT).alias("content_text"),
                          "published_at", F.col("fetched_at").alias("scraped_at"), "status", "confidence", "recency")

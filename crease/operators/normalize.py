@@ -54,21 +54,20 @@ def to_codes(df: DataFrame, aliases: DataFrame, cols: list[str]) -> DataFrame:
 def parsed_schedules(landed: DataFrame) -> DataFrame:
     """Schedule rows of the three sources in one shape: source, id, scraped_at and match fields."""
     cols = ["id", "season", "match_number", "match_date", "venue_name", "team_a", "team_b", "winner",
-            "win_margin", "win_type", "match_status", "match_type", "toss_winner", "toss_decision", "source_id"]
-    stamp = landed.select("id", "scraped_at")
-    feed = (feeds.jsonp_schedule(landed).withColumn("source", F.lit("feed"))
+            "win_margin", "win_type", "match_status", "match_type", "toss_winner", "toss_decision", "source_id",
+            "scraped_at"]
+    feed = (feeds.jsonp_schedule(landed, keep=("scraped_at",)).withColumn("source", F.lit("feed"))
             .withColumn("toss_winner", F.lit(None).cast("string"))
             .withColumn("toss_decision", F.lit(None).cast("string"))
             .withColumn("source_id", F.lit(None).cast("string")))
-    web = (html_pages.html_match_cards(landed).withColumn("source", F.lit("web"))
+    web = (html_pages.html_match_cards(landed, keep=("scraped_at",)).withColumn("source", F.lit("web"))
            .withColumn("match_type", F.lit("league"))
            .withColumn("toss_winner", F.lit(None).cast("string"))
            .withColumn("toss_decision", F.lit(None).cast("string"))
            .withColumn("source_id", F.lit(None).cast("string")))
-    api = feeds.api_schedule_full(landed).drop("scraped_at").withColumn("source", F.lit("api"))
-    both = feed.select("source", *cols).unionByName(web.select("source", *cols)).unionByName(
+    api = feeds.api_schedule_full(landed).withColumn("source", F.lit("api"))
+    return feed.select("source", *cols).unionByName(web.select("source", *cols)).unionByName(
         api.select("source", *cols))
-    return both.join(stamp, "id")
 
 
 def normalize_match_fields(parsed: DataFrame, aliases: DataFrame,

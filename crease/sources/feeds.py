@@ -38,11 +38,11 @@ FEED_SCHEMA = ("Matchsummary array<struct<RowNo:int, MatchDate:string, GroundNam
                "AwayTeamName:string, MatchStatus:string, Comments:string>>")
 
 
-def jsonp_schedule(landed: DataFrame) -> DataFrame:
-    """Matches of the JSONP schedule feed with the result parsed from the comment."""
+def jsonp_schedule(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Matches of the JSONP schedule feed with the result parsed from the comment, and payload columns to ``keep``."""
     p = payloads(landed, "feed", "schedule")
     body = F.regexp_extract("payload", r"(?s)^[^(]*\((.*)\)[^)]*$", 1)
-    items = p.select("id", F.col("ref_id").try_cast("int").alias("season"), "scraped_at",
+    items = p.select("id", F.col("ref_id").try_cast("int").alias("season"), *keep,
                      F.posexplode(F.from_json(body, FEED_SCHEMA)["Matchsummary"]).alias("pos", "m"))
     m = F.col("m")
     comments = F.coalesce(m["Comments"], F.lit(""))
@@ -56,7 +56,7 @@ def jsonp_schedule(landed: DataFrame) -> DataFrame:
         F.coalesce(m["FirstBattingTeamName"], m["HomeTeamName"], F.lit("")).alias("team_a"),
         F.coalesce(m["SecondBattingTeamName"], m["AwayTeamName"], F.lit("")).alias("team_b"),
         winner.alias("winner"), margin.alias("win_margin"), kind.alias("win_type"), status.alias("match_status"),
-        F.lit("league").alias("match_type"))
+        F.lit("league").alias("match_type"), *keep)
 
 
 # ---------------------------------------------------------------- API schedule
@@ -218,13 +218,13 @@ _ITEM = ("array<struct<isBall:boolean, over:string, overNumber:string, runs:stri
 COMMENTARY_SCHEMA = f"content struct<comments:{_ITEM}, commentList:{_ITEM}>, comments {_ITEM}, commentList {_ITEM}"
 
 
-def commentary_deliveries(landed: DataFrame) -> DataFrame:
-    """Balls from paged commentary; items that are not balls are dropped."""
+def commentary_deliveries(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Balls from paged commentary, and payload columns to ``keep``; items that are not balls are dropped."""
     p = payloads(landed, "api", "commentary")
     doc = F.from_json("payload", COMMENTARY_SCHEMA)
     items = F.coalesce(doc["content"]["comments"], doc["content"]["commentList"], doc["comments"],
                        doc["commentList"])
-    rows = p.select("id", "ref_id", "scraped_at", "page",
+    rows = p.select("id", *keep,
                     F.split_part("ref_id", F.lit(":"), F.lit(1)).alias("source_id"),
                     F.split_part("ref_id", F.lit(":"), F.lit(2)).try_cast("int").alias("innings"),
                     F.posexplode(items).alias("pos", "c"))
@@ -240,9 +240,9 @@ def commentary_deliveries(landed: DataFrame) -> DataFrame:
     runs_obj = F.from_json(runs_raw, "batsman int, extras int, total int")
     is_obj = F.ltrim(runs_raw).startswith("{")
     runs_int = runs_raw.try_cast("int")
-    keep = ((F.coalesce(c["isBall"], F.lit(False)) | over_text.isNotNull()) & parsable
-            & batter.isNotNull() & (batter != "") & bowler.isNotNull() & (bowler != ""))
-    return rows.where(keep).select(
+    is_ball = ((F.coalesce(c["isBall"], F.lit(False)) | over_text.isNotNull()) & parsable
+               & batter.isNotNull() & (batter != "") & bowler.isNotNull() & (bowler != ""))
+    return rows.where(is_ball).select(
         "id", (F.col("pos") + 1).alias("item"), "source_id", "innings",
         over_num.alias("over_number"), ball_num.alias("ball_number"),
         batter.alias("batsman_name"), bowler.alias("bowler_name"),
@@ -253,7 +253,7 @@ def commentary_deliveries(landed: DataFrame) -> DataFrame:
         c["dismissalType"]["value"].alias("wicket_type"),
         c["dismissedBatsman"]["longName"].alias("dismissed_name"),
         F.lit(None).cast("string").alias("extras_type"),
-        over_phase(over_num).alias("match_phase"))
+        over_phase(over_num).alias("match_phase"), *keep)
 
 
 # ---------------------------------------------------------------- player profiles
