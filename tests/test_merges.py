@@ -265,3 +265,17 @@ def test_upsert_matches_many_copies_of_one_match(spark):
         for r in (x for x in ordered if x[4] == number):
             expect = sorted(c for c in fields if writer.get(c) == r[0] and final[c] != before[key][c])
             assert list(res[r[0]].changed_fields) == expect
+
+
+def test_profiles_update_known_players_and_add_new_ones(spark):
+    """Players and profiles here are made up for the test."""
+    from crease.plans.loads import upsert_profiles
+    players = spark.createDataFrame([("p1", "Ann", "left", "bowler", None, 7), ("p2", "Bo", None, "batsman", "X", 8)],
+                                    "player_id string, full_name string, batting_hand string, role string, nationality string, extra int")
+    profiles = spark.createDataFrame(
+        [("p1", "Ann", "right", None, "Y", 1, None), ("p1", "Ann", None, None, "Z", 2, "2020-01-01"), ("p9", "Cy", "left", None, None, 3, None)],
+        "player_id string, full_name string, batting_hand string, role string, nationality string, id long, scraped_at string")
+    once = upsert_profiles(players, profiles)
+    assert sorted(map(tuple, once.collect())) == [
+        ("p1", "Ann", "right", "bowler", "Z", 7), ("p2", "Bo", None, "batsman", "X", 8), ("p9", "Cy", "left", None, None, None)]
+    assert sorted(map(tuple, upsert_profiles(once, profiles).collect())) == sorted(map(tuple, once.collect()))
