@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("tables")
     b.add_argument("--first-season", type=int)
     b.add_argument("--last-season", type=int)
+    b.add_argument("--player-sources", help="player_sources folder of an earlier backfill")
     r = sub.add_parser("refresh", help="recompute and store the six aggregates")
     r.add_argument("tables")
     r.add_argument("--target")
@@ -64,9 +65,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "backfill":
         state = {n: getattr(t, n) for n in backfill.STATE_TABLES}
         folder = run_folder(spark, "historical_backfill")
-        out = backfill.historical_backfill(state, t.match_archive, ident.empty_crosswalk(spark), args.first_season,
-                                           args.last_season, stage_folder=f"{folder}/stage")
-        log = backfill.write_backfill(out, folder)["run_log"]
+        crosswalk = spark.read.parquet(args.player_sources) if args.player_sources else ident.empty_crosswalk(spark)
+        log = backfill.historical_backfill(state, t.match_archive, crosswalk, folder, args.first_season,
+                                           args.last_season)["run_log"]
         log.orderBy("season").show(100, truncate=False)
         print(f"written to {folder}")
         return 0 if log.where(F.col("status") != "success").count() == 0 else 1

@@ -6,9 +6,8 @@ common subsequence of the two strings and ``a``, ``b`` their lengths.
 
 Scores are computed a whole Arrow batch at a time: the longest common
 subsequence uses the bit-parallel method of Allison and Dix (1986, in the
-form given by Hyyrö 2004), one 64-bit word per name, vectorised over all
-pairs of the batch with numpy.  Pairs whose shorter name exceeds 64
-characters fall back to the quadratic dynamic programme.
+form given by Hyyrö 2004), vectorised over all pairs of the batch with
+numpy.  A name takes as many 64-bit words as its length needs.
 """
 
 from __future__ import annotations
@@ -36,24 +35,6 @@ def sorted_name(c: Column) -> Column:
     return F.array_join(F.array_sort(name_tokens(c)), " ")
 
 
-def lcs_length(x: str, y: str) -> int:
-    """Length of the longest common subsequence (dynamic programming, two rows)."""
-    if len(x) < len(y):
-        x, y = y, x
-    prev = [0] * (len(y) + 1)
-    for cx in x:
-        cur = [0]
-        for j, cy in enumerate(y, 1):
-            cur.append(prev[j - 1] + 1 if cx == cy else max(prev[j], cur[j - 1]))
-        prev = cur
-    return prev[-1]
-
-
-def token_sort_score(x: str, y: str) -> int:
-    total = len(x) + len(y)
-    return 100 if total == 0 else (200 * lcs_length(x, y)) // total
-
-
 WORD = 64
 
 
@@ -65,49 +46,41 @@ def _code_points(strings: list[str], width: int) -> np.ndarray:
 
 
 def lcs_lengths(xs: list[str], ys: list[str]) -> np.ndarray:
-    """Longest common subsequence length of each pair (every ``xs[i]`` at most 64 characters).
+    """Longest common subsequence length of each pair.
 
     Bit ``k`` of ``v`` stands for position ``k`` of ``x``; for each character
     of ``y`` the update ``v = (v + u) | (v - u)`` with ``u = v & match`` keeps
-    the zero bits of ``v`` equal to the LCS so far.
+    the zero bits of ``v`` equal to the LCS so far.  The addition carries from word to word.
     """
     n = len(xs)
     lx = np.fromiter((len(x) for x in xs), dtype=np.int64, count=n)
     ly = np.fromiter((len(y) for y in ys), dtype=np.int64, count=n)
     if n == 0:
         return lx
-    xc = _code_points(xs, WORD)
+    n_words = max(-(-int(lx.max()) // WORD), 1)
+    xc = _code_points(xs, n_words * WORD)
     yc = _code_points(ys, max(int(ly.max()), 1))
-    in_x = np.arange(WORD) < lx[:, None]
-    v = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
+    in_x = np.arange(n_words * WORD) < lx[:, None]
+    v = np.full((n, n_words), np.iinfo(np.uint64).max, dtype=np.uint64)
     for j in range(yc.shape[1]):
         c = yc[:, j]
-        active = j < ly
-        eq = (xc == c[:, None]) & in_x & active[:, None]
-        match = np.packbits(eq, axis=1, bitorder="little").view("<u8").ravel()
-        u = v & match
-        v = np.where(active, (v + u) | (v - u), v)
-    low = np.where(lx >= WORD, np.uint64(np.iinfo(np.uint64).max),
-                   (np.uint64(1) << lx.astype(np.uint64)) - np.uint64(1))
-    return lx - np.bitwise_count(v & low).astype(np.int64)
+        eq = (xc == c[:, None]) & in_x & (j < ly)[:, None]
+        match = np.packbits(eq, axis=1, bitorder="little").view("<u8")
+        carry = np.zeros(n, dtype=np.uint64)
+        for w in range(n_words):
+            u = v[:, w] & match[:, w]
+            part = v[:, w] + u
+            total = part + carry
+            carry = ((part < u) | (total < part)).astype(np.uint64)
+            v[:, w] = total | (v[:, w] - u)
+    return lx - np.bitwise_count(np.packbits(in_x, axis=1, bitorder="little").view("<u8") & v).sum(axis=1).astype(np.int64)
 
 
 def token_sort_scores(xs: list[str], ys: list[str]) -> np.ndarray:
     """Exact scores of many pairs of sorted-token names."""
-    xs, ys = list(xs), list(ys)
-    n = len(xs)
-    la = np.fromiter((len(x) for x in xs), dtype=np.int64, count=n)
-    lb = np.fromiter((len(y) for y in ys), dtype=np.int64, count=n)
-    short_first = la <= lb
-    shorter = [x if f else y for x, y, f in zip(xs, ys, short_first)]
-    longer = [y if f else x for x, y, f in zip(xs, ys, short_first)]
-    fits = np.minimum(la, lb) <= WORD
-    lcs = np.zeros(n, dtype=np.int64)
-    idx = np.flatnonzero(fits)
-    lcs[idx] = lcs_lengths([shorter[i] for i in idx], [longer[i] for i in idx])
-    for i in np.flatnonzero(~fits):
-        lcs[i] = lcs_length(xs[i], ys[i])
-    total = la + lb
+    pairs = [sorted(pair, key=len) for pair in zip(xs, ys)]
+    total = np.fromiter((len(x) + len(y) for x, y in pairs), dtype=np.int64, count=len(pairs))
+    lcs = lcs_lengths([x for x, _ in pairs], [y for _, y in pairs])
     return np.where(total == 0, 100, (200 * lcs) // np.maximum(total, 1)).astype(np.int32)
 
 

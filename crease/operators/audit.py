@@ -303,11 +303,6 @@ def validate_records(deliveries: DataFrame, fixtures: DataFrame, players: DataFr
             .unionByName(check(players, "player", "player_id", player_rules())))
 
 
-def split_accepted(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with their errors)."""
-    return validated.where("accepted"), validated.where(~F.col("accepted"))
-
-
 # ---------------------------------------------------------------- jobs
 
 def audit_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,14 +347,11 @@ def check_lineups_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts for every row; accepted and rejected rows are also written per entity."""
+    """Verdicts for every row, written once in folders by ``accepted`` and ``entity``."""
     t = Tables(spark, base_dir)
     folder = run_folder(spark, "validate_records")
     verdicts = save(validate_records(t.deliveries, t.fixtures, t.players), f"{folder}/verdicts",
-                    partition_by=["entity"])
-    accepted, rejected = split_accepted(verdicts)
-    save(accepted, f"{folder}/accepted", partition_by=["entity"])
-    save(rejected, f"{folder}/rejected", partition_by=["entity"])
+                    partition_by=["accepted", "entity"])
     return verdicts.select("entity", "row_id", "errors", "accepted")
 
 

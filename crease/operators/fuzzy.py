@@ -4,28 +4,20 @@ An exact hit on the normalised name scores 100.  Other names are compared
 by token-sort ratio at a threshold (80 by default).  Comparing every name
 with every roster entry grows with the product of the two; instead:
 
-* :func:`fuzzy_match_names` generates candidates with a lossless prefix
-  filter.  A ratio of at least ``T`` needs a longest common subsequence of
-  ``T/200 * (a + b)`` characters, so the two names share at least that many
-  characters counted with multiplicity.  Each name is turned into a set of
-  (character, occurrence) tokens ordered rarest first; two names that can
-  reach the threshold must share a token among their first
-  ``a - t(a) + 1`` tokens, where ``t(a)`` is the overlap forced by the
-  threshold and the shortest partner length allowed.  Candidates come from
-  an equi-join on those prefix tokens and are scored exactly.
-* :func:`fuzzy_match_names_blocked` compares only names that also share a
-  character 3-gram, which scores fewer pairs and may miss a few links.  Its
-  candidates come from the same prefix join, filtered by a per-pair overlap
-  test of the two names' 3-gram sets; joining names on shared 3-grams
-  directly would pair every name holding a common 3-gram with every other.
+* A ratio of at least ``T`` between names of ``a`` and ``b`` characters needs a longest common
+  subsequence of ``t = T/200 * (a + b)`` characters, so the names share at least that many
+  (character, occurrence) tokens.  With all tokens sorted rarest first, two such names share two
+  tokens among the first ``a - t + 2`` of one and ``b - t + 2`` of the other.
+* Each name is therefore posted under every pair of those tokens, once per partner length, and
+  names that meet in a join on (lengths, two tokens) are scored exactly.  No link is lost.
+* :func:`fuzzy_match_names_blocked` also requires a common character 3-gram, and so may miss a few links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.joins import bounded_broadcast
 from crease.functions.similarity import normalize_name, sorted_name, token_sort_score_udf
 from crease.plans.store import run_folder, save
 from crease.sources import feeds, html_pages
@@ -67,38 +59,39 @@ def _prepared(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn("norm", normalize_name(F.col(col))).withColumn("sorted", sorted_name(F.col(col)))
 
 
-def _min_overlap(length: F.Column, threshold: int) -> F.Column:
-    """Characters two names must share when one has ``length`` characters and the ratio reaches threshold."""
-    frac = threshold / 200.0
-    shortest_partner = F.ceil(length * (threshold / (200.0 - threshold)))
-    return F.ceil((length + shortest_partner) * F.lit(frac) - F.lit(1e-9))
-
-
-def _char_tokens(df: DataFrame, key: str) -> DataFrame:
-    """One row per (key, character, occurrence) of the sorted-token name."""
-    chars = df.select(key, "sorted", F.posexplode(F.split("sorted", "")).alias("pos", "ch"))
-    w = Window.partitionBy(key, "ch").orderBy("pos")
-    return chars.where(F.col("ch") != "").select(
-        key, "sorted", F.concat_ws("#", "ch", F.row_number().over(w).cast("string")).alias("tok"))
-
-
-def _prefix_candidates(queries: DataFrame, roster: DataFrame, threshold: int) -> DataFrame:
-    qt = _char_tokens(queries, "query")
-    rt = _char_tokens(roster.withColumn("rkey", F.concat_ws("\u0001", "player_id", "matched_name")), "rkey")
-    freq = (qt.select("tok").unionByName(rt.select("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("freq")))
-    freq = bounded_broadcast(freq)
-
-    def prefix(tokens: DataFrame, key: str) -> DataFrame:
-        ranked = tokens.join(freq, "tok")
-        w = Window.partitionBy(key).orderBy("freq", "tok")
-        n = F.length("sorted")
-        keep = n - _min_overlap(n, threshold) + 1
-        return (ranked.withColumn("r", F.row_number().over(w)).where(F.col("r") <= keep)
-                .select(key, "tok"))
-
-    pairs = prefix(qt, "query").join(prefix(rt, "rkey"), "tok").select("query", "rkey").distinct()
-    return (pairs.join(roster.withColumn("rkey", F.concat_ws("\u0001", "player_id", "matched_name")), "rkey")
-            .drop("rkey"))
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each distinct ``sorted`` name with its (character, occurrence) tokens, the rarest among all names first."""
+    chars = (names.select("sorted").distinct()
+             .select("sorted", F.explode(F.regexp_extract_all("sorted", F.lit("(?s)."), F.lit(0))).alias("ch"))
+             .groupBy("sorted", "ch").agg(F.count(F.lit(1)).alias("n")))
+    tokens = chars.select("sorted", "ch", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("k"))
+    frequency = tokens.groupBy("ch", "k").agg(F.count(F.lit(1)).alias("names"))
+    return (tokens.join(frequency, ["ch", "k"]).groupBy("sorted")
+            .agg(F.array_sort(F.collect_list(F.struct("names", "ch", "k"))).alias("tokens")))
+
+
+def _postings(names: DataFrame, threshold: int, partner_first: bool) -> DataFrame:
+    """``sorted`` and ``key``: a hash of both names' lengths and two tokens that the names must share."""
+    own, other = F.size("tokens"), F.col("partner")
+    lengths = F.sequence(F.ceil(own * threshold / (200 - threshold)).cast("int"),
+                         F.floor(own * (200 - threshold) / threshold).cast("int"))
+    shared = F.ceil((own + other) * threshold / 200).cast("int")
+    pair = [other, own] if partner_first else [own, other]
+    place = F.sequence(F.lit(1), F.size("prefix") - 1)
+    two = F.flatten(F.transform(place, lambda i: F.transform(
+        F.slice("prefix", i + 1, F.size("prefix")), lambda later: F.xxhash64(*pair, F.element_at("prefix", i), later))))
+    one = F.transform("prefix", lambda token: F.xxhash64(*pair, token))
+    return (names.withColumn("partner", F.explode(lengths)).withColumn("shared", shared)
+            .withColumn("prefix", F.slice("tokens", F.lit(1), own - F.col("shared") + F.least("shared", F.lit(2))))
+            .select("sorted", F.explode(F.when(F.col("shared") > 1, two).otherwise(one)).alias("key")))
+
+
+def candidate_pairs(queries: DataFrame, roster: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Distinct pairs ``qs``, ``rs`` of ``sorted`` names, among them all that reach ``threshold``."""
+    tokens = _rarest_first(queries.select("sorted").unionByName(roster.select("sorted")))
+    mine = _postings(tokens.join(queries, "sorted", "left_semi"), threshold, False).withColumnRenamed("sorted", "qs")
+    theirs = _postings(tokens.join(roster, "sorted", "left_semi"), threshold, True).withColumnRenamed("sorted", "rs")
+    return mine.join(theirs, "key").select("qs", "rs").distinct()
 
 
 def _grams(s: F.Column, n: int = 3) -> F.Column:
@@ -112,20 +105,13 @@ def _link(queries: DataFrame, roster: DataFrame, threshold: int, blocked: bool)
     r = _prepared(roster, "matched_name")
     exact = (q.select("query", "norm").join(r.select("player_id", "matched_name", "norm"), "norm")
              .select("query", "player_id", "matched_name", F.lit(100).alias("score"), F.lit(0).alias("tier")))
-    cand = _prefix_candidates(q, r, threshold)
-    qs = q.select("query", F.col("sorted").alias("qs"), *([_grams(F.col("norm")).alias("qg")] if blocked else []))
-    rs = r.select("player_id", "matched_name", F.col("sorted").alias("rs"),
-                  *([_grams(F.col("norm")).alias("rg")] if blocked else []))
-    a, b = F.length("qs"), F.length("rs")
-    pairs = (cand.select("query", "player_id", "matched_name").join(qs, "query")
-             .join(rs, ["player_id", "matched_name"])
-             # Lossless length filter: the ratio is at most 200 * min(a, b) / (a + b).
-             .where(F.least(a, b) * (200 - threshold) >= F.greatest(a, b) * threshold))
+    alike = (candidate_pairs(q, r, threshold).withColumn("score", token_sort_score_udf("qs", "rs"))
+             .where(F.col("score") >= threshold))
+    scored = (alike.join(q.select("query", F.col("norm").alias("qn"), F.col("sorted").alias("qs")), "qs")
+              .join(r.select("player_id", "matched_name", F.col("norm").alias("rn"), F.col("sorted").alias("rs")), "rs"))
     if blocked:
-        pairs = pairs.where(F.arrays_overlap("qg", "rg"))
-    scored = (pairs.withColumn("score", token_sort_score_udf("qs", "rs"))
-              .where(F.col("score") >= threshold)
-              .select("query", "player_id", "matched_name", "score", F.lit(1).alias("tier")))
+        scored = scored.where(F.arrays_overlap(_grams(F.col("qn")), _grams(F.col("rn"))))
+    scored = scored.select("query", "player_id", "matched_name", "score", F.lit(1).alias("tier"))
     best = (exact.unionByName(scored).groupBy("query")
             .agg(F.min_by(F.struct("player_id", "matched_name", "score"),
                           F.struct("tier", (-F.col("score")).alias("s"), "player_id", "matched_name")).alias("b")))
@@ -140,25 +126,23 @@ def fuzzy_match_names(queries: DataFrame, roster: DataFrame, threshold: int = TH
 
 
 def fuzzy_match_names_blocked(queries: DataFrame, roster: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """As :func:`fuzzy_match_names`, comparing only names that also share a character 3-gram."""
+    """As :func:`fuzzy_match_names`, linking only names that also share a character 3-gram."""
     return _link(queries, roster, threshold, blocked=True)
 
 
 # ---------------------------------------------------------------- jobs
 
-def _names_once(spark: SparkSession, t: Tables, job: str) -> DataFrame:
-    """Distinct payload names written once per run: the linking reads them several times (exact join,
-    prefix tokens, token frequencies), and each read would otherwise parse every payload again."""
-    return save(payload_names(t.landed_payloads), f"{run_folder(spark, job)}/names")
+def _link_stored(spark: SparkSession, base_dir: str, job: str, blocked: bool) -> DataFrame:
+    """Link the payloads' names to the roster; both are read several times, so each is written once first."""
+    t = Tables(spark, base_dir)
+    folder = run_folder(spark, job)
+    return _link(save(payload_names(t.landed_payloads), f"{folder}/names"),
+                 save(roster_entries(t.players, t.player_aliases), f"{folder}/roster"), THRESHOLD, blocked)
 
 
 def fuzzy_match_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return fuzzy_match_names(_names_once(spark, t, "fuzzy_match_names"), roster_entries(t.players, t.player_aliases))
+    return _link_stored(spark, base_dir, "fuzzy_match_names", blocked=False)
 
 
 def fuzzy_match_names_blocked_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return fuzzy_match_names_blocked(_names_once(spark, t, "fuzzy_match_names_blocked"),
-                                     roster_entries(t.players, t.player_aliases))
-
+    return _link_stored(spark, base_dir, "fuzzy_match_names_blocked", blocked=True)

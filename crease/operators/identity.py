@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions.ids import stable_id
-from crease.functions.joins import bounded_broadcast
 from crease.functions.text import STRIP_PATTERN, strip
 from crease.operators.normalize import normalize_match_fields, parsed_schedules, team_aliases, to_codes
 from crease.plans.store import run_folder, save
@@ -173,15 +172,14 @@ def empty_crosswalk(spark: SparkSession) -> DataFrame:
 def resolve_match_keys(matches: DataFrame, teams: DataFrame, venues: DataFrame) -> dict[str, DataFrame]:
     """Team and venue text of normalised matches to ids, creating unseen teams and venues.
 
-    Each text column is joined once to a size-checked lookup built from the
+    Each text column is joined once to a lookup built from the
     dimension tables (code first, then name); text not found gets an id
     derived from the text itself, so the same unseen text gets the same id on
     every row and every rerun.
     """
     team_cols = ["team_a", "team_b", "toss_winner", "winner"]
-    lookup = bounded_broadcast(team_text_lookup(teams))
-    vlookup = bounded_broadcast(venues.groupBy(F.col("venue_name").alias("_v"))
-                                .agg(F.min("venue_id").alias("_vid")))
+    lookup = team_text_lookup(teams)
+    vlookup = venues.groupBy(F.col("venue_name").alias("_v")).agg(F.min("venue_id").alias("_vid"))
     out = matches
     for c in team_cols:
         lk = lookup.select(F.col("text").alias(f"_t_{c}"), F.col("team_id").alias(f"_id_{c}"))
@@ -323,15 +321,15 @@ BALL_NAME_COLS = {"batter": "batsman_id", "non_striker": "non_striker_id", "bowl
 
 
 def resolve_delivery_keys(balls: DataFrame, players: DataFrame, aliases: DataFrame, teams: DataFrame,
-                          match_sources: DataFrame, source: str = "archive") -> DataFrame:
-    """Player, team and match ids for parsed archive balls; unresolved keys stay NULL.
+                          match_sources: DataFrame, source: str = "archive", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Player, team and match ids for parsed archive balls, and ball columns to ``keep``; unresolved keys stay NULL.
 
-    The lookups are dimension-sized and broadcast after a size check, so the
-    ball table is never shuffled for them.
+    The lookups are small next to the balls; Spark broadcasts those below its
+    size threshold and shuffles for the rest.
     """
-    names = bounded_broadcast(player_name_lookup(players, aliases))
+    names = player_name_lookup(players, aliases)
     coded = normalize_team_text(balls, teams, ["batting_team", "bowling_team"])
-    tl = bounded_broadcast(team_text_lookup(teams))
+    tl = team_text_lookup(teams)
     out = coded
     for c, idc in BALL_NAME_COLS.items():
         out = out.join(names.select(F.col("name").alias(f"_n_{c}"), F.col("player_id").alias(idc)),
@@ -343,18 +341,19 @@ def resolve_delivery_keys(balls: DataFrame, players: DataFrame, aliases: DataFra
           .agg(F.min("match_id").alias("match_id")))
     out = out.join(ms, "source_id", "left")
     return out.select("source_id", "innings", "over_number", "ball_number", "match_id", "batting_team_id",
-                      "bowling_team_id", *BALL_NAME_COLS.values())
+                      "bowling_team_id", *BALL_NAME_COLS.values(), *keep)
 
 
 def normalize_team_text(df: DataFrame, teams: DataFrame, cols: list[str]) -> DataFrame:
     return to_codes(df, team_aliases(teams), cols)
 
 
-def resolved_archive_balls(balls: DataFrame, resolved_keys: DataFrame) -> DataFrame:
-    """Full ball rows (deliveries columns) for parsed archive balls and their resolved ids."""
-    key = ["source_id", "innings", "over_number", "ball_number"]
-    j = balls.join(resolved_keys, key)
-    return j.select(
+BALL_FACTS = ("batsman_runs", "extra_runs", "total_runs", "extras_type", "is_wicket", "wicket_type")
+
+
+def resolved_archive_balls(resolved: DataFrame) -> DataFrame:
+    """Rows with the columns of ``deliveries`` from balls with resolved ids that kept their ``BALL_FACTS``."""
+    return resolved.select(
         stable_id("ball", "match_id", "innings", "over_number", "ball_number").alias("delivery_id"), "match_id",
         "innings", "over_number", "ball_number", "batting_team_id", "bowling_team_id", "batsman_id",
         "non_striker_id", "bowler_id", "batsman_runs", "extra_runs", "total_runs", "extras_type", "is_wicket",

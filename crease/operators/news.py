@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions import html
-from crease.functions.ranking import global_rank
+from crease.functions.numbering import number_rows
 from crease.functions.text import strip
 from crease.sources.tables import Tables
 
@@ -181,7 +181,8 @@ def recent_articles(news_pages: DataFrame) -> DataFrame:
     first = first_seen_articles(article_text(news_pages, keep=("published_at", "fetched_at")))
     found = entity_columns(F.col("text"))
     j = first.withColumns({name: found[name] for name in ("status", "confidence")})
-    ranked = global_rank(j, [F.col("fetched_at").desc_nulls_last(), F.col("url").asc()], "recency")
+    ranked = number_rows(j.withColumn("_hour", F.date_trunc("hour", "fetched_at")), [], ["_hour"],
+                         [F.col("_hour").desc_nulls_last()], [F.col("fetched_at").desc_nulls_last(), F.col("url").asc()], "recency")
     return ranked.select("url", "title", F.substring("text", 1, ARTICLE_TEXT_LIMIT).alias("content_text"),
                          "published_at", F.col("fetched_at").alias("scraped_at"), "status", "confidence", "recency")
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.joins import bounded_broadcast
-from crease.functions.ranking import rank_within
+from crease.functions.numbering import number_rows
 from crease.functions.text import (STRIP_PATTERN, classify_bowling_type, classify_hand, classify_role, over_phase,
                                    strip)
 from crease.sources import feeds, html_pages
@@ -41,7 +40,7 @@ def _alias_lookup(aliases: DataFrame) -> DataFrame:
 
 def to_codes(df: DataFrame, aliases: DataFrame, cols: list[str]) -> DataFrame:
     """Replace team names in ``cols`` by their codes; unknown names pass through unchanged."""
-    lookup = bounded_broadcast(_alias_lookup(aliases))
+    lookup = _alias_lookup(aliases)
     out = df
     for c in cols:
         lk = lookup.select(F.col("key").alias(f"_k_{c}"), F.col("code").alias(f"_c_{c}"))
@@ -107,8 +106,8 @@ def normalize_matches(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def number_matches(fixtures: DataFrame) -> DataFrame:
     """Missing or zero match numbers become the match's date-order position in its season."""
-    ranked = rank_within(fixtures.select("match_id", "season", "match_number", "match_date"), ["season"],
-                         [F.col("match_date").asc_nulls_last(), F.col("match_id").asc()], "_pos")
+    ranked = number_rows(fixtures.select("match_id", "season", "match_number", "match_date"), ["season"], ["match_date"],
+                         [F.col("match_date").asc_nulls_last()], [F.col("match_id").asc()], "_pos")
     missing = F.col("match_number").isNull() | (F.col("match_number") == 0)
     return ranked.select("match_id", "season",
                          F.when(missing, F.col("_pos").cast("int")).otherwise(F.col("match_number"))

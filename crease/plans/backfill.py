@@ -36,17 +36,17 @@ def header_failures(headers: DataFrame) -> DataFrame:
 
 
 def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, player_sources: DataFrame,
-                        first_season: int | None = None, last_season: int | None = None,
-                        stage_folder: str | None = None) -> dict[str, DataFrame]:
-    """New state of the league tables after loading the archive, plus run log and rejects.
-
-    With ``stage_folder`` the intermediate results that several outputs
-    share (parsed documents, upserted players, resolved keys, merged matches,
-    new balls) are written there once and read back, so no output recomputes
-    another's work and the lineage stays short.
+                        folder: str, first_season: int | None = None, last_season: int | None = None) -> dict[str, DataFrame]:
+    """Load the archive: write the new league tables, the run log and the rejects to ``folder`` and return them.
+
+    Each output is written once, and later steps read it from there.  What several outputs share
+    (parsed documents, resolved keys, merged matches) is written once under ``stage``.
     """
     def stage(df: DataFrame, name: str) -> DataFrame:
-        return save(df, f"{stage_folder}/{name}") if stage_folder else df
+        return save(df, f"{folder}/stage/{name}")
+
+    def final(df: DataFrame, name: str) -> DataFrame:
+        return save(df, f"{folder}/{name}")
 
     seasons = None if first_season is None and last_season is None else (first_season or 0, last_season or 9999)
     usable_all, rejects = archive.archive_scan(match_archive, seasons)
@@ -60,34 +60,32 @@ def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, p
                                                              F.array_join("errors", ", ")).alias("reason")))
 
     people = ident.upsert_players(state["players"], player_sources, state["player_aliases"],
-                                  ident.archive_people(usable), stage=stage if stage_folder else None)
-    people = {k: stage(v, f"people_{k}") for k, v in people.items()}
+                                  ident.archive_people(usable), stage=stage)
+    people = {name: final(people[k], name) for k, name in [("players", "players"), ("crosswalk", "player_sources"),
+                                                           ("aliases", "player_aliases"), ("rejects", "player_rejects")]}
     records = ident.archive_match_records(usable, state["teams"])
     resolved = stage(ident.resolve_match_keys(records, state["teams"], state["venues"])["resolved"],
                      "keys_resolved")
-    keys = {"resolved": resolved, **ident.created_dimensions(resolved, state["teams"], state["venues"])}
-    keys["teams"] = stage(keys["teams"], "keys_teams")
-    matches = ident.upsert_matches(state["fixtures"], state["match_sources"], keys["resolved"],
-                                   stage=stage if stage_folder else None)
-    matches = {k: stage(v, f"matches_{k}") for k, v in matches.items()}
-
-    balls = archive.archive_deliveries(usable)
-    ball_keys = ident.resolve_delivery_keys(balls, people["players"], people["aliases"], keys["teams"],
-                                            matches["match_sources"])
-    full_balls = stage(ident.resolved_archive_balls(balls, ball_keys).select(*state["deliveries"].columns),
-                       "balls")
-    appended = ident.append_deliveries(state["deliveries"], full_balls)
-    appended["inserted"] = stage(appended["inserted"], "balls_inserted")
-    appended["deliveries"] = state["deliveries"].unionByName(appended["inserted"])
+    dimensions = ident.created_dimensions(resolved, state["teams"], state["venues"])
+    teams, venues = final(dimensions["teams"], "teams"), final(dimensions["venues"], "venues")
+    matches = ident.upsert_matches(state["fixtures"], state["match_sources"], resolved, stage=stage)
+    match_sources = final(matches["match_sources"], "match_sources")
+    result = stage(matches["result"], "result")
+    fixtures = save(matches["fixtures"].hint("rebalance", "season"), f"{folder}/fixtures", partition_by=["season"])
+
+    balls = ident.resolve_delivery_keys(archive.archive_deliveries(usable), people["players"], people["player_aliases"],
+                                        teams, match_sources, keep=ident.BALL_FACTS)
+    balls = stage(ident.resolved_archive_balls(balls).select(*state["deliveries"].columns), "balls")
+    inserted = final(ident.append_deliveries(state["deliveries"], balls)["inserted"], "deliveries_appended")
 
     doc_season = headers.select("source_id", "season")
     docs = usable_all.select("source_id").join(doc_season, "source_id").groupBy("season").agg(
         F.count(F.lit(1)).alias("documents"))
-    acts = (matches["result"].join(doc_season, "source_id").groupBy("season")
+    acts = (result.join(doc_season, "source_id").groupBy("season")
             .agg(F.count_if(F.col("action") == "inserted").alias("inserted"),
                  F.count_if(F.col("action") != "inserted").alias("updated")))
-    ball_season = (appended["inserted"].select("match_id").join(
-        matches["result"].select("match_id", "source_id").join(doc_season, "source_id")
+    ball_season = (inserted.select("match_id").join(
+        result.select("match_id", "source_id").join(doc_season, "source_id")
         .groupBy("match_id").agg(F.min("season").alias("season")), "match_id")
         .groupBy("season").agg(F.count(F.lit(1)).alias("balls_inserted")))
     fails = failed.groupBy("season").agg(F.count(F.lit(1)).alias("failed"))
@@ -95,27 +93,12 @@ def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, p
            .select("season", "documents", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                              for c in ("inserted", "updated", "balls_inserted", "failed")])
            .withColumn("status", F.when(F.col("failed") == 0, "success").otherwise("partial")))
-    return {"run_log": log, "rejects": rejects, "fixtures": matches["fixtures"],
-            "match_sources": matches["match_sources"], "players": people["players"],
-            "player_sources": people["crosswalk"], "player_aliases": people["aliases"], "teams": keys["teams"],
-            "venues": keys["venues"], "deliveries_appended": appended["inserted"],
-            "deliveries": appended["deliveries"], "player_rejects": people["rejects"]}
-
-
-def write_backfill(out: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write every output table of a backfill run; returns them read back."""
-    written = {}
-    for name in ["run_log", "rejects", "player_rejects", "players", "player_sources", "player_aliases", "teams",
-                 "venues", "match_sources", "deliveries_appended"]:
-        written[name] = save(out[name], f"{folder}/{name}")
-    written["fixtures"] = save(out["fixtures"].repartition("season"), f"{folder}/fixtures", partition_by=["season"])
-    return written
+    return {"run_log": final(log, "run_log"), "rejects": final(rejects, "rejects"), "fixtures": fixtures,
+            "match_sources": match_sources, "teams": teams, "venues": venues, "deliveries_appended": inserted, **people}
 
 
 def historical_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     state = {n: getattr(t, n) for n in STATE_TABLES}
     folder = run_folder(spark, "historical_backfill")
-    out = historical_backfill(state, t.match_archive, ident.empty_crosswalk(spark), stage_folder=f"{folder}/stage")
-    written = write_backfill(out, folder)
-    return written["run_log"]
+    return historical_backfill(state, t.match_archive, ident.empty_crosswalk(spark), folder)["run_log"]

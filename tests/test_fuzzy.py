@@ -4,11 +4,26 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from crease.functions.similarity import lcs_length, token_sort_score, token_sort_scores
+from crease.functions.similarity import sorted_name, token_sort_scores
 from crease.operators import fuzzy
 
 
+def lcs_length(x, y):
+    previous = [0] * (len(y) + 1)
+    for a in x:
+        row = [0]
+        for j, b in enumerate(y):
+            row.append(previous[j] + 1 if a == b else max(previous[j + 1], row[j]))
+        previous = row
+    return previous[-1]
+
+
+def token_sort_score(x, y):
+    return 200 * lcs_length(x, y) // (len(x) + len(y)) if x or y else 100
+
+
 def _norm(s):
     toks = [t for t in s.lower().replace(".", " ").split() if t not in ("jr", "sr")]
     return " ".join(toks), " ".join(sorted(toks))
@@ -64,7 +79,7 @@ def test_exact_linking_equals_all_pairs(spark, request, which):
             assert sc >= 80 and sc == token_sort_score(_norm(q)[1], _norm(name)[1]) or sc == 100
 
 
-_names = st.text(alphabet=st.sampled_from(list("abcxyz .é\x00")), max_size=90)
+_names = st.text(alphabet=st.sampled_from(list("abcxyz .é\x00")), max_size=150)
 
 
 @settings(max_examples=60, deadline=None)
@@ -78,3 +93,13 @@ def test_batch_scores_at_the_word_boundary():
     xs = ["a" * 63, "a" * 64, "a" * 65, "ab" * 32, "", "z"]
     ys = ["a" * 64, "a" * 64, "a" * 64, "ba" * 40, "", ""]
     assert [int(s) for s in token_sort_scores(xs, ys)] == [token_sort_score(x, y) for x, y in zip(xs, ys)]
+
+
+def test_candidates_are_a_small_share_of_all_pairs(spark, sf001):
+    """A roster of made-up names, ten times the size of the stored one, built from the stored names' parts."""
+    players = spark.read.parquet(f"{sf001}/players.parquet")
+    first = players.select(F.split("full_name", " ")[0].alias("a")).distinct().orderBy("a").limit(50)
+    last = players.select(F.element_at(F.split("full_name", " "), -1).alias("b")).distinct().orderBy("b").limit(50)
+    names = first.join(last, F.col("a") != F.col("b")).select(sorted_name(F.concat_ws(" ", "a", "b")).alias("sorted")).distinct()
+    n = names.count()
+    assert fuzzy.candidate_pairs(names, names).count() < n * n / 10

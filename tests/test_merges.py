@@ -8,7 +8,7 @@ import datetime as dt
 
 
 from crease.operators import identity as ident
-from crease.plans import backfill
+from crease.plans import backfill, merges
 from crease.plans.store import run_folder
 from crease.sources.tables import Tables
 
@@ -21,17 +21,13 @@ def test_backfill_twice_changes_nothing(spark, sf001):
     t = Tables(spark, sf001)
     state = {n: getattr(t, n) for n in backfill.STATE_TABLES}
     folder = run_folder(spark, "test_backfill")
-    first = backfill.write_backfill(
-        backfill.historical_backfill(state, t.match_archive, ident.empty_crosswalk(spark),
-                                     stage_folder=f"{folder}/a/stage"), f"{folder}/a")
+    first = backfill.historical_backfill(state, t.match_archive, ident.empty_crosswalk(spark), f"{folder}/a")
     log1 = {r.season: r for r in first["run_log"].collect()}
     assert sum(r.inserted for r in log1.values()) > 0 and sum(r.balls_inserted for r in log1.values()) > 0
     state2 = {"fixtures": first["fixtures"], "match_sources": first["match_sources"], "players": first["players"],
               "player_aliases": first["player_aliases"], "teams": first["teams"], "venues": first["venues"],
               "deliveries": t.deliveries.unionByName(first["deliveries_appended"])}
-    second = backfill.write_backfill(
-        backfill.historical_backfill(state2, t.match_archive, first["player_sources"],
-                                     stage_folder=f"{folder}/b/stage"), f"{folder}/b")
+    second = backfill.historical_backfill(state2, t.match_archive, first["player_sources"], f"{folder}/b")
     log2 = {r.season: r for r in second["run_log"].collect()}
     assert set(log2) == set(log1)
     for s, r in log2.items():
@@ -279,3 +275,13 @@ def test_profiles_update_known_players_and_add_new_ones(spark):
     assert sorted(map(tuple, once.collect())) == [
         ("p1", "Ann", "right", "bowler", "Z", 7), ("p2", "Bo", None, "batsman", "X", 8), ("p9", "Cy", "left", None, None, None)]
     assert sorted(map(tuple, upsert_profiles(once, profiles).collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_a_season_without_matches_left_is_emptied(spark):
+    path = f"{run_folder(spark, 'test_seasons')}/fixtures"
+    stored = spark.createDataFrame([("m1", 2015), ("m2", 2016), ("m3", 2017)], "match_id string, season int")
+    stored.write.partitionBy("season").parquet(path)
+    moved = spark.createDataFrame([("m1", 2016), ("m2", 2016)], "match_id string, season int")
+    touched = spark.createDataFrame([(2015,), (2016,)], "season int")
+    merges.replace_seasons(moved, touched, path)
+    assert _rows(spark.read.schema(stored.schema).parquet(path)) == [("m1", 2016), ("m2", 2016), ("m3", 2017)]

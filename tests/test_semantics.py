@@ -145,31 +145,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_rank_within_equals_row_number(spark):
+def test_number_rows_equals_row_number(spark):
     from pyspark.sql import Window
 
-    from crease.functions.ranking import global_rank, rank_within
-    df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 7919) % 5000).alias("v"),
-                                     "id").repartition(6)
-    order = [F.col("v").desc(), F.col("id").asc()]
-    expect = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    got = rank_within(df, ["g"], order, "r", partitions=5)
-    assert sorted(map(tuple, got.select("g", "v", "id", "r").collect())) == \
-        sorted(map(tuple, expect.select("g", "v", "id", "r").collect()))
-    many = rank_within(df, ["g"], order, "r", partitions=5, few_groups=False)
-    assert many.count() == 5000
-    whole = global_rank(df, order, "r", partitions=4)
-    assert sorted(r.r for r in whole.collect()) == list(range(1, 5001))
-
-
-def test_rank_within_running_sum_of_a_weight(spark):
-    from crease.functions.ranking import rank_within
-    rows = [("a" if i % 5 else None, i, (i * 37) % 4) for i in range(600)]  # weights 0-3, a NULL group
-    rows += [("b", 1000 + i, 2) for i in range(50)]
-    df = spark.createDataFrame(rows, "g string, id long, w long").repartition(3)
-    got = rank_within(df, ["g"], [F.col("id").asc()], "s", partitions=7, few_groups=False, weight="w")
-    expect, totals = {}, {}
-    for g, i, w in sorted(rows, key=lambda r: r[1]):
-        totals[g] = totals.get(g, 0) + w
-        expect[i] = totals[g]
-    assert {r.id: r.s for r in got.collect()} == expect
+    from crease.functions.numbering import number_rows
+    df = spark.range(0, 5000).select(F.when(F.col("id") % 7 > 0, F.col("id") % 7).alias("g"), ((F.col("id") * 7919) % 500).alias("v"),
+                                     "id").withColumn("b", F.when(F.col("v") > 9, F.floor(F.col("v") / 10))).repartition(6)
+    buckets, order = [F.col("b").desc_nulls_last()], [F.col("v").desc(), F.col("id").asc()]
+    for group in (["g"], []):
+        window = Window.partitionBy(*group)
+        expect = df.withColumn("r", F.row_number().over(window.orderBy(*order))).withColumn("n", F.count("*").over(window))
+        got = number_rows(df, group, ["b"], buckets, order, "r", "n")
+        assert sorted(got.select("id", "r", "n").collect()) == sorted(expect.select("id", "r", "n").collect())
