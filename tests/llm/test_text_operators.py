@@ -120,6 +120,19 @@ def test_repeated_passages(documents, texts):
     assert all(r["end_word"] - r["first_word"] >= 50 for r in rows)
 
 
+def test_copies_are_found_where_earlier_documents_hold_parts(spark):
+    rng = random.Random(4)
+    texts, copies = [[] for _ in range(4)], 40
+    for _ in range(copies):
+        passage = _text(rng, 60, 9999).split()
+        for into, part in zip(texts, (passage[:40], passage[20:], passage, passage), strict=True):
+            into.append(" ".join([_text(rng, 30, 9999), *part, _text(rng, 30, 9999)]))
+    documents = spark.createDataFrame([*enumerate(sum(texts, []))], "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(documents).collect()
+    assert {(r["doc_id"], r["source_id"], r["first_word"], r["end_word"]) for r in rows} == {
+        (i + own * copies, i + 2 * copies, 30, 90) for i in range(copies) for own in (2, 3)}
+
+
 def test_personal_data():
     text = "mail a.b@c.example or x@y, ip 10.0.0.255 300.1.1.1 card 4111 1111 1111 1111, 4111111111111112, tel +1 (555) 555-0100"
     found = [(k, text[a:b]) for k, a, b, _ in personal_data.find_spans(text)]
