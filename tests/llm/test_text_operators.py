@@ -133,6 +133,14 @@ def test_copies_are_found_where_earlier_documents_hold_parts(spark):
         (i + own * copies, i + 2 * copies, 30, 90) for i in range(copies) for own in (2, 3)}
 
 
+def test_passages_far_apart_stay_apart_in_the_first_document(spark):
+    rng = random.Random(9)
+    own, one, two = (_text(rng, n, 9999) for n in (300, 60, 70))
+    texts = [f"{one} {own} {two}", f"{one} {_text(rng, 200, 9999)} {two}", f"{_text(rng, 40, 9999)} {one}"]
+    rows = repeated_passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((r["first_word"], r["end_word"]) for r in rows if r["kept"]) == [(0, 60), (360, 430)]
+
+
 def test_personal_data():
     text = "mail a.b@c.example or x@y, ip 10.0.0.255 300.1.1.1 card 4111 1111 1111 1111, 4111111111111112, tel +1 (555) 555-0100"
     found = [(k, text[a:b]) for k, a, b, _ in personal_data.find_spans(text)]
