@@ -42,15 +42,16 @@ def letter_vectors(letters: np.ndarray) -> np.ndarray:
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """One row for each text: the sum of its trigrams' vectors; all zero for a text without letters."""
-    joined = "\n".join(text.replace("\n", " ") for text in texts)
+    # Every text brings the gaps before its first and after its last word, so its neighbours do not matter.
+    joined = "".join("\n" + text.replace("\n", " ") + " " for text in texts)
     points = np.frombuffer(joined.lower().encode("utf-32-le"), np.uint32)
-    text = np.cumsum(points == 10)
+    begin = points == 10
+    text = np.cumsum(begin) - 1
     letter = _letter_table()[points]
     # Each word keeps one gap before and after it; further characters between words are dropped.
-    keep = letter.copy()
+    keep = letter | begin
     keep[1:] |= letter[:-1]
     points, text = np.where(letter, points, 0)[keep], text[keep]
-    points, text = np.concatenate([[0], points, [0]]), np.concatenate([text[:1], text, text[-1:]])
     letters, number = np.unique(points, return_inverse=True)
     whole = np.flatnonzero((text[:-2] == text[2:]) & (points[1:-1] > 0))
     size = len(letters)

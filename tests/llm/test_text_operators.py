@@ -188,6 +188,16 @@ def test_language_profiles(spark):
     assert got[90]["lang_pred"] == got[91]["lang_pred"] == "und"
 
 
+def test_language_of_short_texts_does_not_depend_on_their_neighbours():
+    texts = ["A.", "ab", "", "(b)", "x y", "12", "end", "é"]
+    alone = {t: language.text_vectors([t])[0] for t in texts}
+    assert {t for t, v in alone.items() if not v.any()} == {"", "12"}
+    rng = random.Random(6)
+    for _ in range(20):
+        rng.shuffle(texts)
+        assert all((v == alone[t]).all() for t, v in zip(texts, language.text_vectors(texts), strict=True))
+
+
 def test_learned_scores(spark):
     rng = random.Random(4)
     rows = [(1 - i % 2, _text(rng, 60) if i % 2 == 0 else _text(rng, 60).replace(" ", "## ")) for i in range(300)]
