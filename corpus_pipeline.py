@@ -22,15 +22,28 @@ def _columns(documents: DataFrame) -> list:
     return [F.col(f"`{name}`") for name in documents.columns]
 
 
+def _numbered(spark: SparkSession, docs: DataFrame, job: str) -> DataFrame:
+    """The documents, written with ``row``: a number of each row, as ids may be null or repeat."""
+    return save(docs.withColumn("row", F.monotonically_increasing_id()), run_folder(spark, job))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the base rules, and those of hosts that keep breaking rules."""
     return judge(docs).where("quality.kept").select(*_columns(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs, width=5, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*_columns(docs))
+    """Keep one document of each group of near-duplicates: that with the smallest id, null last.
+
+    Texts without words are like no other; of those, only rows that repeat an id are dropped.
+    """
+    rows = _numbered(spark, docs, "numbered-documents")
+    groups = near_duplicate_groups(rows, width=5, percent=80, doc_id="row").withColumnRenamed("doc_id", "row")
+    wordless = F.expr("n_shingles = 0 AND doc_id IS NOT NULL")
+    kept = (rows.select("row", "doc_id").join(groups, "row")
+            .groupBy(wordless.alias("wordless"), F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("name"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select(*_columns(docs))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +61,11 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix with ``taken`` (words, repeats counted) and ``finish`` (their place in its order)."""
-    sizes = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), run_folder(spark, "mix-sizes"))
-    taken = mix(sizes).where("taken > 0").select("doc_id", "taken", "finish")
-    return docs.drop("taken", "finish").join(taken, "doc_id")
+    docs = docs.drop("taken", "finish")
+    rows = _numbered(spark, docs, "numbered-mix")
+    sizes = save(rows.select("row", "doc_id", "source", word_count(F.col("text")).alias("size")), run_folder(spark, "mix-sizes"))
+    taken = mix(sizes).where("taken > 0").select("row", "taken", "finish")
+    return rows.join(taken, "row").select(*_columns(docs), "taken", "finish")
 
 
 STAGES = [

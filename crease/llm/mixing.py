@@ -55,13 +55,14 @@ def mix(sizes: DataFrame, budget: int | None = None, weights: tuple[int, ...] =
     ``sizes`` is a written table of ``doc_id``, ``source`` and ``size`` (words).  The result adds
     ``source_size``, ``target``, ``taken`` (repeats counted) and ``finish`` (virtual time, null for
     a source without words).  The order depends only on ``doc_id`` and ``seed``; null is a source
-    like others, and equal rows share their order.
+    like others, and equal rows share their order.  Further columns of ``sizes`` come last, unchanged.
     """
     slices = max(1, sizes.count() // SLICE_ROWS)
     bits = slices.bit_length()
     place = F.xxhash64("doc_id", F.lit(seed))
+    further = [name for name in sizes.columns if name not in ("doc_id", "source", "size")]
     placed = sizes.select("doc_id", "source", "size", place.alias("place"),
-                          F.shiftright(place, 64 - bits).alias("slice"))
+                          F.shiftright(place, 64 - bits).alias("slice"), *further)
     by_source = Window.partitionBy("source").orderBy("slice")
     offsets = (placed.groupBy("source", "slice").agg(F.sum("size").alias("words"))
                .withColumn("offset", F.sum("words").over(by_source) - F.col("words")))
@@ -77,7 +78,7 @@ def mix(sizes: DataFrame, budget: int | None = None, weights: tuple[int, ...] =
     return (sent.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source"))
                                  & (F.col("s.slice") == F.col("p.slice")))
             .select("doc_id", "s.source", "size", "source_size", "target", taken.cast("long").alias("taken"),
-                    F.try_divide(end, "target").alias("finish")))
+                    F.try_divide(end, "target").alias("finish"), *further))
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crease.llm import decontaminate, host_rules, language, mixing, near_duplicates, personal_data, quality_rules
 from crease.llm import repeated_passages, toxicity, url_filter, words
 from crease.llm.fm_index import FMIndex
@@ -168,6 +169,17 @@ def test_mix_fills_targets(spark):
     assert sorted(out) == sorted(mixing.mix(sizes.repartition(5)).collect())
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(7)
+    a, b, c, d = (_text(rng, 60, 9999) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, d), (None, d), (None, b), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], SCHEMA)
+    order = lambda found: sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    kept = [(1, a), (3, b), (3, c), (None, d), (4, None)]
+    assert order(corpus_pipeline.near_duplicates(spark, docs, str(tmp_path))) == sorted(kept, key=str)
+    assert order(corpus_pipeline.source_mix(spark, docs, str(tmp_path))) == sorted((r for r in rows if r[1]), key=str)
+
+
 def test_url_rules_and_reputation(spark):
     rows = [(1, "http://A.example.org/es/1"), (2, "https://x.org/?q"), (3, None), (4, "no scheme"), (5, "http://q.com"),
             *[(10 + i, "http://spam.bad.com/de/1") for i in range(40)], (60, "http://spam.bad.com/en/1")]
