@@ -1,15 +1,16 @@
 """Count the tokens of documents by counting each distinct pre-token once.
 
-A byte-level tokenizer never merges across the start of a whitespace run or across the last character
-of one, so a text falls into pre-tokens there: words with the whitespace character before them, and
-the rest of long whitespace.  A text's tokens are the sum over its pre-tokens, and no token id is kept.
+A byte-level tokenizer never merges across the start of a whitespace run, across the last character of
+one, or after a run of ASCII letters that another ASCII character follows.  A text is cut into pre-tokens
+there.  Its tokens are the sum over its pre-tokens, and no token id is kept.
 
 1. The pre-tokens of a sample of documents are counted.  The ``FREQUENT`` most frequent ones are encoded
    once each, and go to every task as a table of token counts.
 2. One pass over all texts adds up the pre-tokens in that table and keeps the others with how often each
    stands in its document.
-3. Each distinct one of those others is encoded once and joined back by key.  A pre-token that could make
-   such a key hot is in the sample, and so in the table.
+3. Those others are joined with their counts by being dealt to tasks by pre-token: the one task that has
+   all rows of a pre-token encodes it once.  A pre-token that could make such a task hot is in the
+   sample, and so in the table.
 4. Pre-tokens of more than ``LONGEST`` characters rarely repeat; they are encoded where they stand, so
    that neither the table nor the join holds long keys.
 """
@@ -33,7 +34,7 @@ from pyspark.sql import types as T
 
 from crease.plans.store import run_folder, save
 
-FREQUENT = 1 << 17
+FREQUENT = 1 << 18
 SAMPLE_ROWS = 20_000
 LONGEST = 64
 #: Characters of a text that are cut into one list.
@@ -42,7 +43,7 @@ WHOLE = 1 << 20
 HELD = 1 << 20
 #: Characters with the Unicode property White_Space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PRE_TOKEN = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])")
+_PRE_TOKEN = re.compile(f" ?[A-Za-z]++(?![^\\x00-\\x7f])|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])")
 COUNTED = T.StructType([T.StructField("known", T.LongType()), T.StructField("rest", T.ArrayType(T.StructType(
     [T.StructField("piece", T.StringType()), T.StructField("times", T.LongType())])))])
 
@@ -87,13 +88,6 @@ def read_definition(path: str) -> str:
     return definition
 
 
-def _token_column(definition: str):
-    @F.arrow_udf(T.LongType())
-    def tokens(pieces: pa.Array) -> pa.Array:
-        return pa.array(map(_pre_tokens(definition).tokens, pieces.to_pylist()), pa.int64())
-    return tokens("piece").alias("tokens")
-
-
 def frequent_pieces(documents: DataFrame, text: str, definition: str) -> dict[str, int]:
     """Token counts of the ``FREQUENT`` most frequent short pre-tokens in about ``SAMPLE_ROWS`` documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +101,14 @@ def frequent_pieces(documents: DataFrame, text: str, definition: str) -> dict[st
                     held = Counter()
         yield passed_on()
 
+    @F.arrow_udf(T.LongType())
+    def tokens(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(_pre_tokens(definition).tokens, pieces.to_pylist()), pa.int64())
+
     share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
     counted = documents.select(text).sample(share, seed=1).mapInArrow(count, "piece string, n long")
     common = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT)
-    table = common.select("piece", _token_column(definition)).toArrow()
+    table = common.repartition(documents.sparkSession.sparkContext.defaultParallelism).select("piece", tokens("piece").alias("tokens")).toArrow()
     return dict(zip(table["piece"].to_pylist(), table["tokens"].to_pylist(), strict=True))
 
 
@@ -142,6 +140,17 @@ def _summed(known: dict[str, int], definition: str):
     return add_up
 
 
+def _tokens_of_rest(rest: DataFrame, definition: str) -> DataFrame:
+    """``row`` and the tokens ``more`` that the pre-tokens ``piece`` of ``rest`` add to it."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = lru_cache(maxsize=HELD)(_pre_tokens(definition).tokens)
+        for batch in batches:
+            count = np.fromiter(map(tokens, batch["piece"].to_pylist()), np.int64, len(batch))
+            yield pa.RecordBatch.from_pydict({"row": batch["row"], "more": count * batch["times"].to_numpy()})
+
+    return rest.repartition("piece").mapInArrow(add_up, "row long, more long").groupBy("row").agg(F.sum("more").alias("more"))
+
+
 def token_counts(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row, as the tokenizer gives them for the whole text.
 
@@ -155,9 +164,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_i
         F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
         _summed(known, definition)(text).alias("c")).select("row", "doc_id", "n_bytes", "c.*"), run_folder(spark, "token-counts"))
-    rest = counted.select("row", F.inline("rest"))
-    tokens = rest.select("piece").distinct().select("piece", _token_column(definition))
-    more = rest.join(tokens, "piece").groupBy("row").agg(F.sum(F.col("times") * F.col("tokens")).alias("more"))
+    more = _tokens_of_rest(counted.select("row", F.inline("rest")), definition)
     return counted.join(more, "row", "left").select("doc_id", "n_bytes", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
 
 
