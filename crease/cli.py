@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.cmd == "stream-updates":
         root = args.root or run_folder(spark, "stream_match_updates")
-        states = streams.stream_match_updates(spark, args.landing, t.teams, root, args.every)
+        states = streams.stream_match_updates(spark, args.landing, t, root, args.every)
         streams.current_matches(states).orderBy("season", "match_number").show(100, truncate=False)
         return 0
     return 2
