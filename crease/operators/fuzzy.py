@@ -10,7 +10,11 @@ with every roster entry grows with the product of the two; instead:
   tokens among the first ``a - t + 2`` of one and ``b - t + 2`` of the other.
 * Each name is therefore posted under every pair of those tokens, once per partner length, and
   names that meet in a join on (lengths, two tokens) are scored exactly.  No link is lost.
-* :func:`fuzzy_match_names_blocked` also requires a common character 3-gram, and so may miss a few links.
+* That takes many rows for a long name, and only broken pages have names of over ``SHORT`` characters.
+  A pair with such a name is met by single tokens: a partner has at least ``T / (200 - T)`` of a name's
+  characters in common with it, so it has one of all its other tokens and one more.
+* :func:`fuzzy_match_names_blocked` uses an index of character 3-grams instead.  Each name is posted under
+  its rarest ones, enough to meet every name that has a third of its 3-grams, and may miss a few links.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from crease.sources import feeds, html_pages
 from crease.sources.tables import Tables
 
 THRESHOLD = 80
+#: Characters up to which names are met by two tokens and both lengths.
+SHORT = 30
 
 
 def roster_entries(players: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -86,12 +92,25 @@ def _postings(names: DataFrame, threshold: int, partner_first: bool) -> DataFram
             .select("sorted", F.explode(F.when(F.col("shared") > 1, two).otherwise(one)).alias("key")))
 
 
+def _long_postings(names: DataFrame, threshold: int) -> DataFrame:
+    """``sorted`` and ``key``: tokens of which a name must share one with each partner, however long that is."""
+    own = F.size("tokens")
+    return (names.where(own * (200 - threshold) > SHORT * threshold)  # a shorter name has no partner over SHORT
+            .withColumn("key", F.explode(F.slice("tokens", F.lit(1), own - F.ceil(own * threshold / (200 - threshold)).cast("int") + 1)))
+            .select("sorted", "key", own.alias("size")))
+
+
 def candidate_pairs(queries: DataFrame, roster: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Distinct pairs ``qs``, ``rs`` of ``sorted`` names, among them all that reach ``threshold``."""
     tokens = _rarest_first(queries.select("sorted").unionByName(roster.select("sorted")))
-    mine = _postings(tokens.join(queries, "sorted", "left_semi"), threshold, False).withColumnRenamed("sorted", "qs")
-    theirs = _postings(tokens.join(roster, "sorted", "left_semi"), threshold, True).withColumnRenamed("sorted", "rs")
-    return mine.join(theirs, "key").select("qs", "rs").distinct()
+    q, r = (tokens.join(names, "sorted", "left_semi") for names in (queries, roster))
+    short = F.size("tokens") <= SHORT
+    mine = _postings(q.where(short), threshold, False).withColumnRenamed("sorted", "qs")
+    theirs = _postings(r.where(short), threshold, True).withColumnRenamed("sorted", "rs")
+    long_q = _long_postings(q, threshold).withColumnsRenamed({"sorted": "qs", "size": "a"})
+    long_r = _long_postings(r, threshold).withColumnsRenamed({"sorted": "rs", "size": "b"})
+    fits = (F.greatest("a", "b") > SHORT) & (F.greatest("a", "b") * threshold <= F.least("a", "b") * (200 - threshold))
+    return mine.join(theirs, "key").select("qs", "rs").union(long_q.join(long_r, "key").where(fits).select("qs", "rs")).distinct()
 
 
 def _grams(s: F.Column, n: int = 3) -> F.Column:
@@ -100,17 +119,27 @@ def _grams(s: F.Column, n: int = 3) -> F.Column:
                                         lambda i: F.substring(s, i, n)))
 
 
+def gram_pairs(queries: DataFrame, roster: DataFrame) -> DataFrame:
+    """Distinct pairs ``qs``, ``rs`` of ``sorted`` names with one of both names' rarest 3-grams in common."""
+    grams = (queries.select("sorted").unionByName(roster.select("sorted")).distinct()
+             .select("sorted", F.explode(_grams(F.col("sorted"))).alias("gram")))
+    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+    rarest = (grams.join(frequency, "gram").groupBy("sorted").agg(F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("g"))
+              .select("sorted", F.explode(F.slice("g", F.lit(1), F.size("g") - F.ceil(F.size("g") / 3).cast("int") + 1)).alias("g"))
+              .select("sorted", "g.gram"))
+    mine = rarest.join(queries, "sorted", "left_semi").withColumnRenamed("sorted", "qs")
+    return mine.join(rarest.join(roster, "sorted", "left_semi").withColumnRenamed("sorted", "rs"), "gram").select("qs", "rs").distinct()
+
+
 def _link(queries: DataFrame, roster: DataFrame, threshold: int, blocked: bool) -> DataFrame:
     q = _prepared(queries.select("query").distinct(), "query")
     r = _prepared(roster, "matched_name")
     exact = (q.select("query", "norm").join(r.select("player_id", "matched_name", "norm"), "norm")
              .select("query", "player_id", "matched_name", F.lit(100).alias("score"), F.lit(0).alias("tier")))
-    alike = (candidate_pairs(q, r, threshold).withColumn("score", token_sort_score_udf("qs", "rs"))
+    alike = ((gram_pairs(q, r) if blocked else candidate_pairs(q, r, threshold)).withColumn("score", token_sort_score_udf("qs", "rs"))
              .where(F.col("score") >= threshold))
-    scored = (alike.join(q.select("query", F.col("norm").alias("qn"), F.col("sorted").alias("qs")), "qs")
-              .join(r.select("player_id", "matched_name", F.col("norm").alias("rn"), F.col("sorted").alias("rs")), "rs"))
-    if blocked:
-        scored = scored.where(F.arrays_overlap(_grams(F.col("qn")), _grams(F.col("rn"))))
+    scored = (alike.join(q.select("query", F.col("sorted").alias("qs")), "qs")
+              .join(r.select("player_id", "matched_name", F.col("sorted").alias("rs")), "rs"))
     scored = scored.select("query", "player_id", "matched_name", "score", F.lit(1).alias("tier"))
     best = (exact.unionByName(scored).groupBy("query")
             .agg(F.min_by(F.struct("player_id", "matched_name", "score"),
@@ -126,7 +155,7 @@ def fuzzy_match_names(queries: DataFrame, roster: DataFrame, threshold: int = TH
 
 
 def fuzzy_match_names_blocked(queries: DataFrame, roster: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """As :func:`fuzzy_match_names`, linking only names that also share a character 3-gram."""
+    """As :func:`fuzzy_match_names`, comparing only names that share a rare character 3-gram."""
     return _link(queries, roster, threshold, blocked=True)
 
 

@@ -43,14 +43,13 @@ def select_source(parsed: DataFrame, landed: DataFrame, seasons: list[int] | Non
                   priority: list[str] = SOURCE_PRIORITY) -> tuple[DataFrame, DataFrame]:
     """(rows of each season's first source with data, seasons without any source).
 
-    Rows come from that source's newest snapshot of the season; one row per
-    distinct (season, match_number).
+    Rows come from that source's newest snapshot that has matches of the season;
+    one row per distinct (season, match_number).
     """
-    have = parsed.select("source", "season").distinct()
-    chosen = (have.withColumn("p", _priority(F.col("source"), priority)).where(F.col("p") < len(priority))
-              .groupBy("season").agg(F.min_by("source", "p").alias("source")))
-    latest = latest_snapshot_ids(landed).join(chosen, ["source", "season"])
-    rows = parsed.join(latest.select("id", "season", "source"), ["id", "season", "source"])
+    place = _priority(F.col("source"), priority)
+    chosen = (parsed.where(place < len(priority)).groupBy("season")
+              .agg(F.max_by(F.struct("source", "id"), F.struct(-place, "scraped_at", "id")).alias("s")).select("season", "s.*"))
+    rows = parsed.join(chosen, ["id", "season", "source"])
     out = (rows.groupBy("season", "match_number")
            .agg(F.min(F.struct("source", "team_a", "team_b", "match_status")).alias("r"))
            .select("season", "r.source", "match_number", "r.team_a", "r.team_b", "r.match_status"))
@@ -277,8 +276,9 @@ def upsert_matches(fixtures: DataFrame, match_sources: DataFrame, incoming: Data
     # A field is reported as changed on the record that supplied its final value, when that value
     # differs from the one stored before the run.
     k = j.select("source_id", "action", "match_id").join(per_match, "match_id")
-    changed = [F.when((F.col(f"_w_{c}") == F.col("source_id")) & ~F.col(f"_f_{c}").eqNullSafe(F.col(f"_s_{c}")),
-                      F.lit(c)) for c in MATCH_FIELDS]
+    # Matches that the run itself has inserted have no value before it.
+    changed = [F.when(F.col("_s_season").isNotNull() & (F.col(f"_w_{c}") == F.col("source_id"))
+                      & ~F.col(f"_f_{c}").eqNullSafe(F.col(f"_s_{c}")), F.lit(c)) for c in MATCH_FIELDS]
     result = k.select("source_id", "action", "match_id",
                       F.array_sort(F.array_compact(F.array(*changed))).alias("changed_fields"))
     touched = per_match.select("match_id", *[F.col(f"_f_{c}").alias(c) for c in MATCH_FIELDS],
@@ -490,8 +490,9 @@ def empty_player_stats(spark: SparkSession) -> DataFrame:
 
 def select_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    rows, errors = select_source(parsed_schedules(t.landed_payloads), t.landed_payloads)
-    save(errors, f"{run_folder(spark, 'select_source')}/seasons_without_source")
+    folder = run_folder(spark, "select_source")
+    rows, errors = select_source(save(parsed_schedules(t.landed_payloads), f"{folder}/parsed"), t.landed_payloads)
+    save(errors, f"{folder}/seasons_without_source")
     return rows
 
 

@@ -15,9 +15,10 @@ from crease.sources.tables import Tables
 PLACEHOLDER_DATE = "2000-01-01 00:00:00"
 
 # Date layouts accepted for match dates, tried in this order (Spark datetime patterns).
-DATE_FORMATS = ([f"yyyy-M-d'T'H:m:s.{'S' * n}'Z'" for n in range(1, 7)]
-                + ["yyyy-M-d'T'H:m:sXXX", "yyyy-M-d'T'H:m:sXX", "yyyy-M-d'T'H:m:s'Z'", "yyyy-M-d'T'H:m:s",
-                   "yyyy-M-d H:m:s", "yyyy-M-d", "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy"])
+# The first takes a time with or without a fraction and an offset.
+DATE_FORMATS = ["yyyy-M-d'T'H:m:s[.SSSSSSSSS][XXX][XX]", "yyyy-M-d H:m:s", "yyyy-M-d", "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy",
+                "MMMM d, yyyy"]
+
 
 def parse_match_date(text: Column) -> Column:
     """First layout that parses the trimmed text; NULL when none does."""

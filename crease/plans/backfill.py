@@ -49,8 +49,7 @@ def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, p
         return save(df, f"{folder}/{name}")
 
     seasons = None if first_season is None and last_season is None else (first_season or 0, last_season or 9999)
-    usable_all, rejects = archive.archive_scan(match_archive, seasons)
-    usable_all = stage(usable_all.drop("_year").withColumn("_year", F.substring("first_date", 1, 4)), "documents")
+    usable_all, rejects = archive.split_documents(match_archive, stage(archive.judged_documents(match_archive, seasons), "documents"))
     headers = stage(archive.archive_matches(usable_all), "headers")
     failed = header_failures(headers)
     usable = usable_all.join(failed.select("source_id"), "source_id", "left_anti")

@@ -12,7 +12,7 @@ from crease.operators.bowling import (BOWLING_CAREER_SQL, BOWLING_SEASON_SQL, bo
                                       bowling_season_from)
 from crease.operators.teams import TEAM_SEASON_SQL, team_season
 from crease.operators.venues import VENUE_PROFILE_SQL, venue_profile
-from crease.plans.store import run_folder, save
+from crease.plans.store import run_folder, save, write_counted
 from crease.sources.tables import Tables
 
 AGGREGATES = ["batting_career", "batting_season", "bowling_career", "bowling_season", "venue_profile", "team_season"]
@@ -52,10 +52,7 @@ def refresh_aggregates(spark: SparkSession, frames: dict[str, DataFrame], target
     status = []
     for name in AGGREGATES:
         path = f"{target}/{name}"
-        frames[name].repartitionByRange(*keys[name]).sortWithinPartitions(*keys[name]) \
-            .write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        status.append((name, True, n))
+        status.append((name, True, write_counted(frames[name].repartitionByRange(*keys[name]).sortWithinPartitions(*keys[name]), path)))
     return spark.createDataFrame(status, "name string, exists boolean, row_count bigint")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crease.session import scratch_dir
 
@@ -23,6 +24,13 @@ def save(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str]
         else df.sparkSession.read.format(fmt).load(path)
 
 
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> int:
+    """Write ``df`` and return its number of rows, counted in the pass that writes them."""
+    rows = Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format(fmt).options(**options).save(path)
+    return rows.get["n"]
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -1,5 +1,7 @@
 """Name linking checked against comparing every query with every roster entry in Python."""
 
+import random
+
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -103,3 +105,19 @@ def test_candidates_are_a_small_share_of_all_pairs(spark, sf001):
     names = first.join(last, F.col("a") != F.col("b")).select(sorted_name(F.concat_ws(" ", "a", "b")).alias("sorted")).distinct()
     n = names.count()
     assert fuzzy.candidate_pairs(names, names).count() < n * n / 10
+
+
+def test_long_names_are_linked_with_few_rows(spark):
+    """Names as broken pages give them, made up for the test: all lengths around the limit, and some very long."""
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choices("abcdefghij ", k=n)).strip() or "x"
+    roster = [word(n) for n in (*range(12, 60, 3), 300, 1000)]
+    edited = lambda name: "".join(c for c in name if rng.random() > .12)
+    queries = [edited(name) for name in roster for _ in range(3)] + [word(n) for n in (25, 35, 900)]
+    q = spark.createDataFrame([(name,) for name in queries], "query string")
+    r = spark.createDataFrame([(str(i), name) for i, name in enumerate(roster)], "player_id string, matched_name string")
+    want = brute_force(set(queries), [(str(i), name) for i, name in enumerate(roster)])
+    got = {row.query: (row.player_id, row.matched_name, row.score) for row in fuzzy.fuzzy_match_names(q, r).collect()}
+    assert got == want and sum(v[0] is not None for v in want.values()) > 30
+    tokens = fuzzy._rarest_first(spark.createDataFrame([(sorted_text,) for sorted_text in (roster[-1], roster[5])], "sorted string"))
+    assert fuzzy._long_postings(tokens, 80).count() < 400

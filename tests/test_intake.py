@@ -1,14 +1,16 @@
 """Damaged or unusual input: each document or row ends up somewhere, and no job stops."""
 
+import datetime as dt
 import json
 import zipfile
 
 from pyspark.sql import functions as F
 
 from crease.functions import html
-from crease.operators.identity import MERGE_FIELDS, merge_match_sources
-from crease.operators.normalize import STAT_COUNTS, normalize_player_stats
-from crease.sources import archive
+from crease.operators.identity import MERGE_FIELDS, merge_match_sources, select_source
+from crease.operators.normalize import STAT_COUNTS, normalize_player_stats, parse_match_date
+from crease.sources import archive, export
+from crease.sources.tables import SCHEMAS
 
 LANDED = "id long, file_name string, content string, landed_at timestamp"
 
@@ -60,3 +62,55 @@ def test_oversized_count_rejects_the_profile(spark, sf0001):
             F.map_filter("stats", lambda k, v: k != key), F.create_map(F.lit(key), F.lit("99999999999"))))
     lines, rejects = normalize_player_stats(oversized)
     assert lines.count() == 0 and rejects.count() == oversized.count() > 0
+
+
+def test_damaged_zip_member_is_landed_without_content(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("7.json", _document("2015-04-01"))
+        z.writestr("8.json", _document("2016-04-01"))
+    packed = (tmp_path / "a.zip").read_bytes()
+    (tmp_path / "a.zip").write_bytes(packed.replace(b"2016", b"2O16", 1))  # the checksum no longer fits
+    landed = archive.landed_from_zips(spark, str(tmp_path))
+    assert {r["file_name"]: r["content"] is None for r in landed.collect()} == {"7.json": False, "8.json": True}
+    usable, rejects = archive.archive_scan(landed)
+    assert [r["source_id"] for r in usable.collect()] == ["7"]
+    assert [(r["file_name"], r["reason"]) for r in rejects.collect()] == [("8.json", "content_not_json_object")]
+
+
+def test_exports_read_back_exactly(spark, tmp_path):
+    """All names here are made up for the test."""
+    odd = [" A ", "line\nbreak", 'quo"te, comma', "back\\slash\\", "", None, "é", "\tTab", '"', "#x"]
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in export.EXPORT_TABLES}
+    tables["teams"] = spark.createDataFrame([(str(i), text, text, None, i) for i, text in enumerate(odd)], SCHEMAS["teams"])
+    played = [("m1", 2020, dt.datetime(2020, 1, 2, 3, 4, 5, 678901)), ("m2", 2021, dt.datetime(2021, 1, 2))]
+    columns = [field.name for field in tables["fixtures"].schema]
+    tables["fixtures"] = spark.createDataFrame(
+        [tuple({"match_id": m, "season": s, "match_date": d}.get(c) for c in columns) for m, s, d in played], SCHEMAS["fixtures"])
+    for fmt in export.FORMATS:
+        report = {r["table_name"]: r["rows_written"] for r in export.export_tables(tables, f"{tmp_path}/{fmt}", fmt, season=2020).collect()}
+        assert report == {"fixtures": 1, "players": 0, "teams": len(odd), "venues": 0, "playing_xi": 0}
+        for name, want in (("teams", tables["teams"]), ("fixtures", tables["fixtures"].where("season = 2020"))):
+            assert sorted(export.read_export(spark, f"{tmp_path}/{fmt}", name, fmt).collect(), key=repr) == sorted(want.collect(), key=repr), fmt
+
+
+def test_a_season_takes_its_newest_snapshot_with_matches(spark):
+    """Schedule rows are made up for the test."""
+    parsed = spark.createDataFrame(
+        [(1, 2020, "feed", 1, "old"), (2, 2020, "feed", 1, "new"), (2, 2020, "feed", 1, "new"), (5, 2020, "web", 2, "web"), (6, 2021, "api", 7, "api")],
+        "id long, season int, source string, match_number int, team_a string").selectExpr(
+        "*", "'x' AS team_b", "'upcoming' AS match_status", "timestamp_seconds(id) AS scraped_at")
+    # The newest feed snapshot of 2020 has no match that could be read, and 2022 has none at all.
+    landed = spark.createDataFrame([(i, "feed", "schedule", s) for i, s in ((1, "2020"), (2, "2020"), (3, "2020"), (9, "2022"), (6, "2021"))],
+                                   "id long, source string, kind string, ref_id string").selectExpr("*", "timestamp_seconds(id) AS scraped_at")
+    rows, errors = select_source(parsed, landed)
+    assert sorted((r["season"], r["source"], r["match_number"], r["team_a"]) for r in rows.collect()) == [(2020, "feed", 1, "new"), (2021, "api", 7, "api")]
+    assert [r["season"] for r in errors.collect()] == [2022]
+
+
+def test_match_dates_with_fractions_and_offsets(spark):
+    want = {"2024-03-22T14:00:00.000+05:30": "2024-03-22 08:30:00", "2024-03-22T14:00:00.25": "2024-03-22 14:00:00.25",
+            "2024-03-22T14:00:00Z": "2024-03-22 14:00:00", "2024-03-22T14:00:00.123456Z": "2024-03-22 14:00:00.123456",
+            "2024-3-2T4:05:06+0530": "2024-03-01 22:35:06", "2024-03-22T14:00:00": "2024-03-22 14:00:00", "2024-03-22 14:00:00": "2024-03-22 14:00:00",
+            "2024-03-22": "2024-03-22 00:00:00", "22 Mar 2024": "2024-03-22 00:00:00", "March 22, 2024": "2024-03-22 00:00:00", "soon": None}
+    rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", parse_match_date(F.col("t")).cast("string").alias("at"))
+    assert {r["t"]: r["at"] for r in rows.collect()} == want

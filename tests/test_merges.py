@@ -99,6 +99,7 @@ def test_upsert_matches_cases(spark):
     assert "match_date" not in res["s1"].changed_fields and "winner_id" in res["s1"].changed_fields
     assert res["s2"].action == "inserted" and res["s3"].action == "matched_by_number"
     assert res["s2"].match_id == res["s3"].match_id
+    assert res["s2"].changed_fields == res["s3"].changed_fields == []  # the run itself inserted this match
     fx = {r.match_id: r for r in out["fixtures"].collect()}
     assert fx["m1"].match_date == d and fx["m1"].winner_id == "t1" and fx["m1"].match_status == "complete"
     assert fx[res["s3"].match_id].winner_id == "t4" and len(fx) == 2
@@ -259,7 +260,7 @@ def test_upsert_matches_many_copies_of_one_match(spark):
         mid = "m1" if key == "m1" else res[new_owner].match_id
         assert {c: getattr(fx[mid], c) for c in fields} == final
         for r in (x for x in ordered if x[4] == number):
-            expect = sorted(c for c in fields if writer.get(c) == r[0] and final[c] != before[key][c])
+            expect = sorted(c for c in fields if key != "new" and writer.get(c) == r[0] and final[c] != before[key][c])
             assert list(res[r[0]].changed_fields) == expect
 
 

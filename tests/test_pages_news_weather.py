@@ -50,11 +50,12 @@ def test_scorecard_lines(spark):
 def test_lineup_marks(spark):
     page = ('<div class="cb-minfo-tm"><div class="cb-team-info"> Side A </div>'
             '<a class="cb-player-name-left">P One (c)</a><a class="cb-player-name-left">P Two ( WK )</a>'
-            '<a class="cb-player-name-left">P Three (C &amp; wk)</a><a class="cb-player-name-left">P Four</a></div>')
+            '<a class="cb-player-name-left">P Three (C &amp; wk)</a><a class="cb-player-name-left">P Four</a>, Batter'
+            '<a class="cb-player-name-left">P Five</a> (c), Bowler</div>')
     rows = html_pages.html_lineups(landed(spark, [("web", "lineup", "9", page)])).orderBy("position").collect()
     assert [(r.team_name, r.player_name, r.is_captain, r.is_wicketkeeper) for r in rows] == [
         ("Side A", "P One", True, False), ("Side A", "P Two", False, True), ("Side A", "P Three", True, True),
-        ("Side A", "P Four", False, False)]
+        ("Side A", "P Four", False, False), ("Side A", "P Five", True, False)]
 
 
 def test_headlines_and_articles(spark):
