@@ -84,25 +84,25 @@ def host_verdicts(measured: DataFrame, max_rate: float = 0.5, z: float = 2.0) ->
                         (rate - z * F.sqrt(rate * (1 - rate) / (total + 1)) > max_rate).alias("host_rejected"))
 
 
-def add_verdicts(measured: DataFrame, verdicts: DataFrame, host: str) -> DataFrame:
-    """Complete the ``quality`` column with ``base_failed``, the host's rate and ``kept``."""
-    d = measured.alias("d")
-    failed = breaks_base_rules(F.col("d.quality"))
-    quality = (F.col("d.quality").withField("base_failed", failed).withField("host_rate", F.col("v.host_rate"))
+def add_verdicts(measured: DataFrame, verdicts: DataFrame, host: str, into: str = "quality") -> DataFrame:
+    """Complete the column ``into``, the measures, with ``base_failed``, the host's rate and ``kept``."""
+    d, measures = measured.alias("d"), F.col(f"d.`{into}`")
+    failed = breaks_base_rules(measures)
+    quality = (measures.withField("base_failed", failed).withField("host_rate", F.col("v.host_rate"))
                .withField("kept", ~failed & ~F.coalesce("v.host_rejected", F.lit(False))))
     return (d.join(verdicts.alias("v"), F.col(f"d.`{host}`") == F.col("v.host"), "left")
-            .select(*[F.col(f"d.`{c}`") for c in measured.columns if c != "quality"], quality.alias("quality")))
+            .select(*[F.col(f"d.`{c}`") for c in measured.columns if c != into], quality.alias(into)))
 
 
-def judge(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """Add ``quality``: the measures, ``base_failed``, ``host_rate`` and ``kept``.
+def judge(documents: DataFrame, text: str = "text", host: str = "source", into: str = "quality") -> DataFrame:
+    """Add the column ``into``: the measures, ``base_failed``, ``host_rate`` and ``kept``.
 
     A null text has no words and fails.  A null host is never rejected.  Repeated rows are judged
-    alike and all stay.  An existing column named ``quality`` is replaced.  No rows give no rows.
+    alike and all stay.  An existing column of that name is replaced.  No rows give no rows.
     """
-    measured = documents.withColumn("quality", measure(text))
-    hosts = save(measured.select(F.col(host).alias("host"), "quality"), run_folder(documents.sparkSession, "host-rules"))
-    return add_verdicts(measured, save(host_verdicts(hosts), run_folder(documents.sparkSession, "host-verdicts")), host)
+    measured = documents.withColumn(into, measure(text))
+    hosts = save(measured.select(F.col(host).alias("host"), F.col(f"`{into}`").alias("quality")), run_folder(documents.sparkSession, "host-rules"))
+    return add_verdicts(measured, save(host_verdicts(hosts), run_folder(documents.sparkSession, "host-verdicts")), host, into)
 
 
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def mix(sizes: DataFrame, budget: int | None = None, weights: tuple[int, ...] =
     place = F.xxhash64("doc_id", F.lit(seed))
     further = [name for name in sizes.columns if name not in ("doc_id", "source", "size")]
     placed = sizes.select("doc_id", "source", "size", place.alias("place"),
-                          F.shiftright(place, 64 - bits).alias("slice"), *further)
+                          F.shiftright(place, 64 - bits).alias("slice"), F.struct(F.lit(0), *further).alias("further"))
     by_source = Window.partitionBy("source").orderBy("slice")
     offsets = (placed.groupBy("source", "slice").agg(F.sum("size").alias("words"))
                .withColumn("offset", F.sum("words").over(by_source) - F.col("words")))
@@ -78,7 +78,7 @@ def mix(sizes: DataFrame, budget: int | None = None, weights: tuple[int, ...] =
     return (sent.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source"))
                                  & (F.col("s.slice") == F.col("p.slice")))
             .select("doc_id", "s.source", "size", "source_size", "target", taken.cast("long").alias("taken"),
-                    F.try_divide(end, "target").alias("finish"), *further))
+                    F.try_divide(end, "target").alias("finish"), *[F.col(f"further.`{name}`") for name in further]))
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:

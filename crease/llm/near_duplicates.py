@@ -10,7 +10,8 @@
 4. Classes that meet form clusters.  Where step 3 has not linked all of a cluster, the classes outside
    its largest linked group, its core, are compared with all others; no two classes of the core are
    sent to a task for each other.  A cluster with many shingles is cut into parts, and each pair of
-   parts is a group of its own, so no task holds more than two parts.
+   parts is a group of its own, so no task holds more than two parts.  Where sets share many shingles,
+   as pages of one template do, only pairs that agree in enough of ``CHECKED`` coordinates are compared.
 5. The links of steps 3 and 4 give the components.
 """
 
@@ -30,19 +31,20 @@ from crease.llm.membership import likely_members
 from crease.plans.store import run_folder, save
 
 COORDINATES = 32
+CHECKED = 128
 #: Standard deviations below the expected number of equal coordinates at which a pair is given up.
 MARGIN = 4.5
 PART_SHINGLES = 1_000_000
-_factors = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+_factors = words.mix(np.arange(1, CHECKED + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH = T.StructType([T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()),
                        T.StructField("signature", T.ArrayType(T.LongType()))])
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value that each of the ``COORDINATES`` hash functions takes on the set."""
-    least = np.full(COORDINATES, ~np.uint64(0))
+def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
+    """The smallest value that each of ``coordinates`` hash functions takes on the set."""
+    least = np.full(coordinates, ~np.uint64(0))
     for start in range(0, len(shingles), 1 << 14):
-        least = np.minimum(least, (shingles[start:start + (1 << 14)] * _factors[:, None]).min(axis=1))
+        least = np.minimum(least, (shingles[start:start + (1 << 14)] * _factors[:coordinates, None]).min(axis=1))
     return least
 
 
@@ -70,10 +72,10 @@ def _shingler(width: int):
     return shingle
 
 
-def matches_needed(percent: int) -> int:
+def matches_needed(percent: int, coordinates: int = COORDINATES) -> int:
     """Equal coordinates that practically every pair of sets at least ``percent`` % alike has."""
     share = percent / 100
-    return max(1, math.floor(COORDINATES * share - MARGIN * math.sqrt(COORDINATES * share * (1 - share))))
+    return max(1, math.floor(coordinates * share - MARGIN * math.sqrt(coordinates * share * (1 - share))))
 
 
 def meeting_classes(classes: DataFrame, matches: int) -> DataFrame:
@@ -90,6 +92,11 @@ def meeting_classes(classes: DataFrame, matches: int) -> DataFrame:
     return rarest.join(first, "key").where("doc <> a").groupBy("a", F.col("doc").alias("b")).agg(F.count("*").alias("met"))
 
 
+def are_alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets at least ``percent`` % alike, one fewer than the sets in each component."""
     sizes = np.array([len(s) for s in sets])
@@ -103,11 +110,19 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             root[i] = i = root[root[i]]
         return i
 
-    links, at = [], 0
+    links, at, marks = [], 0, None
     for i, size in enumerate(sizes.tolist()):
         mine = number[at:at + size]
         at += size
         many, mine = count[mine], begin[mine]
+        if many.sum() > CHECKED // 8 * len(sets):  # comparing marks takes less than going through all that share a shingle
+            if marks is None:
+                marks = np.stack([signature(s, CHECKED) for s in sets]).astype(np.uint8)
+            for j in np.flatnonzero((marks[:i] == marks[i]).sum(axis=1) >= matches_needed(percent, CHECKED)).tolist():
+                if (a := find(i)) != (b := find(j)) and are_alike(sets[i], sets[j], percent):
+                    root[max(a, b)] = min(a, b)
+                    links.append((i, j))
+            continue
         rows = np.repeat(mine - (np.cumsum(many) - many), many) + np.arange(many.sum())
         common = np.bincount(owner[rows], minlength=len(sets))
         for j in np.flatnonzero(100 * common[:i] >= percent * (size + sizes[:i] - common[:i])).tolist():
@@ -120,12 +135,8 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def _alike(percent: int):
     @F.arrow_udf(T.BooleanType())
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(a, b, strict=True):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pa.array(found, pa.bool_())
+        return pa.array([are_alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
+                         for x, y in zip(a, b, strict=True)], pa.bool_())
     return alike
 
 

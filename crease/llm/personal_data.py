@@ -8,6 +8,7 @@ like other strings too; each starts from a score that words before it raise or l
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,18 @@ def _with_context(kind: str, text: str, start: int, score: float) -> float:
     return score + 0.4 * bool(_hints[kind].search(before)) - 0.3 * bool(_counter_hints.search(before))
 
 
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of every span, by kind and start; offsets count characters."""
     spans = []
@@ -82,8 +95,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if "+" in text:
         spans += [("phone", *match.span(), 1.0) for match in _phone.finditer(text)
                   if 9 <= len(_digit.findall(match.group())) <= 15]
-    taken = [span[1:3] for span in spans]
-    free = lambda match: all(match.end() <= a or b <= match.start() for a, b in taken)
+    starts, ends = _joined([span[1:3] for span in spans])
+    free = lambda match: (k := bisect_right(ends, match.start())) == len(ends) or match.end() <= starts[k]
     more = [("iban", match, 0.9) for match in _iban.finditer(text)
             if 15 <= len(account := match.group().replace(" ", "")) <= 34 and mod_97(account)]
     more += [("secret", match, 0.3) for match in _secret.finditer(text) if _digit.search(match.group())]

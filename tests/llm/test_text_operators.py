@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -226,3 +227,53 @@ def test_learned_scores(spark):
     assert grammar.read("you fool") > grammar.read("a fool") > grammar.read("not a fool") > 0 == grammar.read("a tool")
 
 
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    """Every stage on a table whose further columns have the names that stages use themselves."""
+    rng = random.Random(11)
+    rows = [(i, None if i == 4 else _text(rng, 60), "en", "ab"[i % 2], 7, i, i, i, i, i, i) for i in range(40)]
+    names = "quality int, row int, benchmark_hits int, place int, slice int, sent int"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars int, {names}")
+    spark.createDataFrame([(1, _text(rng, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns + (["taken", "finish"] if name == "source_mix" else [])
+        found = kept.collect()
+        assert len(found) > 20 and all({r[c] for c in docs.columns[5:]} == {r["doc_id"]} for r in found)
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_sets_of_one_template_are_hardly_compared(monkeypatch):
+    rng = np.random.default_rng(3)
+    template = rng.integers(1, 1 << 62, 300).astype(np.uint64)
+    own = lambda n: rng.integers(1, 1 << 62, n).astype(np.uint64)
+    sets = [np.unique(np.concatenate([template, own(100)])) for _ in range(400)]  # 60 % alike
+    sets += [np.unique(np.concatenate([s[:380], own(20)])) for s in sets[:30]]  # near copies of some
+    calls, compare = [], near_duplicates.are_alike
+    monkeypatch.setattr(near_duplicates, "are_alike", lambda *pair: calls.append(1) or compare(*pair))
+    links = near_duplicates.similar_sets(sets, 85)
+    assert sorted(links) == [(400 + i, i) for i in range(30)] and len(calls) < 400
+
+
+def test_personal_data_of_crowded_texts():
+    """Addresses and secrets made up for the test, thousands in one text."""
+    text = " ".join(f"a{i}@mail.test.org password: Zx{i:06d}abcdefghijk 10.0.{i % 256}.1" for i in range(6000))
+    begin = time.perf_counter()
+    spans = personal_data.find_spans(text)
+    assert time.perf_counter() - begin < 5
+    assert [sum(s[0] == kind for s in spans) for kind in ("email", "ip", "secret")] == [6000] * 3
+
+
+def test_near_copies_are_found_behind_copies_of_their_halves(spark):
+    """Passages made up for the test; earlier documents hold the first and the last 44 of their 80 words."""
+    rng, rows = random.Random(12), []
+    for i in range(60):
+        passage = _text(rng, 80, 9999).split()
+        near = [*passage[:40], "changed", *passage[41:]]
+        for n, part in enumerate((passage[:44], passage[36:], passage, near)):
+            rows.append((100 * n + i, f"{_text(rng, 70, 9999)} {' '.join(part)} {_text(rng, 70, 9999)}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in repeated_passages.repeated_passages(documents).where("NOT kept").collect()}
+    assert sum(300 + i in found and found[300 + i]["source_id"] == 200 + i for i in range(60)) >= 54
+    assert not any(i in found for i in range(200))
