@@ -2,7 +2,8 @@
 
 ``run(spark, table_dir)`` applies all stages to the ``documents`` table.  Stages can be run one by one:
 each takes the session, the documents its predecessor kept and the folder of tables, and returns
-documents with their columns unchanged; the last one adds what the mix takes of each document.
+documents with their columns unchanged; the last one adds what the mix takes of each document.  Columns
+may be null and of any name, rows may repeat, and a stage without documents returns none.
 """
 
 from __future__ import annotations
@@ -22,14 +23,23 @@ def _columns(documents: DataFrame) -> list:
     return [F.col(f"`{name}`") for name in documents.columns]
 
 
-def _numbered(spark: SparkSession, docs: DataFrame, job: str) -> DataFrame:
+def _new_name(documents: DataFrame, name: str) -> str:
+    """``name``, made longer until the table has no such column."""
+    taken = {column.lower() for column in documents.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(spark: SparkSession, docs: DataFrame, row: str, job: str) -> DataFrame:
     """The documents, written with ``row``: a number of each row, as ids may be null or repeat."""
-    return save(docs.withColumn("row", F.monotonically_increasing_id()), run_folder(spark, job))
+    return save(docs.withColumn(row, F.monotonically_increasing_id()), run_folder(spark, job))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break the base rules, and those of hosts that keep breaking rules."""
-    return judge(docs).where("quality.kept").select(*_columns(docs))
+    """Drop documents that break the base rules, null and short texts among them, and those of hosts that keep breaking rules."""
+    quality = _new_name(docs, "quality")
+    return judge(docs, into=quality).where(F.col(f"{quality}.kept")).select(*_columns(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,35 +47,39 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without words are like no other; of those, only rows that repeat an id are dropped.
     """
-    rows = _numbered(spark, docs, "numbered-documents")
-    groups = near_duplicate_groups(rows, width=5, percent=80, doc_id="row").withColumnRenamed("doc_id", "row")
+    row = _new_name(docs, "row")
+    rows = _numbered(spark, docs, row, "numbered-documents")
+    groups = near_duplicate_groups(rows, width=5, percent=80, doc_id=row).withColumnRenamed("doc_id", row)
     wordless = F.expr("n_shingles = 0 AND doc_id IS NOT NULL")
-    kept = (rows.select("row", "doc_id").join(groups, "row")
+    kept = (rows.select(row, "doc_id").join(groups, row)
             .groupBy(wordless.alias("wordless"), F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("name"))
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
-    return rows.join(kept, "row", "left_semi").select(*_columns(docs))
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(f"first.{row}"))
+    return rows.join(kept, row, "left_semi").select(*_columns(docs))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hits = find_passages(docs, benchmark, into="benchmark_hits")
-    return hits.where(F.size("benchmark_hits.spans") == 0).select(*_columns(docs))
+    """Drop documents that hold a passage of a benchmark item; a null or empty text holds none."""
+    benchmark, hits = spark.read.parquet(f"{sf_dir}/benchmark.parquet"), _new_name(docs, "benchmark_hits")
+    return find_passages(docs, benchmark, into=hits).where(F.size(f"{hits}.spans") == 0).select(*_columns(docs))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind, and count characters anew."""
+    """Replace personal data and secrets by their kind, and count characters anew; null texts stay null."""
     clean = docs.withColumn("text", redacted("text"))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*_columns(docs))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix with ``taken`` (words, repeats counted) and ``finish`` (their place in its order)."""
+    """Documents of the mix with ``taken`` (words, repeats counted) and ``finish`` (their place in its order).
+
+    Columns that already have one of these two names are replaced.  A null source is a source like others.
+    """
     docs = docs.drop("taken", "finish")
-    rows = _numbered(spark, docs, "numbered-mix")
-    sizes = save(rows.select("row", "doc_id", "source", word_count(F.col("text")).alias("size")), run_folder(spark, "mix-sizes"))
-    taken = mix(sizes).where("taken > 0").select("row", "taken", "finish")
-    return rows.join(taken, "row").select(*_columns(docs), "taken", "finish")
+    row = _new_name(docs, "row")
+    rows = _numbered(spark, docs, row, "numbered-mix")
+    sizes = save(rows.select(row, "doc_id", "source", word_count(F.col("text")).alias("size")), run_folder(spark, "mix-sizes"))
+    taken = mix(sizes).where("taken > 0").select(row, "taken", "finish")
+    return rows.join(taken, row).select(*_columns(docs), "taken", "finish")
 
 
 STAGES = [
