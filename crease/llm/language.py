@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from crease.llm import words
 from crease.llm.training import fold, sample_per_class
 
+#: Bytes of text whose distinct trigrams get their vectors together.
+BLOCK_BYTES = 1 << 20
 DIMENSIONS = 1024
 #: Training documents of each language, at most (more or less: they are chosen by hash).
 MAX_TRAINING_ROWS = 3000
@@ -70,7 +72,7 @@ def text_vectors(texts: list[str]) -> np.ndarray:
 
 def _blocks(texts: pa.Array) -> Iterator[np.ndarray]:
     done = 0
-    for _, offsets in words.blocks(texts, words.BLOCK_BYTES):
+    for _, offsets in words.blocks(texts, BLOCK_BYTES):
         n = len(offsets) - 1
         yield text_vectors([t or "" for t in texts[done:done + n].to_pylist()])
         done += n

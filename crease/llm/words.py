@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; working arrays take about 60 times as much at their peak.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 PIECE_BYTES = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 _tables = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
