@@ -21,7 +21,7 @@ from crease.llm.fm_index import FMIndex
 from crease.plans.store import run_folder, save
 
 WINDOW = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Text of benchmark items searched in one pass; a larger benchmark takes several passes.
 BENCHMARK_BYTES = 16 << 20
 SPAN = ["first_word", "end_word", "start", "end"]
