@@ -24,6 +24,8 @@ WINDOW = 10
 SHARD_BYTES = 4 << 20
 #: Text of benchmark items searched in one pass; a larger benchmark takes several passes.
 BENCHMARK_BYTES = 16 << 20
+#: Pairs of text and item written out at a time.
+PAIRS = 1 << 20
 SPAN = ["first_word", "end_word", "start", "end"]
 HITS = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("items", T.ArrayType(T.StringType())),
@@ -43,13 +45,29 @@ class Phrases:
                 rows.append(np.lib.stride_tricks.sliding_window_view(text, WINDOW))
                 items += [item] * len(rows[-1])
         self.windows, window = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
-        order = np.argsort(window, kind="stable")
-        self.items = np.array(items, np.int64)[order]
-        self.first_item = np.searchsorted(window[order], np.arange(len(self.windows) + 1))
+        names = sorted({name for name in item_ids if name is not None})
+        self.names, place = pa.array(names, pa.string()), {name: i for i, name in enumerate(names)}
+        item = np.array([place.get(name, -1) for name in item_ids], np.int64)[np.array(items, np.int64)]
+        owned = np.unique((window * max(1, len(names)) + item)[item >= 0])
+        owner, self.items = np.divmod(owned, max(1, len(names)))
+        self.first_item = np.searchsorted(owner, np.arange(len(self.windows) + 1))
+        known: dict[bytes, int] = {}  # the first window that has the same items stands for all of them
+        self.like = np.array([known.setdefault(self.items[a:b].tobytes(), i) for i, (a, b) in
+                              enumerate(zip(self.first_item[:-1], self.first_item[1:], strict=True))], np.int64)
         self.lengths = (self.windows > 0).sum(axis=1)
         left, right = self.windows[:, :-1].ravel(), self.windows[:, 1:].ravel()
         self.pairs = np.unique((left * (len(self.vocabulary) + 1) + right)[left > 0])
-        self.item_ids = np.array(item_ids, object)
+
+    def items_of(self, text: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct pairs of text and item, sorted, from the windows that the texts hold."""
+        text, window = np.divmod(np.unique(text * max(1, len(self.windows)) + self.like[window]), max(1, len(self.windows)))
+        first = self.first_item[window]
+        count, found = self.first_item[window + 1] - first, [np.zeros(0, np.int64)]
+        cuts = np.flatnonzero(np.diff(np.cumsum(count) // PAIRS)) + 1
+        for t, f, c in zip(*(np.split(column, cuts) for column in (text, first, count)), strict=True):
+            item = self.items[np.repeat(f - (np.cumsum(c) - c), c) + np.arange(c.sum())]
+            found.append(np.unique(np.repeat(t, c) * max(1, len(self.names)) + item))
+        return np.divmod(np.unique(np.concatenate(found)), max(1, len(self.names)))
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word, 0 for those in no window."""
@@ -92,15 +110,14 @@ def _search(phrases: Phrases, data: np.ndarray, offsets: np.ndarray, earlier: li
     hashes, start, end, first = words.hash_words(data, offsets, words.ALPHANUMERIC_FOLDED)
     window, at = phrases.find(hashes, first)
     low, high = at, at + phrases.lengths[window]
-    count = phrases.first_item[window + 1] - phrases.first_item[window]
-    item = phrases.items[np.repeat(phrases.first_item[window] - (np.cumsum(count) - count), count) + np.arange(count.sum())]
-    text = np.searchsorted(first, np.repeat(at, count), "right") - 1
-    found = {(t, phrases.item_ids[i]) for t, i in {*zip(text.tolist(), item.tolist(), strict=True)}}
+    owner, item = phrases.items_of(np.searchsorted(first, at, "right") - 1, window)
+    items = _ragged(owner, n, phrases.names.take(pa.array(item)))
     if earlier:
         old = [(t, s) for t, hits in enumerate(earlier) for s in hits["spans"]]
         low = np.append(low, [first[t] + s["first_word"] for t, s in old]).astype(np.int64)
         high = np.append(high, [first[t] + s["end_word"] for t, s in old]).astype(np.int64)
-        found |= {(t, i) for t, hits in enumerate(earlier) for i in hits["items"]}
+        items = pa.array([sorted({*hits["items"], *new}) for hits, new in zip(earlier, items.to_pylist(), strict=True)],
+                         pa.list_(pa.string()))
     edges = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(edges, low, 1)
     np.add.at(edges, high, -1)
@@ -117,8 +134,6 @@ def _search(phrases: Phrases, data: np.ndarray, offsets: np.ndarray, earlier: li
     else:
         columns += columns
     spans = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], SPAN)
-    found = sorted((t, i) for t, i in found if i is not None)
-    items = _ragged(np.array([t for t, _ in found], np.int64), n, pa.array([i for _, i in found], pa.string()))
     return pa.StructArray.from_arrays([pa.array(np.diff(first), pa.int64()), items, _ragged(text, n, spans)],
                                       HITS.fieldNames())
 

@@ -22,6 +22,8 @@ from crease.llm.training import fold, sample_per_class
 #: Bytes of text whose distinct trigrams get their vectors together.
 BLOCK_BYTES = 1 << 20
 DIMENSIONS = 1024
+#: Numbers held at a time while the vectors of distinct trigrams are added up.
+CELLS = 1 << 22
 #: Training documents of each language, at most (more or less: they are chosen by hash).
 MAX_TRAINING_ROWS = 3000
 TRAINING_TASKS = 16
@@ -63,11 +65,18 @@ def text_vectors(texts: list[str]) -> np.ndarray:
         grams, column = np.flatnonzero(np.bincount(key, minlength=1)), column[key] if len(key) else key
     else:
         grams, column = np.unique(key, return_inverse=True)
-    signs = letter_vectors(letters)
-    bits = signs[grams // size ** 2] ^ np.roll(signs, 1, axis=1)[grams // size % size] ^ np.roll(signs, 2, axis=1)[grams % size]
-    vectors = 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32)
-    counts = np.bincount(text[whole] * max(1, len(grams)) + column, minlength=len(texts) * max(1, len(grams)))
-    return counts.reshape(len(texts), -1).astype(np.float32)[:, :len(grams)] @ vectors
+    signs, owner = letter_vectors(letters), text[whole]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total, step = np.zeros((len(texts), DIMENSIONS), np.float32), max(1, CELLS // max(DIMENSIONS, len(texts)))
+    for low in range(0, len(grams), step):
+        some = grams[low:low + step]
+        bits = signs[some // size ** 2] ^ np.roll(signs, 1, axis=1)[some // size % size] ^ np.roll(signs, 2, axis=1)[some % size]
+        vectors = 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32)
+        a, b = np.searchsorted(column, (low, low + len(some)))
+        counts = np.bincount(owner[a:b] * len(some) + column[a:b] - low, minlength=len(texts) * len(some))
+        total += counts.reshape(len(texts), -1).astype(np.float32) @ vectors
+    return total
 
 
 def _blocks(texts: pa.Array) -> Iterator[np.ndarray]:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.llm import words
-from crease.llm.membership import likely_members
 from crease.llm.training import fold, sample_per_class
 from crease.plans.store import run_folder, save
 
@@ -136,7 +135,7 @@ def document_quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     labels = (spark.read.parquet(f"{table_dir}/labels.parquet").where(F.col("quality").isin(0, 1) & (fold("doc_id", 5) != 0))
               .select("doc_id", F.col("quality").alias("label")))
     sample, counts = sample_per_class(labels, "label", MAX_TRAINING_ROWS)
-    known = likely_members(documents, "doc_id", sample.select("doc_id")).join(sample, "doc_id")
+    known = documents.join(F.broadcast(sample), "doc_id")  # at most some thousand ids
     rows = save(known.repartition(8, "doc_id").select("label", text_statistics("text").alias("statistics")),
                 run_folder(spark, "quality-sample"))
     scored = score_quality(documents, learn_rules(rows, counts))

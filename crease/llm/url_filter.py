@@ -18,7 +18,7 @@ from crease.plans.store import run_folder, save
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
          ("block", "com/de/"))
 LEVELS = ("suffix", "domain", "host")
-#: Suffixes of two parts under which domains are registered; any other suffix is the last part.
+#: Suffixes of two parts under which domains are registered, where no table of suffixes is given.
 TWO_PART_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.in", "co.nz", "com.br", "co.za")
 
 
@@ -41,15 +41,31 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return found
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def with_registered_domain(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Add ``suffix`` and ``domain`` to rows with distinct ``host``.
+
+    ``suffixes`` has a column ``suffix``, such as the entries of a public suffix list; the longest
+    one that a host ends with counts, else its last part.  The domain has one part more.  A port is
+    no part of either, and a numeric address is its own suffix and domain.
+    """
+    spark = hosts.sparkSession
+    known = (spark.createDataFrame([(s,) for s in TWO_PART_SUFFIXES], "suffix string") if suffixes is None
+             else suffixes.select("suffix")).where("suffix IS NOT NULL").distinct()
+    named = hosts.withColumn("_name", F.regexp_replace("host", ":[0-9]*$", ""))
+    parts = F.split("_name", r"\.")
+    tails = named.select("host", F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(
+        F.array_join(F.slice(parts, n, F.size(parts)), ".").alias("suffix"), n.alias("from")))).alias("tail")).select("host", "tail.*")
+    longest = tails.join(known, "suffix").groupBy("host").agg(F.min_by("suffix", "from").alias("_known"))
+    suffix = F.when(F.col("_name").rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*)$"), F.col("_name")) \
+        .otherwise(F.coalesce("_known", F.substring_index("_name", ".", -1)))
+    return (named.join(longest, "host", "left").withColumn("suffix", suffix)
+            .withColumn("domain", F.expr("substring_index(_name, '.', -1 - size(split(suffix, '[.]')))")).drop("_name", "_known"))
+
+
+def host_reputation(outcomes: DataFrame, z: float = 1.64, suffixes: DataFrame | None = None) -> DataFrame:
     """``host``, posterior ``block_rate`` and its lower ``bound``, from ``host`` and ``blocked`` (0, 1 or unknown)."""
-    suffix = F.when(F.substring_index("host", ".", -2).isin(*TWO_PART_SUFFIXES), F.substring_index("host", ".", -2)) \
-        .otherwise(F.substring_index("host", ".", -1))
-    hosts = (outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.count_if(F.col("blocked") == 1).alias("k"))
-             .withColumn("suffix", suffix)
-             .withColumn("domain", F.substring_index("host", ".", -2)))
-    hosts = hosts.withColumn("domain", F.when(F.col("suffix").contains("."), F.substring_index("host", ".", -3))
-                             .otherwise(F.col("domain")))
+    hosts = outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.count_if(F.col("blocked") == 1).alias("k"))
+    hosts = with_registered_domain(hosts, suffixes)
     hosts = save(hosts, run_folder(outcomes.sparkSession, "host-outcomes"))
     n, k = hosts.agg(F.sum("n"), F.sum("k")).first()
     rates = hosts.withColumn("rate", F.lit(((k or 0) + 0.5) / ((n or 0) + 1)))
@@ -65,7 +81,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
                         (rate - z * F.sqrt(rate * (1 - rate) / (F.col("evidence") + 1))).alias("bound"))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, suffixes: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_rate`` of every page.
 
     A null url and one without ``://`` have an empty host, no rule and no reputation, and are
@@ -76,7 +92,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
               .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
     outcomes = judged.where("host <> ''").select("host", (F.col("found.verdict") == "block").cast("int").alias("blocked"))
     by_host = F.when(F.col("bound") > 0.5, "block").otherwise("allow")
-    return judged.join(host_reputation(outcomes), "host", "left").select(
+    return judged.join(host_reputation(outcomes, suffixes=suffixes), "host", "left").select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_host).alias("verdict"), "block_rate")
 
 

@@ -1,8 +1,10 @@
 """Operators on texts against plain readings of the same rule; all texts are made up for the tests."""
 
+import math
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,8 +229,6 @@ def test_learned_scores(spark):
     assert grammar.read("you fool") > grammar.read("a fool") > grammar.read("not a fool") > 0 == grammar.read("a tool")
 
 
-
-
 def test_stages_keep_columns_of_any_name(spark, tmp_path):
     """Every stage on a table whose further columns have the names that stages use themselves."""
     rng = random.Random(11)
@@ -277,3 +277,75 @@ def test_near_copies_are_found_behind_copies_of_their_halves(spark):
     found = {r["doc_id"]: r for r in repeated_passages.repeated_passages(documents).where("NOT kept").collect()}
     assert sum(300 + i in found and found[300 + i]["source_id"] == 200 + i for i in range(60)) >= 54
     assert not any(i in found for i in range(200))
+
+
+def _all_outputs(part, symbols):
+    """Every way in which one transducer can rewrite a clause: symbols with their marks."""
+    def walk(state, rest):
+        if not rest:
+            return [()] if state in part.ends else []
+        (symbol, marks), found = rest[0], []
+        for after, written, more in part.steps(state, symbol):
+            found += [((written, marks + more), *others) for others in walk(after, rest[1:])]
+        return found
+    return [out for start in part.starts for out in walk(start, symbols)]
+
+
+def test_composed_grammar_weighs_like_all_paths_of_its_parts():
+    """Clauses made up for the test from one word of each kind."""
+    rng, grammar = random.Random(5), toxicity.Grammar({"fool": 3.0, "clown": 5.0})
+    factor = {"insult": 1.0} | {mark: usual for mark, (usual, _, _) in toxicity.MARKS.items()}
+    for _ in range(300):
+        clause = " ".join(rng.choices(["fool", "clown", "hurt", "you", "not", "said", "tree"], k=rng.randrange(7)))
+        found = list(grammar.symbols(clause))
+        tapes = [tuple((symbol, ()) for symbol, _ in found)]
+        for part in toxicity.PARTS:
+            tapes = [out for tape in tapes for out in _all_outputs(part, tape)]
+        best = max(sum(math.prod(factor[m] for m in marks) * weight for (symbol, marks), (_, weight) in zip(tape, found, strict=True)
+                       if symbol == "weight") for tape in tapes)
+        assert grammar.read(clause) == pytest.approx(best), clause
+
+
+def test_marks_are_learned_from_labels(spark):
+    """Texts made up for the test: insults after "not" stand in texts of both labels alike."""
+    rows = [(1, "you fool")] * 100 + [(i % 2, "he is not a fool") for i in range(200)]
+    marks = toxicity.learn_marks(spark.createDataFrame(rows, "label int, text string"), {"fool": 4.0})
+    assert marks["negated"] < 0.5 and marks["targeted"] >= 1 and marks["threat"] == pytest.approx(4) and marks["reported"] == pytest.approx(0.7)
+
+
+def test_language_vectors_in_bounded_memory(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (60_000, 10, 0, 500)]
+    tracemalloc.start()
+    found = language.text_vectors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+    monkeypatch.setattr(language, "CELLS", 1 << 16)
+    assert (language.text_vectors(texts) == found).all()
+
+
+def test_benchmark_items_that_share_their_instructions(spark, monkeypatch):
+    """Items and documents made up for the test; 300 items begin with the same 25 words."""
+    rng = random.Random(14)
+    shared = _text(rng, 25, 9999)
+    items = [(i, f"{shared} {_text(rng, 12, 9999)}") for i in range(300)]
+    documents = spark.createDataFrame([(i, f"{_text(rng, 20, 9999)} {items[i][1] if i % 2 else shared} end") for i in range(40)],
+                                      "doc_id long, text string")
+    monkeypatch.setattr(decontaminate, "PAIRS", 1000)
+    rows = decontaminate.find_passages(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    names = sorted(str(i) for i in range(300))
+    assert all(r["hits"]["items"] == names for r in rows)
+    assert [(s["first_word"], s["end_word"]) for r in rows for s in r["hits"]["spans"]] == [(20, 57 if i % 2 else 45) for i in range(40)]
+
+
+def test_registered_domains(spark):
+    hosts = ["a.b.example.co.uk", "example.org", "org", "10.0.0.1", "10.0.0.1:80", "x.shop.city.test:8080", "[::1]:80", ""]
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    found = lambda **given: {r["host"]: (r["suffix"], r["domain"]) for r in url_filter.with_registered_domain(table, **given).collect()}
+    assert found() == {
+        "a.b.example.co.uk": ("co.uk", "example.co.uk"), "example.org": ("org", "example.org"), "org": ("org", "org"),
+        "10.0.0.1": ("10.0.0.1",) * 2, "10.0.0.1:80": ("10.0.0.1",) * 2, "x.shop.city.test:8080": ("test", "city.test"),
+        "[::1]:80": ("[::1]",) * 2, "": ("", "")}
+    known = spark.createDataFrame([("city.test",), ("test",), (None,)], "suffix string")
+    assert found(suffixes=known)["x.shop.city.test:8080"] == ("city.test", "shop.city.test")
