@@ -11,24 +11,20 @@ import sys
 
 from pyspark.sql import functions as F
 
-from crease.operators import audit, batting, bowling, matches, search, teams, venues
-from crease.operators import identity as ident
-from crease.plans import backfill, refresh
+from crease.operators import (audit, batting, bowling, fuzzy, identity, matches, news, normalize, partnerships, reported, search,
+                              star, teams, venues, weather)
+from crease.plans import backfill, loads, merges, refresh
 from crease.plans.store import run_folder
 from crease.session import build_session
-from crease.sources import export
+from crease.sources import archive, export, feeds, html_pages, snapshots
 from crease.sources.tables import Tables
 from crease.streaming import streams
 
-QUERIES = {
-    "batting_career": batting.batting_career_job, "batting_season": batting.batting_season_job,
-    "batting_leaders": batting.batting_leaders_job, "batting_form": batting.batting_form_job,
-    "bowling_career": bowling.bowling_career_job, "bowling_leaders": bowling.bowling_leaders_job,
-    "death_specialists": bowling.death_specialists_job, "team_standings": teams.team_standings_job,
-    "head_to_head": teams.head_to_head_job, "venue_profile": venues.venue_profile_job,
-    "scorecard": matches.scorecard_job, "match_listing": matches.match_listing_job,
-    "summary_report": search.summary_report_job,
-}
+#: Every job of the league modules by name: functions called ``<name>_job`` that take the session and the table folder.
+QUERIES = {name.removesuffix("_job"): job for module in (
+    audit, batting, bowling, fuzzy, identity, matches, news, normalize, partnerships, reported, search, star, teams, venues, weather,
+    backfill, loads, merges, refresh, archive, export, feeds, html_pages, snapshots, streams)
+    for name, job in vars(module).items() if name.endswith("_job")}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -49,8 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     e.add_argument("--season", type=int)
     v = sub.add_parser("validate", help="run the audit report; exit status follows its total")
     v.add_argument("tables")
-    q = sub.add_parser("query", help="run one statistic and show or write it")
-    q.add_argument("name", choices=sorted(QUERIES))
+    q = sub.add_parser("query", help="run one job and show or write its result")
+    q.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     q.add_argument("tables")
     q.add_argument("--output")
     s = sub.add_parser("stream-updates", help="apply landed schedule snapshots as they arrive")
@@ -65,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "backfill":
         state = {n: getattr(t, n) for n in backfill.STATE_TABLES}
         folder = run_folder(spark, "historical_backfill")
-        crosswalk = spark.read.parquet(args.player_sources) if args.player_sources else ident.empty_crosswalk(spark)
+        crosswalk = spark.read.parquet(args.player_sources) if args.player_sources else identity.empty_crosswalk(spark)
         log = backfill.historical_backfill(state, t.match_archive, crosswalk, folder, args.first_season,
                                            args.last_season)["run_log"]
         log.orderBy("season").show(100, truncate=False)
