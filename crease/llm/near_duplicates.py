@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from crease.llm import words
 from crease.llm.components import connected_components
-from crease.llm.membership import likely_members
 from crease.plans.store import run_folder, save
 
 COORDINATES = 32
@@ -179,10 +178,9 @@ def near_duplicate_links(documents: DataFrame, classes: DataFrame, width: int, p
     spark = documents.sparkSession
     meetings = save(meeting_classes(classes, matches_needed(percent)), run_folder(spark, "meetings"))
     clusters = connected_components(meetings)
-    linked = save(links_to_nearest(likely_members(documents, "doc", clusters.select("node")), meetings, width, percent),
-                  run_folder(spark, "nearest-links"))
+    linked = save(links_to_nearest(documents, meetings, width, percent), run_folder(spark, "nearest-links"))
     members = save(comparison_parts(clusters, linked, classes), run_folder(spark, "comparison-parts"))
-    grouped = (likely_members(documents, "doc", members.select("doc")).join(members, "doc").withColumn("set", _shingler(width)("text"))
+    grouped = (documents.join(members, "doc").withColumn("set", _shingler(width)("text"))
                .select("doc", "component", "part", "set", F.explode("others").alias("other"))
                .groupBy("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
 
