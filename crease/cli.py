@@ -11,9 +11,9 @@ import sys
 
 from pyspark.sql import functions as F
 
-from crease.operators import (audit, batting, bowling, fuzzy, identity, matches, news, normalize, partnerships, reported, search,
+from crease.operators import (audit, batting, bowling, fuzzy, identity, insights, matches, news, normalize, partnerships, reported, search,
                               star, teams, venues, weather)
-from crease.plans import backfill, loads, merges, refresh
+from crease.plans import backfill, loads, merges, refresh, repairs
 from crease.plans.store import run_folder
 from crease.session import build_session
 from crease.sources import archive, export, feeds, html_pages, snapshots
@@ -22,8 +22,8 @@ from crease.streaming import streams
 
 #: Every job of the league modules by name: functions called ``<name>_job`` that take the session and the table folder.
 QUERIES = {name.removesuffix("_job"): job for module in (
-    audit, batting, bowling, fuzzy, identity, matches, news, normalize, partnerships, reported, search, star, teams, venues, weather,
-    backfill, loads, merges, refresh, archive, export, feeds, html_pages, snapshots, streams)
+    audit, batting, bowling, fuzzy, identity, insights, matches, news, normalize, partnerships, reported, search, star, teams, venues, weather,
+    backfill, loads, merges, refresh, repairs, archive, export, feeds, html_pages, snapshots, streams)
     for name, job in vars(module).items() if name.endswith("_job")}
 
 
