@@ -1,7 +1,7 @@
 """Linking free-text player names to the roster (full names and aliases).
 
-An exact hit on the normalised name scores 100.  Other names are compared
-by token-sort ratio at a threshold (80 by default).  Comparing every name
+An exact hit on the normalised name scores 100 and beats all others.  Only names
+without one are compared by token-sort ratio at a threshold (80 by default).  Comparing every name
 with every roster entry grows with the product of the two; instead:
 
 * A ratio of at least ``T`` between names of ``a`` and ``b`` characters needs a longest common
@@ -100,6 +100,11 @@ def _long_postings(names: DataFrame, threshold: int) -> DataFrame:
             .select("sorted", "key", own.alias("size")))
 
 
+def _spread(postings: DataFrame, *key: str) -> DataFrame:
+    """``postings`` dealt by ``key`` over all shuffle partitions: a few bytes of them can meet in very many pairs."""
+    return postings.repartition(int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def candidate_pairs(queries: DataFrame, roster: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Distinct pairs ``qs``, ``rs`` of ``sorted`` names, among them all that reach ``threshold``."""
     tokens = _rarest_first(queries.select("sorted").unionByName(roster.select("sorted")))
@@ -110,7 +115,9 @@ def candidate_pairs(queries: DataFrame, roster: DataFrame, threshold: int = THRE
     long_q = _long_postings(q, threshold).withColumnsRenamed({"sorted": "qs", "size": "a"})
     long_r = _long_postings(r, threshold).withColumnsRenamed({"sorted": "rs", "size": "b"})
     fits = (F.greatest("a", "b") > SHORT) & (F.greatest("a", "b") * threshold <= F.least("a", "b") * (200 - threshold))
-    return mine.join(theirs, "key").select("qs", "rs").union(long_q.join(long_r, "key").where(fits).select("qs", "rs")).distinct()
+    pairs = (_spread(mine, "key").join(theirs, "key").select("qs", "rs")
+             .union(_spread(long_q, "key").join(long_r, "key").where(fits).select("qs", "rs")))
+    return _spread(pairs.distinct(), "rs")
 
 
 def _grams(s: F.Column, n: int = 3) -> F.Column:
@@ -131,14 +138,20 @@ def gram_pairs(queries: DataFrame, roster: DataFrame) -> DataFrame:
     return mine.join(rarest.join(roster, "sorted", "left_semi").withColumnRenamed("sorted", "rs"), "gram").select("qs", "rs").distinct()
 
 
+def unlinked(queries: DataFrame, roster: DataFrame) -> DataFrame:
+    """The prepared ``queries`` whose normalised name is not in the roster."""
+    return queries.join(roster.select("norm"), "norm", "left_anti")
+
+
 def _link(queries: DataFrame, roster: DataFrame, threshold: int, blocked: bool) -> DataFrame:
     q = _prepared(queries.select("query").distinct(), "query")
     r = _prepared(roster, "matched_name")
     exact = (q.select("query", "norm").join(r.select("player_id", "matched_name", "norm"), "norm")
              .select("query", "player_id", "matched_name", F.lit(100).alias("score"), F.lit(0).alias("tier")))
-    alike = ((gram_pairs(q, r) if blocked else candidate_pairs(q, r, threshold)).withColumn("score", token_sort_score_udf("qs", "rs"))
-             .where(F.col("score") >= threshold))
-    scored = (alike.join(q.select("query", F.col("sorted").alias("qs")), "qs")
+    others = unlinked(q, r)
+    pairs = gram_pairs(others, r) if blocked else candidate_pairs(others, r, threshold)
+    alike = pairs.withColumn("score", token_sort_score_udf("qs", "rs")).where(F.col("score") >= threshold)
+    scored = (alike.join(others.select("query", F.col("sorted").alias("qs")), "qs")
               .join(r.select("player_id", "matched_name", F.col("sorted").alias("rs")), "rs"))
     scored = scored.select("query", "player_id", "matched_name", "score", F.lit(1).alias("tier"))
     best = (exact.unionByName(scored).groupBy("query")

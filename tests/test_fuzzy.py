@@ -121,3 +121,15 @@ def test_long_names_are_linked_with_few_rows(spark):
     assert got == want and sum(v[0] is not None for v in want.values()) > 30
     tokens = fuzzy._rarest_first(spark.createDataFrame([(sorted_text,) for sorted_text in (roster[-1], roster[5])], "sorted string"))
     assert fuzzy._long_postings(tokens, 80).count() < 400
+
+
+@pytest.mark.parametrize("link,pairs", [("fuzzy_match_names", "candidate_pairs")])
+def test_only_names_without_an_exact_hit_are_compared(spark, monkeypatch, link, pairs):
+    """An exact hit cannot be beaten, so its query meets no other roster entry.  The names are made up."""
+    compared, find = [], getattr(fuzzy, pairs)
+    monkeypatch.setattr(fuzzy, pairs, lambda queries, *rest: compared.append(queries) or find(queries, *rest))
+    q = spark.createDataFrame([("Tarn Oldevik",), ("T. Oldevik jr",), ("Tarn Oldevick",)], "query string")
+    r = spark.createDataFrame([("1", "tarn oldevik"), ("2", "T Oldevik"), ("3", "Tarn Oldevig")], "player_id string, matched_name string")
+    got = {row.query: (row.player_id, row.score) for row in getattr(fuzzy, link)(q, r).collect()}
+    assert got == {"Tarn Oldevik": ("1", 100), "T. Oldevik jr": ("2", 100), "Tarn Oldevick": ("1", 96)}
+    assert [row.query for row in compared[0].collect()] == ["Tarn Oldevick"]
