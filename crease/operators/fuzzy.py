@@ -30,6 +30,8 @@ from crease.sources.tables import Tables
 THRESHOLD = 80
 #: Characters up to which names are met by two tokens and both lengths.
 SHORT = 30
+#: Parts of the queries under one 3-gram.
+SLICES = 8
 
 
 def roster_entries(players: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -127,15 +129,23 @@ def _grams(s: F.Column, n: int = 3) -> F.Column:
 
 
 def gram_pairs(queries: DataFrame, roster: DataFrame) -> DataFrame:
-    """Distinct pairs ``qs``, ``rs`` of ``sorted`` names with one of both names' rarest 3-grams in common."""
+    """Distinct pairs ``qs``, ``rs`` of ``sorted`` names with one of both names' rarest 3-grams in common.
+
+    Names meet under a hash of the gram, so the grams of each pair are tested.  The queries under one gram
+    are cut into ``SLICES``, which different tasks compare with the roster.
+    """
     grams = (queries.select("sorted").unionByName(roster.select("sorted")).distinct()
              .select("sorted", F.explode(_grams(F.col("sorted"))).alias("gram")))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
     rarest = (grams.join(frequency, "gram").groupBy("sorted").agg(F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("g"))
               .select("sorted", F.explode(F.slice("g", F.lit(1), F.size("g") - F.ceil(F.size("g") / 3).cast("int") + 1)).alias("g"))
-              .select("sorted", "g.gram"))
-    mine = rarest.join(queries, "sorted", "left_semi").withColumnRenamed("sorted", "qs")
-    return mine.join(rarest.join(roster, "sorted", "left_semi").withColumnRenamed("sorted", "rs"), "gram").select("qs", "rs").distinct()
+              .select("sorted", F.hash("g.gram").alias("key")))
+    mine = (rarest.join(queries, "sorted", "left_semi").withColumnRenamed("sorted", "qs")
+            .withColumn("slice", F.pmod(F.hash("qs"), F.lit(SLICES))))
+    theirs = (rarest.join(roster, "sorted", "left_semi").withColumnRenamed("sorted", "rs")
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))))
+    pairs = _spread(mine, "key", "slice").join(theirs, ["key", "slice"]).select("qs", "rs").distinct()
+    return _spread(pairs, "rs").where(F.arrays_overlap(_grams(F.col("qs")), _grams(F.col("rs"))))
 
 
 def unlinked(queries: DataFrame, roster: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def test_long_names_are_linked_with_few_rows(spark):
     assert fuzzy._long_postings(tokens, 80).count() < 400
 
 
-@pytest.mark.parametrize("link,pairs", [("fuzzy_match_names", "candidate_pairs")])
+@pytest.mark.parametrize("link,pairs", [("fuzzy_match_names", "candidate_pairs"), ("fuzzy_match_names_blocked", "gram_pairs")])
 def test_only_names_without_an_exact_hit_are_compared(spark, monkeypatch, link, pairs):
     """An exact hit cannot be beaten, so its query meets no other roster entry.  The names are made up."""
     compared, find = [], getattr(fuzzy, pairs)
