@@ -75,7 +75,7 @@ def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, p
     balls = ident.resolve_delivery_keys(archive.archive_deliveries(usable), people["players"], people["player_aliases"],
                                         teams, match_sources, keep=ident.BALL_FACTS)
     balls = stage(ident.resolved_archive_balls(balls).select(*state["deliveries"].columns), "balls")
-    inserted = final(ident.append_deliveries(state["deliveries"], balls)["inserted"], "deliveries_appended")
+    inserted = final(ident.append_deliveries(state["deliveries"], balls, stage=stage)["inserted"], "deliveries_appended")
 
     doc_season = headers.select("source_id", "season")
     docs = usable_all.select("source_id").join(doc_season, "source_id").groupBy("season").agg(

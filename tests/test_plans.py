@@ -61,3 +61,16 @@ def test_blocked_linking_tests_grams_per_pair(spark, sf001):
     from crease.operators import fuzzy
     plan = _plan(fuzzy.fuzzy_match_names_blocked_job(spark, sf001))
     assert "arrays_overlap" in plan
+
+
+def _shuffles(plan):
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_appended_balls_are_compared_by_their_keys_alone(spark, sf001):
+    from crease.operators import identity as ident
+    from crease.sources.tables import Tables
+    balls, staged = Tables(spark, sf001).deliveries, []
+    out = ident.append_deliveries(balls, balls, stage=lambda df, name: staged.append(df) or df.localCheckpoint())
+    assert staged[0].columns == ident.BALL_KEY and "batsman_id" not in _plan(staged[0])
+    assert "SortAggregate" not in _plan(out["inserted"]) and out["inserted"].count() == 0
