@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.ids import stable_id
 from crease.functions.metrics import is_true, phase
+from crease.functions.numbering import first_rows
 from crease.functions.similarity import normalize_name
 from crease.functions.sqltext import PHASE, b
 
@@ -32,18 +33,18 @@ def _other_batter(ball: str) -> Column:
 def repair_deliveries(deliveries: DataFrame, fixtures: DataFrame) -> DataFrame:
     """One row per ball of a known match, with gaps filled and derived fields corrected; ``repaired`` names the changed columns.
 
-    Gaps are filled from stored values only, never from filled ones.  Copies are dropped before balls are
-    put in order, so the windows hold the places of one innings, however often its balls were stored.
+    Gaps are filled from stored values only, never from filled ones.  The balls are shuffled once, by match,
+    and sorted once: first copies, neighbours, the over's bowlers and the toss all use that order.  Copies are
+    dropped first, so the windows hold the places of one innings, however often its balls were stored.
     """
-    rest = F.struct(*[c for c in deliveries.columns if c not in BALL_KEY])
     toss = fixtures.select("match_id", "team_a_id", "team_b_id", "toss_winner_id", "toss_decision")
-    balls = (deliveries.where(F.col("over_number").between(0, 19)).groupBy(*BALL_KEY).agg(F.min_by(rest, "delivery_id").alias("ball"))
-             .select(*BALL_KEY, "ball.*").join(toss, "match_id"))
+    usable = deliveries.where(F.col("over_number").between(0, 19) & F.col("match_id").isNotNull())
+    balls = first_rows(usable.repartition("match_id"), BALL_KEY, "delivery_id")
     order = Window.partitionBy("match_id", "innings").orderBy("over_number", "ball_number")
     over = Window.partitionBy("match_id", "innings", "over_number")
     facts = F.struct("batsman_id", "non_striker_id", is_true("is_wicket").alias("wicket"))
     balls = balls.withColumns({"earlier": F.lag(facts).over(order), "later": F.lead(facts).over(order),
-                               "low": F.min("bowler_id").over(over), "high": F.max("bowler_id").over(over)})
+                               "low": F.min("bowler_id").over(over), "high": F.max("bowler_id").over(over)}).join(toss, "match_id")
     loser = F.when(F.col("toss_winner_id") == F.col("team_a_id"), F.col("team_b_id")).when(
         F.col("toss_winner_id") == F.col("team_b_id"), F.col("team_a_id"))
     winner = F.when(F.col("toss_winner_id").isin(F.col("team_a_id"), F.col("team_b_id")), F.col("toss_winner_id"))

@@ -74,3 +74,11 @@ def test_appended_balls_are_compared_by_their_keys_alone(spark, sf001):
     out = ident.append_deliveries(balls, balls, stage=lambda df, name: staged.append(df) or df.localCheckpoint())
     assert staged[0].columns == ident.BALL_KEY and "batsman_id" not in _plan(staged[0])
     assert "SortAggregate" not in _plan(out["inserted"]) and out["inserted"].count() == 0
+
+
+def test_repaired_balls_are_shuffled_once(spark, sf001):
+    from crease.operators import repair
+    from crease.sources.tables import Tables
+    t = Tables(spark, sf001)
+    plan = _plan(repair.repair_deliveries(t.deliveries, t.fixtures))
+    assert len(_shuffles(plan)) == 1 and "SortAggregate" not in plan
