@@ -82,3 +82,9 @@ def test_repaired_balls_are_shuffled_once(spark, sf001):
     t = Tables(spark, sf001)
     plan = _plan(repair.repair_deliveries(t.deliveries, t.fixtures))
     assert len(_shuffles(plan)) == 1 and "SortAggregate" not in plan
+
+
+def test_balls_are_numbered_by_the_over(spark, sf001):
+    plan = _plan(matches.ball_by_ball_job(spark, sf001))
+    buckets = [line for line in plan.splitlines() if "AS _bucket" in line]
+    assert buckets and all("ball_number, ball_number" not in line for line in buckets)
