@@ -279,6 +279,19 @@ def test_near_copies_are_found_behind_copies_of_their_halves(spark):
     assert not any(i in found for i in range(200))
 
 
+def test_near_copies_are_found_behind_and_between_copies_of_their_halves(spark):
+    """Passages made up for the test; documents with halves of them lie before the source and between it and its near copy."""
+    rng, rows = random.Random(21), []
+    for i in range(30):
+        passage = _text(rng, 80, 9999).split()
+        near = [*passage[:40], "changed", *passage[41:]]
+        for n, part in enumerate((passage[:44], passage[36:], passage, passage[:44], passage[36:], near)):
+            rows.append((100 * n + i, f"{_text(rng, 70, 9999)} {' '.join(part)} {_text(rng, 70, 9999)}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.repeated_passages(documents).where("NOT kept").collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(500 + i, 200 + i) for i in range(30)}
+
+
 def _all_outputs(part, symbols):
     """Every way in which one transducer can rewrite a clause: symbols with their marks."""
     def walk(state, rest):
