@@ -292,6 +292,16 @@ def test_near_copies_are_found_behind_and_between_copies_of_their_halves(spark):
     assert {(r["doc_id"], r["source_id"]) for r in found} == {(500 + i, 200 + i) for i in range(30)}
 
 
+def test_a_common_line_does_not_pair_all_documents_that_have_it(spark, monkeypatch):
+    """Documents made up for the test; 60 share a line of 44 words, too short for a passage."""
+    rng, tried = random.Random(33), []
+    line, compared = _text(rng, 44, 9999), repeated_passages._compared
+    monkeypatch.setattr(repeated_passages, "_compared", lambda stretches, pairs, *rest: (tried.append(pairs.count()), compared(stretches, pairs, *rest))[1])
+    rows = [(i, f"{_text(rng, 80, 9999)} {line} {_text(rng, 80, 9999)}") for i in range(60)]
+    assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert 0 < sum(tried) <= 4 * len(rows)
+
+
 def _all_outputs(part, symbols):
     """Every way in which one transducer can rewrite a clause: symbols with their marks."""
     def walk(state, rest):
