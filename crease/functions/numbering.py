partnerships: shuffle each ball once, by innings

Symptom: finding partnerships shuffled 372 MB for a ball table of 70 MB; every ball was shuffled twice.
Evidence: 240 MB were dealt by ball to drop copies, then 133 MB again by innings to put the balls in order.
Fix: balls are dealt by innings from the start, which serves both steps; an innings of more than 10,000 rows is cut by over, and the pieces of its stands are joined afterwards.
Effect: at 1 GB of input CPU 690 -> 537 s, shuffle 6.39 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 2664 -> 1841 s, shuffle 41.70 -> 11.48 GB, spill 7.87 -> 0.00 GB, read 4.00 -> 4.06 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 1040 -> 302 MB; with hot keys, at 1 GB of input CPU 649 -> 561 s, shuffle 6.08 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -1,10 +1,26 @@
-"""Numbering the rows of large groups without sorting a group in one task, and picking the first of each key."""
+"""Splitting large groups over tasks, numbering their rows, and picking the first row of each key."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task can sort with ease: many times the balls of a match.
+LARGE_GROUP = 10_000
+
+
+def split_large_groups(rows: DataFrame, group: list[str], parts: list[str], name: str = "_part") -> DataFrame:
+    """Add the column ``name``: a struct of ``parts`` in groups of more than ``LARGE_GROUP`` rows, else NULL.
+
+    Rows dealt by ``group`` and this column stay together with their group, unless it is too large for one task.
+    """
+    key = F.struct(*group)  # unlike its fields, never NULL, so groups with a NULL in their key are found too
+    # Every task holds these groups: at most one for each LARGE_GROUP rows, and none where all groups are of normal size.
+    large = (rows.groupBy(key.alias("_group")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > LARGE_GROUP)
+             .select("_group", F.lit(True).alias("_large")))
+    return (rows.join(F.broadcast(large), key == F.col("_group"), "left")
+            .withColumn(name, F.when(F.col("_large"), F.struct(*parts))).drop("_group", "_large"))
+
 
 def number_rows(rows: DataFrame, group: list[str], buckets: list[str], bucket_order: list[Column], order: list[Column],
                 name: str = "position", total: str = "total") -> DataFrame:

@@ -157,3 +157,22 @@ def test_number_rows_equals_row_number(spark):
         expect = df.withColumn("r", F.row_number().over(window.orderBy(*order))).withColumn("n", F.count("*").over(window))
         got = number_rows(df, group, ["b"], buckets, order, "r", "n")
         assert sorted(got.select("id", "r", "n").collect()) == sorted(expect.select("id", "r", "n").collect())
+
+
+def test_partnerships_are_the_same_when_innings_are_split(spark, monkeypatch):
+    """Made-up balls with copies, missing players and innings, and wickets in the middle and at the end of overs."""
+    from crease.functions import numbering
+    from crease.operators.partnerships import partnerships
+    n = F.col("id")
+    balls = spark.range(0, 960).select(
+        F.format_string("d%04d", n).alias("delivery_id"), F.when(n % 97 > 0, F.concat(F.lit("m"), n % 2)).alias("match_id"),
+        F.when(n % 3 > 0, n % 3).cast("int").alias("innings"), F.floor(n / 48).cast("int").alias("over_number"),
+        (F.floor(n / 6) % 8 + 1).cast("int").alias("ball_number"), F.when(n % 5 > 0, F.concat(F.lit("p"), F.floor(n / 100))).alias("batsman_id"),
+        F.concat(F.lit("p"), F.floor(n / 70)).alias("non_striker_id"), F.when(n % 11 > 0, n % 7).cast("int").alias("total_runs"),
+        F.when(n % 13 == 0, "wide").alias("extras_type"), F.when(n % 4 > 0, (F.floor(n / 6) % 21).isin(7, 12)).alias("is_wicket"),
+        F.lit("bowled").alias("wicket_type"), F.lit("p1").alias("player_dismissed_id"))
+    balls = balls.union(balls.where("delivery_id LIKE '%0'"))
+    whole = sorted(map(str, partnerships(balls).collect()))
+    monkeypatch.setattr(numbering, "LARGE_GROUP", 100)
+    assert numbering.split_large_groups(balls, ["match_id", "innings"], ["over_number"]).where("_part IS NOT NULL").count() > 0
+    assert sorted(map(str, partnerships(balls).collect())) == whole and len(whole) > 12
