@@ -94,3 +94,9 @@ def test_balls_of_partnerships_are_shuffled_by_innings(spark, sf001):
     from crease.operators import partnerships
     shuffles = _shuffles(_plan(partnerships.partnerships_job(spark, sf001)))
     assert shuffles and all("ball_number" not in line for line in shuffles)
+
+
+def test_balls_are_numbered_by_the_over_only_in_large_matches(spark, sf001):
+    plan = _plan(matches.ball_by_ball_job(spark, sf001))
+    buckets = [line for line in plan.splitlines() if "AS _bucket" in line]
+    assert buckets and all("_part, CASE WHEN _large" in line for line in buckets)
