historical_backfill: shuffle new balls once and stored balls not at all

Symptom: historical_backfill shuffled 180 MB for 80 MB of input.
Evidence: new balls were dealt twice (47 MB to find their new keys, 64 MB to pick the first copy), and the keys of all stored balls once (21 MB) to find those of the run's matches.
Fix: append_deliveries uses one key for both steps; the backfill first picks the stored balls of its own matches, whose ids Spark broadcasts where they are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 868 s, shuffle 2.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 354 -> 354 MB; at 6 GB of input CPU 2722 -> 2528 s, shuffle 14.42 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 740 -> 740 MB; with hot keys, at 1 GB of input CPU 902 -> 920 s, shuffle 2.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 354 -> 354 MB.

@@ -9,9 +9,6 @@ with windows over the few records that hit the same target.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -385,8 +382,11 @@ def append_deliveries(stored: DataFrame, incoming: DataFrame, stage=None) -> dic
     keys = (valid.select(*BALL_KEY, F.lit(0).alias("stored")).union(stored_keys.select(*BALL_KEY, F.lit(1)))
             .groupBy(*BALL_KEY).agg(F.max("stored").alias("stored")).where("stored = 0").drop("stored"))
     keys = stage(keys, "new_keys") if stage else keys
-    same = reduce(and_, [F.col(f"b.{c}").eqNullSafe(F.col(f"k.{c}")) for c in BALL_KEY])
-    new = first_rows(valid.alias("b").join(keys.alias("k"), same, "left_semi"), BALL_KEY, "delivery_id").select(*stored.columns)
+    # One struct as key: it matches on NULL fields too, and the join and the choice of the first copy share one shuffle.
+    # It stands in for the columns in it, so that they are shuffled once.
+    key = F.struct(*BALL_KEY).alias("key")
+    balls = valid.select(key, *[c for c in stored.columns if c not in BALL_KEY]).join(keys.select(key), "key", "left_semi")
+    new = first_rows(balls, ["key"], "delivery_id").select(*[F.col(f"key.{c}") if c in BALL_KEY else c for c in stored.columns])
     count = new.agg(F.count(F.lit(1)).alias("inserted"))
     return {"inserted": new, "deliveries": stored.unionByName(new), "inserted_count": count, "rejects": rejects}
 

@@ -75,7 +75,10 @@ def historical_backfill(state: dict[str, DataFrame], match_archive: DataFrame, p
     balls = ident.resolve_delivery_keys(archive.archive_deliveries(usable), people["players"], people["player_aliases"],
                                         teams, match_sources, keep=ident.BALL_FACTS)
     balls = stage(ident.resolved_archive_balls(balls).select(*state["deliveries"].columns), "balls")
-    inserted = final(ident.append_deliveries(state["deliveries"], balls, stage=stage)["inserted"], "deliveries_appended")
+    # Only stored balls of this run's matches matter.  Where these matches are few, Spark sends their ids to all tasks
+    # and does not shuffle the stored balls to find them.
+    stored = state["deliveries"].join(result.select("match_id"), "match_id", "left_semi").select(*balls.columns)
+    inserted = final(ident.append_deliveries(stored, balls, stage=stage)["inserted"], "deliveries_appended")
 
     doc_season = headers.select("source_id", "season")
     docs = usable_all.select("source_id").join(doc_season, "source_id").groupBy("season").agg(

@@ -120,6 +120,15 @@ def test_append_deliveries_first_copy_wins(spark):
     assert twice["inserted"].count() == 0
 
 
+def test_append_deliveries_keeps_one_ball_of_a_key_with_nulls(spark):
+    cols = "delivery_id string, match_id string, innings int, over_number int, ball_number int, total_runs int"
+    stored = spark.createDataFrame([("d1", "m", None, 0, 1, 1)], cols)
+    batch = spark.createDataFrame([("d3", "m", None, 0, 1, 4), ("d2", "m", None, 0, 1, 6), ("d4", "m", 1, 0, None, None)], cols)
+    out = ident.append_deliveries(stored, batch)["inserted"]
+    assert out.columns == stored.columns
+    assert sorted(map(tuple, out.collect())) == [("d2", "m", None, 0, 1, 6), ("d4", "m", 1, 0, None, None)]
+
+
 def test_merge_sources_falsy_fill(spark):
     cols = ("season int, match_number int, match_date string, venue_name string, team_a string, team_b string, "
             "winner string, win_margin int, win_type string, match_status string")

@@ -76,6 +76,18 @@ def test_appended_balls_are_compared_by_their_keys_alone(spark, sf001):
     assert "SortAggregate" not in _plan(out["inserted"]) and out["inserted"].count() == 0
 
 
+def test_appended_balls_are_shuffled_once(spark, sf001):
+    from crease.operators import identity as ident
+    from crease.sources.tables import Tables
+    balls, limit = Tables(spark, sf001).deliveries, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more new keys than a task can hold
+    try:
+        out = ident.append_deliveries(balls, balls, stage=lambda df, name: df.localCheckpoint())
+        assert len(_shuffles(_plan(out["inserted"]))) == 2  # balls and keys
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_repaired_balls_are_shuffled_once(spark, sf001):
     from crease.operators import repair
     from crease.sources.tables import Tables
